@@ -56,3 +56,26 @@ def geohash6(long_value: Column, lat_value: Column) -> Column:
 
 def geohash6_text(long_text: Column, lat_text: Column) -> Column:
     return geohash6(coordinate_value(long_text), coordinate_value(lat_text))
+
+
+def geohash_cells_sql(columns: str, source: str, lon: str, lat: str, where: str = "TRUE") -> str:
+    """DuckDB query adding the same 6-character ``geohash`` to ``columns`` of ``source``, for reference queries."""
+    x = f"least(greatest(CAST(floor(({lon} + 180.0) / 360.0 * {_SCALE}) AS BIGINT), 0), {_SCALE - 1})"
+    y = f"least(greatest(CAST(floor(({lat} + 90.0) / 180.0 * {_SCALE}) AS BIGINT), 0), {_SCALE - 1})"
+    bits = []
+    for i in range(_BITS):
+        shift = _BITS - 1 - i
+        bits.append(f"(((_gx >> {shift}) & 1) << {29 - 2 * i})")
+        bits.append(f"(((_gy >> {shift}) & 1) << {28 - 2 * i})")
+    code = " + ".join(bits)
+    chars = " || ".join(
+        f"substr('{GEOHASH_ALPHABET}', CAST(((_code >> {25 - 5 * j}) & 31) + 1 AS INTEGER), 1)" for j in range(6)
+    )
+    return f"""
+SELECT {columns}, {chars} AS geohash FROM (
+  SELECT {columns}, {code} AS _code FROM (
+    SELECT {columns}, {x} AS _gx, {y} AS _gy FROM {source} WHERE {where}))"""
+
+
+def in_service_area_sql(lon: str, lat: str) -> str:
+    return f"({lon} BETWEEN {LONG_MIN} AND {LONG_MAX} AND {lat} BETWEEN {LAT_MIN} AND {LAT_MAX})"

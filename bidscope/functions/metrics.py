@@ -90,3 +90,17 @@ def merge_partial_funnel_aggs() -> list[Column]:
     aggs.append((F.sum("win_spend_milli") / 1000).alias("win_spend"))
     aggs.append((F.sum("ad_payment_milli") / 1000).alias("ad_payment"))
     return aggs
+
+
+# DuckDB: the nine metrics over a log relation, for reference queries.
+_WIN_SQL = "iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1 AND adorderid <> 0"
+FUNNEL_METRICS_SQL = f"""
+    count(*) FILTER (WHERE requestmode = 1 AND processnode IN (1, 2, 3)) AS raw_requests,
+    count(*) FILTER (WHERE requestmode = 1 AND processnode IN (2, 3)) AS valid_requests,
+    count(*) FILTER (WHERE requestmode = 1 AND processnode = 3) AS ad_requests,
+    count(*) FILTER (WHERE requestmode = 2 AND iseffective = 1) AS impressions,
+    count(*) FILTER (WHERE requestmode = 3 AND iseffective = 1) AS clicks,
+    count(*) FILTER (WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1) AS bids,
+    count(*) FILTER (WHERE {_WIN_SQL}) AS wins,
+    coalesce(sum(winprice) FILTER (WHERE {_WIN_SQL}), 0) / 1000 AS win_spend,
+    coalesce(sum(adpayment) FILTER (WHERE {_WIN_SQL}), 0) / 1000 AS ad_payment"""

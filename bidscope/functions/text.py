@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 # Java's whitespace class: space, tab, newline, vertical tab, form feed, carriage return.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
 
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Code points up to U+0020 are what a trimming number parser strips.
-_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN_PATTERN = r"^[+-]?NaN$"
-_POS_INF_PATTERN = r"^\+?Infinity$"
-_NEG_INF_PATTERN = r"^-Infinity$"
-_SPACE_TRIM_PATTERN = r"^\s+|\s+$"
+_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NAN_PATTERN = r"^[+-]?NaN\z"
+_POS_INF_PATTERN = r"^\+?Infinity\z"
+_NEG_INF_PATTERN = r"^-Infinity\z"
+_SPACE_TRIM_PATTERN = r"^\s+|\s+\z"
 
 
 def is_blank(c: Column) -> Column:
     """True when the text is NULL, empty or only whitespace (tabs and line breaks included)."""
-    return c.isNull() | c.rlike(r"^\s*$")
+    return c.isNull() | c.rlike(r"^\s*\z")
 
 
 def not_blank(c: Column) -> Column:
@@ -86,3 +86,29 @@ def pad_two(c: Column) -> Column:
     """Decimal text of an int left-padded with '0' to two characters, never cut."""
     s = c.cast("string")
     return F.when(F.length(s) < 2, F.lpad(s, 2, "0")).otherwise(s)
+
+
+# DuckDB spellings of the same rules, for reference queries.
+def blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]*'))"
+
+
+def coordinate_value_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN coalesce(TRY_CAST({t} AS DOUBLE), 0.0) ELSE 0.0 END)"
+    )
+
+
+def coordinate_decimal_sql(c: str) -> str:
+    t = f"regexp_replace({c}, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({t} AS DECIMAL(38,6)) END)"
+    )
+
+
+def pad_two_sql(c: str) -> str:
+    s = f"CAST({c} AS VARCHAR)"
+    return f"(CASE WHEN length({s}) < 2 THEN lpad({s}, 2, '0') ELSE {s} END)"

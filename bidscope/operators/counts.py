@@ -52,3 +52,10 @@ def city_pivot(log: DataFrame, values: list[str] | None = None, max_columns: int
             raise ValueError(f"city pivot would have more than {max_columns} columns; pass explicit values")
         values = sorted(r[0] for r in distinct_pairs.collect())
     return keyed.groupBy("cityname").pivot("_pair", values).count()
+
+
+# DuckDB reference queries.
+REGION_COUNTS_SQL = "SELECT provincename, cityname, count(*) AS ct FROM ad_log GROUP BY provincename, cityname"
+COUNT_BY_OS_SQL = "SELECT client, count(*) AS count FROM ad_log GROUP BY client"
+COUNT_BY_NETWORK_SQL = "SELECT networkmannername, count(*) AS count FROM ad_log GROUP BY networkmannername"
+MEDIA_TYPE_ROLLUP_SQL = "SELECT mediatype, count(*) AS count FROM ad_log GROUP BY ROLLUP (mediatype)"

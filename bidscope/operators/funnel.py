@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions.metrics import (
+    FUNNEL_METRICS_SQL,
     METRIC_INPUT_COLUMNS,
     METRIC_NAMES,
     funnel_aggs,
@@ -20,11 +21,12 @@ from bidscope.functions.metrics import (
     merge_partial_funnel_aggs,
     partial_funnel_aggs,
 )
-from bidscope.functions.text import is_blank
+from bidscope.functions.text import blank_sql, is_blank
 from bidscope.session import sized_broadcast
+from bidscope.sources.dictionaries import APP_DICTIONARY_SQL
 
 UNKNOWN_APP = "unknow"
-_HOUR_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_HOUR_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def funnel_by(log: DataFrame, *keys: str | Column) -> DataFrame:
@@ -118,3 +120,40 @@ def region_label() -> Column:
 
 def app_label() -> Column:
     return F.coalesce(F.col("appname"), F.lit("null"))
+
+
+# DuckDB reference queries.
+FUNNEL_BY_REGION_SQL = f"SELECT provincename, cityname, {FUNNEL_METRICS_SQL} FROM ad_log GROUP BY provincename, cityname"
+
+_RESOLVED_APP_SQL = (
+    f"CASE WHEN NOT {blank_sql('l.appname')} THEN l.appname ELSE coalesce(d.appname, '{{default}}') END"
+)
+
+RESOLVE_APP_NAMES_SQL = f"""
+WITH d AS ({APP_DICTIONARY_SQL})
+SELECT l.sessionid, l.appid, {_RESOLVED_APP_SQL.format(default=UNKNOWN_APP)} AS resolved_appname
+FROM ad_log l LEFT JOIN d ON l.appid = d.appid"""
+
+FUNNEL_BY_APP_SQL = f"""
+WITH d AS ({APP_DICTIONARY_SQL}),
+named AS (
+  SELECT {_RESOLVED_APP_SQL.format(default=UNKNOWN_APP)} AS resolved, l.*
+  FROM ad_log l LEFT JOIN d ON l.appid = d.appid)
+SELECT resolved AS appname, {FUNNEL_METRICS_SQL} FROM named GROUP BY resolved"""
+
+FUNNEL_BY_HOUR_SQL = f"""
+SELECT CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+             AND try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+            THEN substr(requestdate, 1, 13) END AS hour,
+       {FUNNEL_METRICS_SQL}
+FROM ad_log GROUP BY 1"""
+
+TOP_APPS_BY_WIN_SPEND_SQL = """
+WITH a AS (
+  SELECT appid,
+         count(*) FILTER (WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1 AND adorderid <> 0) AS wins,
+         coalesce(sum(winprice) FILTER (WHERE iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1
+                                        AND adorderid <> 0), 0) / 1000 AS win_spend
+  FROM ad_log WHERE appid IS NOT NULL GROUP BY appid)
+SELECT CAST(row_number() OVER (ORDER BY win_spend DESC, appid) AS INTEGER) AS rank, appid, wins, win_spend
+FROM a ORDER BY win_spend DESC, appid LIMIT 10"""

@@ -15,9 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.geo import geohash6, geohash6_text, in_service_area_text
-from bidscope.functions.metrics import merge_partial_funnel_aggs, partial_funnel_aggs
-from bidscope.functions.text import coordinate_decimal, coordinate_value
+from bidscope.functions.geo import geohash6, geohash_cells_sql, geohash6_text, in_service_area_sql, in_service_area_text
+from bidscope.functions.metrics import FUNNEL_METRICS_SQL, merge_partial_funnel_aggs, partial_funnel_aggs
+from bidscope.functions.text import (
+    coordinate_decimal,
+    coordinate_decimal_sql,
+    coordinate_value,
+    coordinate_value_sql,
+)
 from bidscope.session import sized_broadcast
 
 
@@ -149,3 +154,48 @@ def funnel_by_business_area(log: DataFrame, cache: DataFrame) -> DataFrame:
     partial = cells.groupBy("geohash").agg(*partial_funnel_aggs())
     areas = cache.select("geohash", F.explode(F.array_distinct("areas")).alias("area"))
     return partial.join(areas, "geohash").groupBy("area").agg(*merge_partial_funnel_aggs())
+
+
+# DuckDB reference queries.
+_LON_SQL = coordinate_value_sql("long")
+_LAT_SQL = coordinate_value_sql("lat")
+_IN_AREA_SQL = in_service_area_sql(_LON_SQL, _LAT_SQL)
+
+POINTS_IN_SERVICE_AREA_SQL = f"SELECT sessionid, long, lat FROM ad_log WHERE {_IN_AREA_SQL}"
+RECORD_GEOHASH_CELLS_SQL = geohash_cells_sql("sessionid", "ad_log", _LON_SQL, _LAT_SQL, _IN_AREA_SQL)
+
+_LON_DEC_SQL = coordinate_decimal_sql("long")
+_LAT_DEC_SQL = coordinate_decimal_sql("lat")
+GEOCODE_REQUEST_KEYS_SQL = f"""
+SELECT sessionid, CAST({_LON_DEC_SQL} AS VARCHAR) || ',' || CAST({_LAT_DEC_SQL} AS VARCHAR) AS location
+FROM ad_log
+WHERE {_LON_DEC_SQL} IS NOT NULL AND {_LAT_DEC_SQL} IS NOT NULL AND {_LON_SQL} <> 0 AND {_LAT_SQL} <> 0"""
+
+TAG_BUSINESS_AREA_SQL = f"""
+SELECT c.sessionid, unnest(a.areas) AS tag, 1 AS weight
+FROM ({RECORD_GEOHASH_CELLS_SQL}) c JOIN area_cache a ON c.geohash = a.geohash"""
+
+FUNNEL_BY_BUSINESS_AREA_SQL = f"""
+WITH cells AS ({geohash_cells_sql("requestmode, processnode, iseffective, isbilling, isbid, iswin, adorderid, winprice, adpayment", "ad_log", _LON_SQL, _LAT_SQL, _IN_AREA_SQL)}),
+areas AS (SELECT DISTINCT geohash, unnest(areas) AS area FROM area_cache)
+SELECT a.area, {FUNNEL_METRICS_SQL}
+FROM cells c JOIN areas a ON c.geohash = a.geohash GROUP BY a.area"""
+
+# Names of an answer: string names of the object elements of businessAreas, when status is present and not 0.
+_ANSWER_NAMES_SQL = """
+SELECT location, json_extract_string(e, '$.name') AS name
+FROM (
+  SELECT location, unnest(json_extract(body, '$.regeocode.addressComponent.businessAreas[*]')) AS e
+  FROM geocode_responses
+  WHERE json_valid(body)
+    AND json_extract_string(body, '$.status') IS NOT NULL
+    AND json_extract_string(body, '$.status') <> '0'
+    AND json_type(body, '$.regeocode.addressComponent.businessAreas') = 'ARRAY')
+WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR'"""
+
+RECORD_BUSINESS_AREAS_SQL = f"""
+WITH names AS (
+  SELECT location, string_agg(DISTINCT name, ',' ORDER BY name) AS names
+  FROM ({_ANSWER_NAMES_SQL}) WHERE name <> '' GROUP BY location)
+SELECT k.sessionid, n.names || ' -> 1' AS shangquan
+FROM ({GEOCODE_REQUEST_KEYS_SQL}) k JOIN names n ON k.location = n.location"""

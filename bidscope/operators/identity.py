@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.ids import NO_ID_PLACEHOLDER, id_list, primary_id
+from bidscope.functions.text import blank_sql
 from bidscope.functions.metrics import METRIC_INPUT_COLUMNS, merge_partial_funnel_aggs, partial_funnel_aggs
 from bidscope.operators.tags import record_tags
 from bidscope.schema import ID_COLUMNS
@@ -174,3 +175,17 @@ def funnel_by_person(log: DataFrame, labels: DataFrame) -> DataFrame:
     partial = rows.groupBy(ANCHOR).agg(*partial_funnel_aggs())
     joined = partial.join(labels, partial[ANCHOR] == labels["id"])
     return joined.groupBy("person_id").agg(*merge_partial_funnel_aggs())
+
+
+# DuckDB reference queries.
+def _ids_sql() -> str:
+    parts = ", ".join(
+        f"CASE WHEN NOT {blank_sql(name)} THEN '{prefix}' || {name} END" for name, prefix in ID_COLUMNS
+    )
+    return f"list_filter([{parts}], lambda x: x IS NOT NULL)"
+
+
+RECORD_PRIMARY_ID_SQL = f"SELECT sessionid, coalesce(({_ids_sql()})[1], '{NO_ID_PLACEHOLDER}') AS primary_id FROM ad_log"
+IDENTITY_EDGES_SQL = f"""
+SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst
+FROM (SELECT {_ids_sql()} AS ids FROM ad_log) WHERE len(ids) > 0"""

@@ -95,3 +95,40 @@ def rate_region_ranked(log: DataFrame) -> DataFrame:
     return shaped.select(
         "provincename", "cityname", *RATE_COLUMNS, F.row_number().over(order).cast("int").alias("he")
     )
+
+
+# DuckDB reference queries, written as separate aggregates joined back together.
+def _rate_sql(keys: list[str], need_point: bool, extra_select: str = "") -> str:
+    k = ", ".join(keys)
+    on = " AND ".join(f"o.{c} = p.{c}" for c in keys)
+    join = "JOIN" if need_point else "LEFT JOIN"
+    not_null = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+    sel = ", ".join(f"o.{c}" for c in keys)
+    return f"""
+WITH o AS (SELECT {k}, count(*) AS open, sum(bidfloor) AS s, count(*) AS n0 FROM ad_log
+           WHERE {not_null} AND contains(CAST(putinmodeltype AS VARCHAR), '1') GROUP BY {k}),
+     a AS (SELECT {k}, sum(bidfloor) AS s, count(*) AS n FROM ad_log WHERE {not_null} GROUP BY {k}),
+     p AS (SELECT {k}, count(*) AS point FROM ad_log
+           WHERE {not_null} AND contains(CAST(putinmodeltype AS VARCHAR), '0') GROUP BY {k})
+SELECT {sel}{extra_select}, o.open, p.point,
+       CAST(CAST(CAST(p.point AS DOUBLE) / o.open * 100 AS DECIMAL(20,1)) AS VARCHAR) || '%' AS pointlv,
+       CAST(floor(a.s / a.n) AS BIGINT) AS adPrice, 0 AS isbid, 0 AS iswin, 0 AS successlv
+FROM o {join} p ON {on} JOIN a ON {" AND ".join(f"o.{c} = a.{c}" for c in keys)}"""
+
+
+RATE_BY_CARRIER_SQL = _rate_sql(["ispname"], False)
+RATE_BY_NETWORK_SQL = _rate_sql(["networkmannername"], False)
+RATE_BY_DEVICE_TYPE_SQL = _rate_sql(["devicetype"], False)
+RATE_BY_OS_SQL = _rate_sql(["client"], False)
+RATE_BY_APP_SQL = _rate_sql(["appname"], False)
+RATE_BY_MEDIA_TYPE_SQL = _rate_sql(["mediatype"], False)
+RATE_BY_PROVINCE_SQL = _rate_sql(["provincename"], True, ", ' ' AS cityname")
+RATE_BY_CITY_SQL = _rate_sql(["provincename", "cityname"], True)
+RATE_REGION_RANKED_SQL = f"""
+WITH u AS (
+  SELECT *, 0 AS sub FROM ({RATE_BY_CITY_SQL})
+  UNION ALL
+  SELECT *, 1 AS sub FROM ({RATE_BY_PROVINCE_SQL}))
+SELECT provincename, cityname, open, point, pointlv, adPrice, isbid, iswin, successlv,
+       CAST(row_number() OVER (PARTITION BY provincename ORDER BY cityname, sub DESC) AS INTEGER) AS he
+FROM u"""

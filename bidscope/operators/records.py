@@ -14,8 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions.ids import id_label
-from bidscope.functions.text import pad_two
-from bidscope.operators.tags import carrier_tag, network_tag
+from bidscope.functions.text import pad_two, pad_two_sql
+from bidscope.operators.tags import (
+    CARRIER_CODES,
+    CARRIER_DEFAULT,
+    NETWORK_CODES,
+    NETWORK_DEFAULT,
+    case_sql,
+    carrier_tag,
+    network_tag,
+)
 from bidscope.schema import ID_COLUMNS
 from bidscope.session import materialize
 
@@ -156,3 +164,33 @@ def record_tag_vocabulary(log: DataFrame) -> DataFrame:
     rows = log.select(F.inline(entries))
     keep = F.col("label").isNotNull() & ((F.col("family") != "slot") | F.col("label2").isNotNull())
     return rows.where(keep).distinct()
+
+
+# DuckDB reference queries.
+NUMBER_RECORDS_SQL = """
+SELECT row_number() OVER (ORDER BY userid ASC NULLS FIRST, sessionid ASC NULLS FIRST) AS id, sessionid, userid
+FROM ad_log"""
+
+_KEYWORD_TEXT_SQL = """CASE WHEN keywords = '' THEN ' ' ELSE '(K ' || array_to_string(list_transform(
+    list_sort(list_distinct(string_split(keywords, '|'))),
+    lambda t: t || ':' || CAST(len(list_filter(string_split(keywords, '|'), lambda x: x = t)) AS VARCHAR)), ',') || ')' END"""
+
+RECORD_KEYWORDS_SQL = f"SELECT sessionid, {_KEYWORD_TEXT_SQL} AS keywords FROM ad_log WHERE keywords IS NOT NULL"
+
+RECORD_ID_LABELS_SQL = "SELECT sessionid, " + ", ".join(
+    f"CASE WHEN {name} = '' THEN '' ELSE '(' || '{prefix}' || {name} || ',0)' END AS {name}" for name, prefix in ID_COLUMNS
+) + " FROM ad_log"
+
+RECORD_TAG_VOCABULARY_SQL = f"""
+SELECT DISTINCT family, label, label2 FROM (
+  SELECT 'slot' AS family, '(LC' || {pad_two_sql('adspacetype')} || ',1)' AS label,
+         '(LN' || adspacetypename || ',1)' AS label2 FROM ad_log
+  UNION ALL SELECT 'app', '(APP' || appname || ',1)', NULL FROM ad_log
+  UNION ALL SELECT 'channel', '(CN' || CAST(adplatformproviderid AS VARCHAR) || ',1)', NULL FROM ad_log
+  UNION ALL SELECT 'os', CASE WHEN client BETWEEN 1 AND 4 THEN '(D0001000' || CAST(client AS VARCHAR) || ',1)' END, NULL
+            FROM ad_log
+  UNION ALL SELECT 'network', '(' || {case_sql('networkmannername', NETWORK_CODES, NETWORK_DEFAULT)} || ',1)', NULL FROM ad_log
+  UNION ALL SELECT 'carrier', '(' || {case_sql('ispname', CARRIER_CODES, CARRIER_DEFAULT)} || ',1)', NULL FROM ad_log
+  UNION ALL SELECT 'province', '(ZP' || provincename || ',1)', NULL FROM ad_log
+  UNION ALL SELECT 'city', '(ZC' || cityname || ',1)', NULL FROM ad_log)
+WHERE label IS NOT NULL AND (family <> 'slot' OR label2 IS NOT NULL)"""

@@ -20,9 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.text import not_blank, pad_two
+from bidscope.functions.text import blank_sql, not_blank, pad_two, pad_two_sql
 from bidscope.operators.funnel import resolve_app_names
 from bidscope.session import sized_broadcast
+from bidscope.sources.dictionaries import APP_DICTIONARY_SQL
 
 TagRule = Callable[[], Column]
 
@@ -112,24 +113,31 @@ STANDARD_RULES: dict[str, TagRule] = {
     "region": lambda: F.array(province_tag(), city_tag()),
 }
 
-_APP_RULES = {"app"}
-
-
 def with_app_names(log: DataFrame, apps: DataFrame) -> DataFrame:
     """The log with ``resolved_appname`` (logged name, catalog name or '其他')."""
     return resolve_app_names(log, apps, default=APP_TAG_DEFAULT)
 
 
+def _or_empty(tags: Column) -> Column:
+    """A rule's tag array, with NULL (e.g. from NULL input text) read as no tags."""
+    return F.coalesce(tags, F.array().cast("array<string>"))
+
+
 def _tag_rows(
     log: DataFrame,
     stop_words: DataFrame | None,
     rules: Sequence[TagRule],
     carry: Sequence[str],
 ) -> DataFrame:
-    entries = [F.transform(rule(), lambda t: F.struct(t.alias("tag"), F.lit(None).cast("string").alias("_token"))) for rule in rules]
+    entries = [
+        F.transform(_or_empty(rule()), lambda t: F.struct(t.alias("tag"), F.lit(None).cast("string").alias("_token")))
+        for rule in rules
+    ]
     if stop_words is not None:
         entries.append(
-            F.transform(keyword_tokens(), lambda t: F.struct(F.concat(F.lit("K"), t).alias("tag"), t.alias("_token")))
+            F.transform(
+                _or_empty(keyword_tokens()), lambda t: F.struct(F.concat(F.lit("K"), t).alias("tag"), t.alias("_token"))
+            )
         )
     if not entries:
         raise ValueError("no tag rules given")
@@ -236,3 +244,64 @@ def approx_top_keyword_tags(
         .agg(F.sum("cnt").alias("estimate"))
         .where(F.col("estimate") >= F.lit(threshold))
     )
+
+
+# DuckDB reference queries, one SELECT per rule; record tags are their UNION ALL.
+TAG_AD_SLOT_SQL = (
+    f"SELECT sessionid, 'LC' || {pad_two_sql('adspacetype')} AS tag, 1 AS weight FROM ad_log WHERE adspacetype > 0"
+)
+TAG_AD_SLOT_NAME_SQL = (
+    "SELECT sessionid, 'LN' || adspacetypename AS tag, 1 AS weight FROM ad_log "
+    f"WHERE NOT {blank_sql('adspacetypename')}"
+)
+TAG_CHANNEL_SQL = "SELECT sessionid, 'CN' || CAST(adplatformproviderid AS VARCHAR) AS tag, 1 AS weight FROM ad_log"
+
+
+def case_sql(column: str, codes: dict, default: str) -> str:
+    whens = " ".join(
+        f"WHEN {column} = {value if isinstance(value, int) else repr(value)} THEN '{code}'" for value, code in codes.items()
+    )
+    return f"CASE {whens} ELSE '{default}' END"
+
+
+TAG_OS_SQL = f"SELECT sessionid, {case_sql('client', OS_CODES, OS_DEFAULT)} AS tag, 1 AS weight FROM ad_log"
+TAG_NETWORK_SQL = (
+    f"SELECT sessionid, {case_sql('networkmannername', NETWORK_CODES, NETWORK_DEFAULT)} AS tag, 1 AS weight FROM ad_log"
+)
+TAG_CARRIER_SQL = f"SELECT sessionid, {case_sql('ispname', CARRIER_CODES, CARRIER_DEFAULT)} AS tag, 1 AS weight FROM ad_log"
+TAG_REGION_SQL = (
+    f"SELECT sessionid, 'ZP' || provincename AS tag, 1 AS weight FROM ad_log WHERE NOT {blank_sql('provincename')} "
+    f"UNION ALL SELECT sessionid, 'ZC' || cityname AS tag, 1 AS weight FROM ad_log WHERE NOT {blank_sql('cityname')}"
+)
+TAG_APP_SQL = f"""
+WITH d AS ({APP_DICTIONARY_SQL})
+SELECT l.sessionid,
+       'APP' || CASE WHEN NOT {blank_sql('l.appname')} THEN l.appname ELSE coalesce(d.appname, '{APP_TAG_DEFAULT}') END AS tag,
+       1 AS weight
+FROM ad_log l LEFT JOIN d ON l.appid = d.appid"""
+TAG_KEYWORDS_SQL = """
+SELECT sessionid, 'K' || t AS tag, 1 AS weight
+FROM (SELECT sessionid, unnest(string_split(keywords, '|')) AS t FROM ad_log WHERE keywords IS NOT NULL)
+WHERE length(t) BETWEEN 3 AND 8 AND t NOT IN (SELECT value FROM stop_word_lines)"""
+RECORD_TAGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})"
+    for q in [
+        TAG_AD_SLOT_SQL,
+        TAG_AD_SLOT_NAME_SQL,
+        TAG_CHANNEL_SQL,
+        TAG_APP_SQL,
+        TAG_OS_SQL,
+        TAG_NETWORK_SQL,
+        TAG_CARRIER_SQL,
+        TAG_KEYWORDS_SQL,
+        TAG_REGION_SQL,
+    ]
+)
+KEYWORD_TAG_COUNTS_SQL = """
+WITH t AS (
+  SELECT k.t, k.pos, list_position(k.toks, k.t) = k.pos AS first_in_row
+  FROM (SELECT toks, unnest(toks) AS t, unnest(range(1, len(toks) + 1)) AS pos
+        FROM (SELECT string_split(keywords, '|') AS toks FROM ad_log WHERE keywords IS NOT NULL)) k)
+SELECT 'K' || t AS tag, count(*) AS occurrences, count(*) FILTER (WHERE first_in_row) AS records
+FROM t WHERE length(t) BETWEEN 3 AND 8 AND t NOT IN (SELECT value FROM stop_word_lines)
+GROUP BY t"""

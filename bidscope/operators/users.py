@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.text import pad_two
+from bidscope.functions.text import pad_two, pad_two_sql
 from bidscope.operators.geo import location_key, names_per_location
 
 # Readable device labels, as they appear in user profiles.
@@ -182,3 +182,54 @@ def user_profile_wide(log: DataFrame, responses: DataFrame) -> DataFrame:
     )
     return wide.select("userid", "keywords", *families, line.alias("biaoqian"))
 
+
+
+# DuckDB reference queries.
+_USER_ROWS_SQL = "SELECT * FROM ad_log WHERE userid IS NOT NULL AND userid <> ''"
+
+
+def _label_case_sql(column: str, labels: dict, default: str | None) -> str:
+    whens = " ".join(
+        f"WHEN {column} = {value if isinstance(value, int) else repr(value)} THEN '{label}'" for value, label in labels.items()
+    )
+    tail = f" ELSE '{default}'" if default is not None else ""
+    return f"CASE {whens}{tail} END"
+
+
+DEVICE_LABEL_VOCABULARY_SQL = f"""
+SELECT DISTINCT family, label FROM (
+  SELECT 'os' AS family, {_label_case_sql('client', OS_LABELS, None)} AS label FROM ({_USER_ROWS_SQL})
+  UNION ALL
+  SELECT 'network', {_label_case_sql('networkmannername', NETWORK_LABELS, NETWORK_LABEL_DEFAULT)} FROM ({_USER_ROWS_SQL})
+  UNION ALL
+  SELECT 'carrier', {_label_case_sql('ispname', CARRIER_LABELS, CARRIER_LABEL_DEFAULT)} FROM ({_USER_ROWS_SQL}))
+WHERE label IS NOT NULL"""
+
+USER_TAG_COUNTS_SQL = f"""
+SELECT userid, 'slot' AS family, 'LC' || {pad_two_sql('adspacetype')} AS tag, 'LN' || adspacetypename AS tag2, count(*) AS num
+FROM ({_USER_ROWS_SQL}) GROUP BY userid, adspacetype, adspacetypename
+UNION ALL
+SELECT userid, 'app', 'APP' || appname, NULL, count(*) FROM ({_USER_ROWS_SQL}) GROUP BY userid, appname
+UNION ALL
+SELECT userid, 'channel', 'CN' || CAST(adplatformproviderid AS VARCHAR), NULL, count(*)
+FROM ({_USER_ROWS_SQL}) GROUP BY userid, adplatformproviderid
+UNION ALL
+SELECT userid, 'region', 'ZP' || provincename, 'ZC' || cityname, count(*)
+FROM ({_USER_ROWS_SQL}) GROUP BY userid, provincename, cityname"""
+
+USER_TAG_VOCABULARY_SQL = f"""
+WITH c AS ({USER_TAG_COUNTS_SQL})
+SELECT DISTINCT family, label, label2 FROM (
+  SELECT 'slot' AS family, tag || ' -> ' || num AS label, tag2 || ' -> ' || num AS label2 FROM c WHERE family = 'slot'
+  UNION ALL SELECT family, tag || ' -> ' || num, NULL FROM c WHERE family IN ('app', 'channel')
+  UNION ALL SELECT 'province', tag || ' -> ' || num, NULL FROM c WHERE family = 'region'
+  UNION ALL SELECT 'city', tag2 || ' -> ' || num, NULL FROM c WHERE family = 'region')
+WHERE label IS NOT NULL AND (family <> 'slot' OR label2 IS NOT NULL)"""
+
+USER_KEYWORDS_SQL = f"""
+WITH s AS (SELECT DISTINCT userid, keywords FROM ({_USER_ROWS_SQL}) WHERE keywords IS NOT NULL),
+t AS (SELECT userid, unnest(string_split(keywords, '|')) AS token FROM s),
+c AS (SELECT userid, token, count(*) AS n FROM t GROUP BY userid, token),
+k AS (SELECT userid FROM c GROUP BY userid HAVING count(*) BETWEEN 3 AND 8)
+SELECT c.userid, 'K ' || string_agg(c.token || ':' || CAST(c.n AS VARCHAR), ',' ORDER BY c.token) AS keywords
+FROM c JOIN k ON c.userid = k.userid WHERE c.token <> '' GROUP BY c.userid"""

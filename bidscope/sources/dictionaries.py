@@ -29,3 +29,13 @@ def load_app_dictionary(catalog_lines: DataFrame) -> DataFrame:
 def load_stop_words(stop_word_lines: DataFrame) -> DataFrame:
     """The set of stop words: every whole line, untrimmed, once."""
     return stop_word_lines.select(F.col("value").alias("word")).distinct()
+
+
+# DuckDB reference queries over the catalog and stop-word tables.
+APP_DICTIONARY_SQL = """
+SELECT f[5] AS appid, arg_max(f[2], line_no) AS appname
+FROM (SELECT line_no, regexp_split_to_array(value, '[ \\t\\n\\x0B\\f\\r]') AS f FROM app_catalog_lines)
+WHERE len(f) >= 5
+GROUP BY f[5]"""
+
+STOP_WORDS_SQL = "SELECT DISTINCT value AS word FROM stop_word_lines"

@@ -91,3 +91,34 @@ def log_field_parse_errors(lines: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), F.col("kept_lines")).select(
         "column_name", "position", "column_type", "empty_values", "bad_values", "kept_lines"
     )
+
+
+# DuckDB reference queries over the raw lines.
+LOG_LINE_REJECTS_SQL = """
+SELECT file_name, line_no, value, CAST(len(string_split(value, ',')) AS INTEGER) AS field_count
+FROM log_lines WHERE len(string_split(value, ',')) < 85"""
+
+
+def _parse_errors_sql() -> str:
+    trim = "regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    rows = []
+    for pos, name, typ in NUMERIC_FIELDS:
+        f = f"f[{pos + 1}]"
+        if typ == "int":
+            ok = f"(regexp_full_match({f}, '[+-]?[0-9]+') AND TRY_CAST({f} AS INTEGER) IS NOT NULL)"
+        else:
+            t = trim.format(f=f)
+            ok = (
+                f"(regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"OR regexp_full_match({t}, '[+-]?NaN|\\+?Infinity|-Infinity'))"
+            )
+        rows.append(
+            f"SELECT '{name}' AS column_name, {pos} AS position, '{typ}' AS column_type, "
+            f"count(*) FILTER (WHERE {f} = '') AS empty_values, "
+            f"count(*) FILTER (WHERE {f} <> '' AND NOT {ok}) AS bad_values, count(*) AS kept_lines FROM kept"
+        )
+    body = "\nUNION ALL\n".join(rows)
+    return f"WITH kept AS (SELECT string_split(value, ',') AS f FROM log_lines WHERE len(string_split(value, ',')) >= 85)\n{body}"
+
+
+LOG_FIELD_PARSE_ERRORS_SQL = _parse_errors_sql()
