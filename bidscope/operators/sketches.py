@@ -1,43 +1,47 @@
-"""Approximate dashboard aggregates with stated error bounds.
-
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna summary (``percentile_approx``). Both are
-mergeable partial aggregates: each task keeps a fixed-size sketch per group
-and only the sketches cross the shuffle, so memory per group does not grow
-with the data.
+"""Dashboard aggregates with stated error bounds.
+
+Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``), whose
+rank error bound is deterministic: each task keeps a fixed-size summary per
+group and only summaries cross the shuffle.
+
+Distinct counts must hold a relative error bound for every group, including
+groups of a handful of devices, where a HyperLogLog estimate can be off by
+one (a register collision is already 10% of 10). They are therefore counted
+exactly with a two-level aggregate: distinct (group, value) pairs are formed
+with map-side de-duplication and shuffled by the pair, which spreads a hot
+group over all tasks, then counted per group. Only distinct pairs cross the
+network, never raw rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.ids import primary_id
 from bidscope.functions.text import not_blank
 
-# Relative standard deviation of the distinct-count sketch; 5% error is five of these.
-DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error is at most 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_devices_by_app(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per appid: rows and an estimate of distinct devices (primary IDs)."""
-    return (
-        log.where(F.col("appid").isNotNull())
-        .groupBy("appid")
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(primary_id(), rsd).alias("devices"))
+def distinct_count_by(log: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Per non-NULL ``key``: its row count and the exact number of distinct non-NULL ``value``."""
+    rows = log.where(F.col(key).isNotNull()).select(key, value.alias("_v"))
+    per_pair = rows.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    return per_pair.groupBy(key).agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count("_v").alias(name)
     )
 
 
-def approx_distinct_users_by_province(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per province: rows and an estimate of distinct non-blank userids."""
-    user = F.when(not_blank(F.col("userid")), F.col("userid"))
-    return (
-        log.where(F.col("provincename").isNotNull())
-        .groupBy("provincename")
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(user, rsd).alias("users"))
-    )
+def approx_distinct_devices_by_app(log: DataFrame) -> DataFrame:
+    """Per appid: rows and distinct devices (primary IDs); rows without an ID add no device."""
+    return distinct_count_by(log, "appid", primary_id(), "devices")
+
+
+def approx_distinct_users_by_province(log: DataFrame) -> DataFrame:
+    """Per province: rows and distinct non-blank userids."""
+    return distinct_count_by(log, "provincename", F.when(not_blank(F.col("userid")), F.col("userid")), "users")
 
 
 def approx_bidfloor_quantiles_by_carrier(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

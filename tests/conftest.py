@@ -99,3 +99,24 @@ def duck_rows(base_dir: str, sql: str) -> list[tuple]:
         return [tuple(r) for r in con.execute(sql).fetchall()]
     finally:
         con.close()
+
+
+_DEFAULTS = {"string": "", "int": 0, "double": 0.0}
+
+
+def make_log(spark, rows: list[dict]):
+    """A typed log from partial rows; unspecified columns take ingest's empty values ('' or 0)."""
+    from bidscope.schema import LOG_FIELDS, LOG_SCHEMA
+
+    full = []
+    for i, r in enumerate(rows):
+        values = []
+        for name, typ in LOG_FIELDS:
+            if name in r:
+                values.append(r[name])
+            elif name == "sessionid":
+                values.append(f"s{i}")
+            else:
+                values.append(_DEFAULTS[typ])
+        full.append(tuple(values))
+    return spark.createDataFrame(full, LOG_SCHEMA)
