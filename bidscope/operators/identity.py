@@ -9,8 +9,8 @@ which converges in O(log² n) rounds rather than the graph's diameter. Every
 step is a ``groupBy().min()`` plus an equi-join, never a neighbour list, so a
 placeholder ID shared by a large share of all records (an all-zero imei) is
 an ordinary skewed key that partial aggregation and adaptive skew-join
-splitting handle. Each round is checkpointed to the shared folder so lineage
-stays short and a lost executor only repeats one round.
+splitting handle. Each round is written as a table in the shared folder, so
+lineage stays short and a lost executor only repeats one round.
 
 Profile data never enters the loop: tags and metrics are first summed per
 record anchor (its first ID), then joined to the labels once.
@@ -26,6 +26,7 @@ from bidscope.functions.text import blank_sql
 from bidscope.functions.metrics import METRIC_INPUT_COLUMNS, merge_partial_funnel_aggs, partial_funnel_aggs
 from bidscope.operators.tags import record_tags
 from bidscope.schema import ID_COLUMNS
+from bidscope.session import materialize, run_dir
 
 MAX_ROUNDS = 64
 ANCHOR = "_anchor"
@@ -76,29 +77,39 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every source has one target and no target is a source: each component is a star."""
-    multi = edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count()
-    if multi:
-        return False
-    sources = edges.select(F.col("src").alias("dst")).distinct()
-    return edges.join(sources, "dst", "left_semi").limit(1).count() == 0
+    """True when every source has one target and no target is a source: each component is a star.
 
+    One aggregate over node degrees answers both questions in a single job.
+    """
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inc")).union(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inc"))
+    )
+    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("inc").alias("inc"))
+    return degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inc") > 0))).limit(1).count() == 0
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+
+def connected_components(edges: DataFrame, work_dir: str | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(id, person_id)`` for every node of an undirected edge list ``(src, dst)``.
 
     ``person_id`` is the smallest node of the component. Self-loops only
-    declare a node. Raises if the component structure has not settled after
-    ``max_rounds`` rounds.
+    declare a node. Each round's edges are written under ``work_dir`` (a fresh
+    folder in the shared checkpoint folder by default) and read back, which
+    cuts lineage without computing the round twice. Raises if the component
+    structure has not settled after ``max_rounds`` rounds.
     """
+    spark = edges.sparkSession
+    work = work_dir or run_dir(spark, "connected_components")
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    current = edges.where(F.col("src") != F.col("dst")).select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).distinct().checkpoint()
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+    current = materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(),
+        f"{work}/round-0",
+    )
+    for round_no in range(1, max_rounds + 1):
         if _is_star_forest(current):
             break
+        current = materialize(_small_star(_large_star(current)), f"{work}/round-{round_no}")
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     return nodes.join(current, nodes["id"] == current["src"], "left").select(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bidscope.functions.text import blank_sql, not_blank, pad_two, pad_two_sql
 from bidscope.operators.funnel import resolve_app_names
-from bidscope.session import sized_broadcast
+from bidscope.session import materialize, run_dir, sized_broadcast
 from bidscope.sources.dictionaries import APP_DICTIONARY_SQL
 
 TagRule = Callable[[], Column]
@@ -235,7 +235,7 @@ def approx_top_keyword_tags(
 
     rows = tag_keywords(log, stop_words, carry=()).select("tag")
     summaries = rows.mapInPandas(misra_gries, "tag string, cnt long, total long")
-    summaries = summaries.checkpoint()
+    summaries = materialize(summaries, f"{run_dir(log.sparkSession, 'keyword_heavy_hitters')}/summaries")
     total = summaries.agg(F.sum("total")).first()[0] or 0
     threshold = 0.75 * support * total
     return (

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bidscope.operators.identity import ANCHOR, anchored, connected_components, identity_edges
 from bidscope.operators.tags import record_tags
-from bidscope.session import table_exists
+from bidscope.session import materialize, run_dir, table_exists
 
 _BATCH = "batch_id"
 _LABELS = T.StructType([T.StructField("id", T.StringType()), T.StructField("person_id", T.StringType())])
@@ -94,12 +94,13 @@ def merge_batch(
     _write_version(delta, weights_path, batch_id)
 
     labels_prev = _read_version(spark, f"{state_dir}/labels", _LABELS, prev)
-    edges = identity_edges(batch).checkpoint()
+    scratch = run_dir(spark, "profile_stream_batch")
+    edges = materialize(identity_edges(batch), f"{scratch}/edges")
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     touched = labels_prev.join(nodes, "id", "left_semi").select("person_id").distinct()
     members = labels_prev.join(touched, "person_id", "left_semi")
     graph = edges.union(members.select(F.col("id").alias("src"), F.col("person_id").alias("dst")))
-    resolved = connected_components(graph).checkpoint()
+    resolved = materialize(connected_components(graph, f"{scratch}/components"), f"{scratch}/resolved")
     labels = labels_prev.join(resolved.select("id"), "id", "left_anti").unionByName(resolved)
     _write_version(labels, f"{state_dir}/labels", batch_id)
 
