@@ -40,13 +40,21 @@ def _cell_index(value: Column, offset: float, span: float) -> Column:
 
 def geohash6(long_value: Column, lat_value: Column) -> Column:
     """6-character geohash of a point given as double columns."""
-    x = _cell_index(long_value, 180.0, 360.0)
-    y = _cell_index(lat_value, 90.0, 180.0)
-    code = F.lit(0).cast("long")
-    for i in range(_BITS):
-        shift = _BITS - 1 - i
-        code = code + F.shiftleft(F.shiftright(x, shift).bitwiseAND(1), 29 - 2 * i)
-        code = code + F.shiftleft(F.shiftright(y, shift).bitwiseAND(1), 28 - 2 * i)
+    return geohash6_from_cells(_cell_index(long_value, 180.0, 360.0), _cell_index(lat_value, 90.0, 180.0))
+
+
+def cell_indexes(long_value: Column, lat_value: Column) -> tuple[Column, Column]:
+    """The 15-bit longitude and latitude cell indexes of a point."""
+    return _cell_index(long_value, 180.0, 360.0), _cell_index(lat_value, 90.0, 180.0)
+
+
+def geohash6_from_cells(x: Column, y: Column) -> Column:
+    """6-character geohash from 15-bit cell indexes (longitude bit first)."""
+    return geohash6_from_code(interleave(x, y))
+
+
+def geohash6_from_code(code: Column) -> Column:
+    """Six base-32 characters of a 30-bit interleaved cell code."""
     chars = [
         F.substring(F.lit(GEOHASH_ALPHABET), (F.shiftright(code, 25 - 5 * j).bitwiseAND(31) + 1).cast("int"), 1)
         for j in range(6)
@@ -54,6 +62,16 @@ def geohash6(long_value: Column, lat_value: Column) -> Column:
     return F.concat(*chars)
 
 
+def interleave(x: Column, y: Column) -> Column:
+    """30-bit code interleaving two 15-bit indexes, x bit first."""
+    code = F.lit(0).cast("long")
+    for i in range(_BITS):
+        shift = _BITS - 1 - i
+        code = code + F.shiftleft(F.shiftright(x, shift).bitwiseAND(1), 29 - 2 * i)
+        code = code + F.shiftleft(F.shiftright(y, shift).bitwiseAND(1), 28 - 2 * i)
+    return code
+
+
 def geohash6_text(long_text: Column, lat_text: Column) -> Column:
     return geohash6(coordinate_value(long_text), coordinate_value(lat_text))
 

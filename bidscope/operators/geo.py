@@ -15,7 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.geo import geohash6, geohash_cells_sql, geohash6_text, in_service_area_sql, in_service_area_text
+from bidscope.functions.geo import (
+    cell_indexes,
+    geohash6,
+    geohash6_from_code,
+    geohash_cells_sql,
+    in_service_area,
+    in_service_area_sql,
+    in_service_area_text,
+    interleave,
+)
 from bidscope.functions.metrics import FUNNEL_METRICS_SQL, merge_partial_funnel_aggs, partial_funnel_aggs
 from bidscope.functions.text import (
     coordinate_decimal,
@@ -32,10 +41,18 @@ def points_in_service_area(log: DataFrame) -> DataFrame:
 
 
 def with_geohash(log: DataFrame, name: str = "geohash") -> DataFrame:
-    """Records in the service area with their 6-character geohash cell."""
-    return log.where(in_service_area_text(F.col("long"), F.col("lat"))).withColumn(
-        name, geohash6_text(F.col("long"), F.col("lat"))
-    )
+    """Records in the service area with their 6-character geohash cell.
+
+    The coordinates are parsed once, the two cell indexes and their
+    interleaved code are separate projections, so each row evaluates the text
+    parsing and the bit interleaving once rather than once per output bit.
+    """
+    cols = log.columns
+    parsed = log.select(*cols, coordinate_value(F.col("long")).alias("_lon"), coordinate_value(F.col("lat")).alias("_lat"))
+    inside = parsed.where(in_service_area(F.col("_lon"), F.col("_lat")))
+    x, y = cell_indexes(F.col("_lon"), F.col("_lat"))
+    coded = inside.select(*cols, interleave(x, y).alias("_code"))
+    return coded.select(*cols, geohash6_from_code(F.col("_code")).alias(name))
 
 
 def record_geohash_cells(log: DataFrame) -> DataFrame:
