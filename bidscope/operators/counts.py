@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on pivot columns; a wider pivot is a different report, not a table.
-MAX_PIVOT_COLUMNS = 2000
 
 
 def region_counts(log: DataFrame) -> DataFrame:
@@ -37,21 +35,25 @@ def pivot_key():
     )
 
 
-def city_pivot(log: DataFrame, values: list[str] | None = None, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def city_pivot(log: DataFrame, values: list[str] | None = None, max_columns: int | None = None) -> DataFrame:
     """Records per city, one column per (province, app) pair; an empty cell is NULL.
 
     ``values`` lists the pairs to pivot on (``province/app``). When omitted the
-    distinct pairs are taken from the log, which must stay under
-    ``max_columns``: the pivot's width is a property of the report, not of the
-    data volume, so an unexpectedly wide pivot is an error, not a truncation.
+    distinct pairs are taken from the log; their number is bounded by
+    ``max_columns`` (Spark's ``spark.sql.pivotMaxValues`` by default), since
+    the pivot's width is a property of the report: a wider pivot is an error,
+    never a silent truncation. Counting happens before pivoting, so only one
+    row per (city, pair) reaches the pivot.
     """
+    limit = max_columns or int(log.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
     keyed = log.select("cityname", pivot_key().alias("_pair"))
     if values is None:
         distinct_pairs = keyed.select("_pair").distinct()
-        if distinct_pairs.limit(max_columns + 1).count() > max_columns:
-            raise ValueError(f"city pivot would have more than {max_columns} columns; pass explicit values")
+        if distinct_pairs.limit(limit + 1).count() > limit:
+            raise ValueError(f"city pivot would have more than {limit} columns; pass explicit values")
         values = sorted(r[0] for r in distinct_pairs.collect())
-    return keyed.groupBy("cityname").pivot("_pair", values).count()
+    counted = keyed.groupBy("cityname", "_pair").agg(F.count(F.lit(1)).alias("_n"))
+    return counted.groupBy("cityname").pivot("_pair", values).agg(F.first("_n"))
 
 
 # DuckDB reference queries.
