@@ -125,31 +125,39 @@ def _joined_sorted(values: Column) -> Column:
     return F.array_join(F.array_sort(F.collect_set(values)), ",")
 
 
+# Wide-profile families in line order after the keywords.
+WIDE_FAMILIES = ["carrier", "network", "os", "channel", "slot_name", "slot", "app", "province", "city", "areas"]
+
+
 def user_profile_wide(log: DataFrame, responses: DataFrame) -> DataFrame:
     """One wide row per user of ``user_keywords``: each family's distinct labels sorted and joined.
 
-    Families are computed as small per-user aggregates and joined on userid;
-    users without areas get ''.
+    All families come from one pass over the user rows: device labels and
+    the four tag groupings are exploded together and counted per (user,
+    family, tag) with map-side combining, then folded into one row per user.
+    Area names come from the user's distinct lookup keys joined to the
+    answers reduced per location. Users without keywords are dropped by the
+    final join; users without areas get ''.
     """
     rows = user_rows(log)
     keywords = user_keywords(log)
-    users = keywords.select("userid")
 
-    device = rows.join(users, "userid", "left_semi").select(
-        "userid",
-        _labels("client", OS_LABELS, None).alias("os"),
-        _labels("networkmannername", NETWORK_LABELS, NETWORK_LABEL_DEFAULT).alias("network"),
-        _labels("ispname", CARRIER_LABELS, CARRIER_LABEL_DEFAULT).alias("carrier"),
+    null = F.lit(None).cast("string")
+    device = F.array(
+        F.struct(F.lit("carrier").alias("family"), _labels("ispname", CARRIER_LABELS, CARRIER_LABEL_DEFAULT).alias("tag"), null.alias("tag2")),
+        F.struct(F.lit("network").alias("family"), _labels("networkmannername", NETWORK_LABELS, NETWORK_LABEL_DEFAULT).alias("tag"), null.alias("tag2")),
+        F.struct(F.lit("os").alias("family"), _labels("client", OS_LABELS, None).alias("tag"), null.alias("tag2")),
     )
-    device_agg = device.groupBy("userid").agg(
-        _joined_sorted(F.col("carrier")).alias("carrier"),
-        _joined_sorted(F.col("network")).alias("network"),
-        _joined_sorted(F.col("os")).alias("os"),
+    counted = (
+        rows.select("userid", F.inline(F.concat(device, _tag_groupings())))
+        .groupBy("userid", "family", "tag", "tag2")
+        .agg(F.count(F.lit(1)).alias("num"))
     )
-
-    counts = user_tag_counts(rows.join(users, "userid", "left_semi"))
     fam = F.col("family")
-    tag_agg = counts.groupBy("userid").agg(
+    families = counted.groupBy("userid").agg(
+        _joined_sorted(F.when(fam == "carrier", F.col("tag"))).alias("carrier"),
+        _joined_sorted(F.when(fam == "network", F.col("tag"))).alias("network"),
+        _joined_sorted(F.when(fam == "os", F.col("tag"))).alias("os"),
         _joined_sorted(F.when(fam == "channel", _arrow(F.col("tag")))).alias("channel"),
         _joined_sorted(F.when(fam == "slot", _arrow(F.col("tag2")))).alias("slot_name"),
         _joined_sorted(F.when(fam == "slot", _arrow(F.col("tag")))).alias("slot"),
@@ -158,30 +166,24 @@ def user_profile_wide(log: DataFrame, responses: DataFrame) -> DataFrame:
         _joined_sorted(F.when(fam == "region", _arrow(F.col("tag2")))).alias("city"),
     )
 
-    user_locations = (
-        rows.join(users, "userid", "left_semi")
-        .select("userid", location_key().alias("location"))
-        .where(F.col("location").isNotNull())
-        .distinct()
-    )
-    area_names_df = user_locations.join(names_per_location(responses), "location").select(
-        "userid", F.explode("names").alias("area")
+    user_locations = rows.select("userid", location_key().alias("location")).where(F.col("location").isNotNull()).distinct()
+    areas = (
+        user_locations.join(names_per_location(responses), "location")
+        .select("userid", F.explode("names").alias("area"))
+        .groupBy("userid")
+        .agg(_joined_sorted(F.col("area")).alias("areas"))
     )
-    area_agg = area_names_df.groupBy("userid").agg(_joined_sorted(F.col("area")).alias("areas"))
 
-    wide = (
-        keywords.join(device_agg, "userid", "left")
-        .join(tag_agg, "userid", "left")
-        .join(area_agg, "userid", "left")
-    )
-    families = ["carrier", "network", "os", "channel", "slot_name", "slot", "app", "province", "city", "areas"]
-    filled = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in families]
+    wide = keywords.join(families, "userid", "left").join(areas, "userid", "left")
+    filled = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in WIDE_FAMILIES]
     wide = wide.select("userid", "keywords", *filled)
     line = F.concat(
-        F.lit("userid :"), F.col("userid"), F.lit(" "), F.concat_ws(":", F.col("keywords"), *[F.col(c) for c in families])
+        F.lit("userid :"),
+        F.col("userid"),
+        F.lit(" "),
+        F.concat_ws(":", F.col("keywords"), *[F.col(c) for c in WIDE_FAMILIES]),
     )
-    return wide.select("userid", "keywords", *families, line.alias("biaoqian"))
-
+    return wide.select("userid", "keywords", *WIDE_FAMILIES, line.alias("biaoqian"))
 
 
 # DuckDB reference queries.
