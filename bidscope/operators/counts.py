@@ -12,6 +12,14 @@ def region_counts(log: DataFrame) -> DataFrame:
     return log.groupBy("provincename", "cityname").agg(F.count(F.lit(1)).alias("ct"))
 
 
+def region_counts_sql(log: DataFrame, view: str = "ad_log_view") -> DataFrame:
+    """The same region counts through Spark SQL over a temporary view of ``log``."""
+    log.createOrReplaceTempView(view)
+    return log.sparkSession.sql(
+        f"SELECT provincename, cityname, count(*) AS ct FROM {view} GROUP BY provincename, cityname"
+    )
+
+
 def region_count_json_lines(counts: DataFrame) -> DataFrame:
     """Each region count as ``{"ct":N,"provincename":"…","cityname":"…"}`` with JSON escaping."""
     obj = F.struct("ct", "provincename", "cityname")

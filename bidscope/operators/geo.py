@@ -12,6 +12,8 @@ and existing entries always win.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,11 +133,16 @@ def refresh_area_cache(log: DataFrame, cache: DataFrame, responses: DataFrame) -
     return cache.select("geohash", "areas").unionByName(added.select("geohash", "areas"))
 
 
+def area_tag_rows(log: DataFrame, cache: DataFrame, carry: Sequence[str] = ("sessionid",)) -> DataFrame:
+    """``(carry…, tag, weight=1)``: one unprefixed tag per cached area name of the record's cell."""
+    cells = with_geohash(log.select(*carry, "long", "lat"))
+    areas = sized_broadcast(cache.select("geohash", "areas"))
+    return cells.join(areas, "geohash").select(*carry, F.explode("areas").alias("tag"), F.lit(1).alias("weight"))
+
+
 def tag_business_area(log: DataFrame, cache: DataFrame) -> DataFrame:
     """One unprefixed tag of weight 1 per cached area name of the record's cell, repeats kept."""
-    cells = with_geohash(log.select("sessionid", "long", "lat"))
-    areas = sized_broadcast(cache.select("geohash", "areas"))
-    return cells.join(areas, "geohash").select("sessionid", F.explode("areas").alias("tag"), F.lit(1).alias("weight"))
+    return area_tag_rows(log, cache)
 
 
 def names_per_location(responses: DataFrame) -> DataFrame:

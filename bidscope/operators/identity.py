@@ -127,18 +127,24 @@ def anchored(log: DataFrame) -> DataFrame:
     return log.withColumn(ANCHOR, primary_id()).where(F.col(ANCHOR).isNotNull())
 
 
-def person_tag_weights(log: DataFrame, apps: DataFrame, stop_words: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per person and tag, the number of tag rows of the person's records; member IDs at weight 0.
+def identity_payload(log: DataFrame, apps: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(id, tag, weight)``: each record's tags summed on its first ID, so every record counts once.
 
-    Tag rows are summed per anchor before the join to the labels, so a hot
-    anchor contributes one row per distinct tag.
+    Records without an ID carry no payload. Tag rows are summed per anchor
+    here, with map-side combining, so a hot anchor contributes one row per
+    distinct tag to any later join.
     """
-    per_anchor = (
+    return (
         record_tags(anchored(log), apps, stop_words, carry=(ANCHOR,))
-        .groupBy(ANCHOR, "tag")
+        .groupBy(F.col(ANCHOR).alias("id"), "tag")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    weighted = per_anchor.join(labels, per_anchor[ANCHOR] == labels["id"]).select("person_id", "tag", "weight")
+
+
+def person_tag_weights(log: DataFrame, apps: DataFrame, stop_words: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per person and tag, the number of tag rows of the person's records; member IDs at weight 0."""
+    payload = identity_payload(log, apps, stop_words)
+    weighted = payload.join(labels, "id").select("person_id", "tag", "weight")
     members = labels.select("person_id", F.col("id").alias("tag"), F.lit(0).cast("bigint").alias("weight"))
     return weighted.union(members).groupBy("person_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 

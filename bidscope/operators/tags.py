@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from bidscope.functions.text import blank_sql, not_blank, pad_two, pad_two_sql
 from bidscope.operators.funnel import resolve_app_names
+from bidscope.operators.geo import area_tag_rows
 from bidscope.session import materialize, run_dir, sized_broadcast
 from bidscope.sources.dictionaries import APP_DICTIONARY_SQL
 
@@ -155,15 +156,20 @@ def record_tags(
     stop_words: DataFrame,
     extra_rules: Sequence[TagRule] = (),
     carry: Sequence[str] = ("sessionid",),
+    area_cache: DataFrame | None = None,
 ) -> DataFrame:
     """All rule tags of every record: ``(carry…, tag, weight=1)``, repeats kept.
 
     Applies the eight standard families, keyword tags and any ``extra_rules``
-    in one scan of the log.
+    in one scan of the log. Business-area tags (one unprefixed tag per cached
+    area of the record's geohash cell) are added when ``area_cache`` is given.
     """
     named = with_app_names(log, apps)
     rules = list(STANDARD_RULES.values()) + list(extra_rules)
-    return _tag_rows(named, stop_words, rules, list(carry))
+    tagged = _tag_rows(named, stop_words, rules, list(carry))
+    if area_cache is None:
+        return tagged
+    return tagged.unionByName(area_tag_rows(log, area_cache, carry))
 
 
 def tag_with(log: DataFrame, rule: TagRule, carry: Sequence[str] = ("sessionid",)) -> DataFrame:

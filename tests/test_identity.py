@@ -131,3 +131,12 @@ def test_profile_rendering_is_sorted(spark):
     labels = spark.createDataFrame([("IMa", "IMa"), ("MCz", "IMa")], "id string, person_id string")
     row = identity.person_profiles(weights, labels, "2026-03-08").first()
     assert row.tags == "(APPx,1),(IMa,0),(ZPb,2)" and row.ids == ["IMa", "MCz"]
+
+
+def test_payload_counts_each_record_once_on_its_first_id(spark):
+    apps = spark.createDataFrame([], "appid string, appname string")
+    stops = spark.createDataFrame([], "word string")
+    log = make_log(spark, [{"imei": "x", "mac": "y"}, {"mac": "y"}, {}])
+    payload = {(r.id, r.tag): r.weight for r in identity.identity_payload(log, apps, stops).collect()}
+    assert payload[("IMx", "CN0")] == 1 and payload[("MCy", "CN0")] == 1
+    assert {i for i, _ in payload} == {"IMx", "MCy"}

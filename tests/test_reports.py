@@ -130,3 +130,10 @@ def test_top_apps_is_bounded_and_ordered(spark, sf001):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
     spend = [(-r.win_spend, r.appid) for r in rows]
     assert spend == sorted(spend)
+
+
+def test_sql_and_dataframe_region_counts_agree(spark, odd):
+    log = spark.read.parquet(f"{odd}/ad_log.parquet")
+    a = counts.region_counts(log).collect()
+    b = counts.region_counts_sql(log).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)

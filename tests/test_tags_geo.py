@@ -157,3 +157,13 @@ def test_business_area_names_per_record(spark):
     )
     got = [(r.sessionid, r.shangquan) for r in geo.record_business_areas(log, responses).collect()]
     assert got == [("s0", "A,B -> 1")]
+
+
+def test_record_tags_can_add_area_tags(spark):
+    apps = spark.createDataFrame([], APPS_SCHEMA)
+    stops = spark.createDataFrame([], "word string")
+    cache = spark.createDataFrame([("wx4g09", ["Mall", "Mall"])], "geohash string, areas array<string>")
+    log = make_log(spark, [{"long": "116.397", "lat": "39.908"}])
+    with_areas = _tags(tags.record_tags(log, apps, stops, area_cache=cache))
+    without = _tags(tags.record_tags(log, apps, stops))
+    assert sorted(set(with_areas) - set(without)) == ["Mall"] and len(with_areas) == len(without) + 2
