@@ -31,7 +31,13 @@ SENTINEL_USERS: tuple[str, ...] = ("",)
 BLANK_LINE = " "
 
 
-def number_records(log: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
+# Target rows per range partition when numbering records.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def number_records(
+    log: DataFrame, path: str, partitions: int | None = None, rows_per_partition: int = ROWS_PER_PARTITION
+) -> DataFrame:
     """Rows numbered 1..N without gaps in order of (userid NULL first, sessionid).
 
     The rows are range-partitioned on the sort key and sorted within each
@@ -39,9 +45,17 @@ def number_records(log: DataFrame, path: str, partitions: int | None = None) ->
     partition-local counter. Only the per-partition row counts (one row per
     partition) go through a global window to become offsets. The numbered
     rows are written to ``path`` once, so the counter is never recomputed.
+
+    The partition count grows with the data (``rows_per_partition`` each, at
+    least ``spark.sql.shuffle.partitions``) so that no partition outgrows an
+    executor; range bounds come from sampling the sort key, and a heavy
+    userid is split across partitions by the sessionid part of the key.
     """
     spark = log.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions is None:
+        floor_n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(floor_n, -(-log.count() // rows_per_partition))
+    n = partitions
     ordered = (
         log.repartitionByRange(n, F.col("userid").asc_nulls_first(), F.col("sessionid").asc_nulls_first())
         .sortWithinPartitions(F.col("userid").asc_nulls_first(), F.col("sessionid").asc_nulls_first())
