@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from bidscope.functions.ids import NO_ID_PLACEHOLDER, id_list, primary_id
 from bidscope.functions.text import blank_sql
-from bidscope.functions.metrics import METRIC_INPUT_COLUMNS, merge_partial_funnel_aggs, partial_funnel_aggs
-from bidscope.operators.tags import record_tags
+from bidscope.functions.metrics import FUNNEL_METRICS_SQL, METRIC_INPUT_COLUMNS, merge_partial_funnel_aggs, partial_funnel_aggs
+from bidscope.operators.tags import record_tags, record_tags_sql
 from bidscope.schema import ID_COLUMNS
 from bidscope.session import materialize, run_dir
 
@@ -206,3 +206,38 @@ RECORD_PRIMARY_ID_SQL = f"SELECT sessionid, coalesce(({_ids_sql()})[1], '{NO_ID_
 IDENTITY_EDGES_SQL = f"""
 SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst
 FROM (SELECT {_ids_sql()} AS ids FROM ad_log) WHERE len(ids) > 0"""
+
+IDENTITY_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (
+  SELECT src AS a, dst AS b FROM ({IDENTITY_EDGES_SQL})
+  UNION SELECT dst, src FROM ({IDENTITY_EDGES_SQL})),
+r(id, reach) AS (
+  SELECT a, a FROM e
+  UNION
+  SELECT r.id, e.b FROM r JOIN e ON r.reach = e.a)
+SELECT id, min(reach) AS person_id FROM r GROUP BY id"""
+
+_ANCHORED_LOG_SQL = f"SELECT ({_ids_sql()})[1] AS anchor, * FROM ad_log WHERE len({_ids_sql()}) > 0"
+
+IDENTITY_COMPONENT_SIZES_SQL = f"""
+WITH labels AS ({IDENTITY_COMPONENTS_SQL}),
+ids AS (SELECT person_id, count(*) AS id_count FROM labels GROUP BY person_id),
+recs AS (SELECT l.person_id, count(*) AS record_count FROM ({_ANCHORED_LOG_SQL}) a JOIN labels l ON a.anchor = l.id
+         GROUP BY l.person_id)
+SELECT ids.person_id, ids.id_count, recs.record_count FROM ids JOIN recs ON ids.person_id = recs.person_id"""
+
+FUNNEL_BY_PERSON_SQL = f"""
+WITH labels AS ({IDENTITY_COMPONENTS_SQL})
+SELECT l.person_id, {FUNNEL_METRICS_SQL}
+FROM ({_ANCHORED_LOG_SQL}) a JOIN labels l ON a.anchor = l.id GROUP BY l.person_id"""
+
+PERSON_TAG_WEIGHTS_SQL = f"""
+WITH labels AS ({IDENTITY_COMPONENTS_SQL}),
+tagged AS ({record_tags_sql("anchor", "(" + _ANCHORED_LOG_SQL + ")")}),
+w AS (SELECT l.person_id, t.tag, count(*) AS weight FROM tagged t JOIN labels l ON t.anchor = l.id GROUP BY l.person_id, t.tag
+      UNION ALL SELECT person_id, id, 0 FROM labels)
+SELECT person_id, tag, CAST(sum(weight) AS BIGINT) AS weight FROM w GROUP BY person_id, tag"""
+
+AUDIENCE_SIZE_BY_TAG_SQL = f"""
+SELECT tag, count(*) AS persons, CAST(sum(weight) AS BIGINT) AS total_weight
+FROM ({PERSON_TAG_WEIGHTS_SQL}) WHERE weight > 0 GROUP BY tag"""

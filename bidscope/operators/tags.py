@@ -253,16 +253,6 @@ def approx_top_keyword_tags(
 
 
 # DuckDB reference queries, one SELECT per rule; record tags are their UNION ALL.
-TAG_AD_SLOT_SQL = (
-    f"SELECT sessionid, 'LC' || {pad_two_sql('adspacetype')} AS tag, 1 AS weight FROM ad_log WHERE adspacetype > 0"
-)
-TAG_AD_SLOT_NAME_SQL = (
-    "SELECT sessionid, 'LN' || adspacetypename AS tag, 1 AS weight FROM ad_log "
-    f"WHERE NOT {blank_sql('adspacetypename')}"
-)
-TAG_CHANNEL_SQL = "SELECT sessionid, 'CN' || CAST(adplatformproviderid AS VARCHAR) AS tag, 1 AS weight FROM ad_log"
-
-
 def case_sql(column: str, codes: dict, default: str) -> str:
     whens = " ".join(
         f"WHEN {column} = {value if isinstance(value, int) else repr(value)} THEN '{code}'" for value, code in codes.items()
@@ -270,39 +260,52 @@ def case_sql(column: str, codes: dict, default: str) -> str:
     return f"CASE {whens} ELSE '{default}' END"
 
 
-TAG_OS_SQL = f"SELECT sessionid, {case_sql('client', OS_CODES, OS_DEFAULT)} AS tag, 1 AS weight FROM ad_log"
-TAG_NETWORK_SQL = (
-    f"SELECT sessionid, {case_sql('networkmannername', NETWORK_CODES, NETWORK_DEFAULT)} AS tag, 1 AS weight FROM ad_log"
-)
-TAG_CARRIER_SQL = f"SELECT sessionid, {case_sql('ispname', CARRIER_CODES, CARRIER_DEFAULT)} AS tag, 1 AS weight FROM ad_log"
-TAG_REGION_SQL = (
-    f"SELECT sessionid, 'ZP' || provincename AS tag, 1 AS weight FROM ad_log WHERE NOT {blank_sql('provincename')} "
-    f"UNION ALL SELECT sessionid, 'ZC' || cityname AS tag, 1 AS weight FROM ad_log WHERE NOT {blank_sql('cityname')}"
-)
-TAG_APP_SQL = f"""
+def tag_rule_sql(carry: str = "sessionid", source: str = "ad_log") -> dict[str, str]:
+    """One SELECT per rule family over ``source``, each returning (``carry``, tag, weight)."""
+    k = carry
+    return {
+        "ad_slot": f"SELECT {k}, 'LC' || {pad_two_sql('adspacetype')} AS tag, 1 AS weight FROM {source} WHERE adspacetype > 0",
+        "ad_slot_name": (
+            f"SELECT {k}, 'LN' || adspacetypename AS tag, 1 AS weight FROM {source} "
+            f"WHERE NOT {blank_sql('adspacetypename')}"
+        ),
+        "channel": f"SELECT {k}, 'CN' || CAST(adplatformproviderid AS VARCHAR) AS tag, 1 AS weight FROM {source}",
+        "app": f"""
 WITH d AS ({APP_DICTIONARY_SQL})
-SELECT l.sessionid,
+SELECT l.{k},
        'APP' || CASE WHEN NOT {blank_sql('l.appname')} THEN l.appname ELSE coalesce(d.appname, '{APP_TAG_DEFAULT}') END AS tag,
        1 AS weight
-FROM ad_log l LEFT JOIN d ON l.appid = d.appid"""
-TAG_KEYWORDS_SQL = """
-SELECT sessionid, 'K' || t AS tag, 1 AS weight
-FROM (SELECT sessionid, unnest(string_split(keywords, '|')) AS t FROM ad_log WHERE keywords IS NOT NULL)
-WHERE length(t) BETWEEN 3 AND 8 AND t NOT IN (SELECT value FROM stop_word_lines)"""
-RECORD_TAGS_SQL = "\nUNION ALL\n".join(
-    f"SELECT * FROM ({q})"
-    for q in [
-        TAG_AD_SLOT_SQL,
-        TAG_AD_SLOT_NAME_SQL,
-        TAG_CHANNEL_SQL,
-        TAG_APP_SQL,
-        TAG_OS_SQL,
-        TAG_NETWORK_SQL,
-        TAG_CARRIER_SQL,
-        TAG_KEYWORDS_SQL,
-        TAG_REGION_SQL,
-    ]
-)
+FROM {source} l LEFT JOIN d ON l.appid = d.appid""",
+        "os": f"SELECT {k}, {case_sql('client', OS_CODES, OS_DEFAULT)} AS tag, 1 AS weight FROM {source}",
+        "network": f"SELECT {k}, {case_sql('networkmannername', NETWORK_CODES, NETWORK_DEFAULT)} AS tag, 1 AS weight FROM {source}",
+        "carrier": f"SELECT {k}, {case_sql('ispname', CARRIER_CODES, CARRIER_DEFAULT)} AS tag, 1 AS weight FROM {source}",
+        "keywords": f"""
+SELECT {k}, 'K' || t AS tag, 1 AS weight
+FROM (SELECT {k}, unnest(string_split(keywords, '|')) AS t FROM {source} WHERE keywords IS NOT NULL)
+WHERE length(t) BETWEEN 3 AND 8 AND t NOT IN (SELECT value FROM stop_word_lines)""",
+        "region": (
+            f"SELECT {k}, 'ZP' || provincename AS tag, 1 AS weight FROM {source} WHERE NOT {blank_sql('provincename')} "
+            f"UNION ALL SELECT {k}, 'ZC' || cityname AS tag, 1 AS weight FROM {source} WHERE NOT {blank_sql('cityname')}"
+        ),
+    }
+
+
+def record_tags_sql(carry: str = "sessionid", source: str = "ad_log") -> str:
+    """All nine rule families' rows, as one UNION ALL."""
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in tag_rule_sql(carry, source).values())
+
+
+_RULES_SQL = tag_rule_sql()
+TAG_AD_SLOT_SQL = _RULES_SQL["ad_slot"]
+TAG_AD_SLOT_NAME_SQL = _RULES_SQL["ad_slot_name"]
+TAG_CHANNEL_SQL = _RULES_SQL["channel"]
+TAG_APP_SQL = _RULES_SQL["app"]
+TAG_OS_SQL = _RULES_SQL["os"]
+TAG_NETWORK_SQL = _RULES_SQL["network"]
+TAG_CARRIER_SQL = _RULES_SQL["carrier"]
+TAG_KEYWORDS_SQL = _RULES_SQL["keywords"]
+TAG_REGION_SQL = _RULES_SQL["region"]
+RECORD_TAGS_SQL = record_tags_sql()
 KEYWORD_TAG_COUNTS_SQL = """
 WITH t AS (
   SELECT k.t, k.pos, list_position(k.toks, k.t) = k.pos AS first_in_row

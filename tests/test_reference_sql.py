@@ -53,6 +53,11 @@ CASES = {
     "record_business_areas": (jobs.record_business_areas, geo.RECORD_BUSINESS_AREAS_SQL),
     "record_primary_id": (jobs.record_primary_id, identity.RECORD_PRIMARY_ID_SQL),
     "identity_edges": (jobs.identity_edges, identity.IDENTITY_EDGES_SQL),
+    "identity_components": (jobs.identity_components, identity.IDENTITY_COMPONENTS_SQL),
+    "identity_component_sizes": (jobs.identity_component_sizes, identity.IDENTITY_COMPONENT_SIZES_SQL),
+    "funnel_by_person": (jobs.funnel_by_person, identity.FUNNEL_BY_PERSON_SQL),
+    "person_tag_weights": (jobs.person_tag_weights, identity.PERSON_TAG_WEIGHTS_SQL),
+    "audience_size_by_tag": (jobs.audience_size_by_tag, identity.AUDIENCE_SIZE_BY_TAG_SQL),
     "number_records": (jobs.number_records, records.NUMBER_RECORDS_SQL),
     "record_keywords": (jobs.record_keywords, records.RECORD_KEYWORDS_SQL),
     "record_id_labels": (jobs.record_id_labels, records.RECORD_ID_LABELS_SQL),
