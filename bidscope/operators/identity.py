@@ -99,6 +99,7 @@ def connected_components(edges: DataFrame, work_dir: str | None = None, max_roun
     """
     spark = edges.sparkSession
     work = work_dir or run_dir(spark, "connected_components")
+    edges = materialize(edges.select("src", "dst"), f"{work}/input")
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     current = materialize(
         edges.where(F.col("src") != F.col("dst"))
