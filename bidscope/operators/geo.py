@@ -206,7 +206,7 @@ SELECT a.area, {FUNNEL_METRICS_SQL}
 FROM cells c JOIN areas a ON c.geohash = a.geohash GROUP BY a.area"""
 
 # Names of an answer: string names of the object elements of businessAreas, when status is present and not 0.
-_ANSWER_NAMES_SQL = """
+ANSWER_NAMES_SQL = """
 SELECT location, json_extract_string(e, '$.name') AS name
 FROM (
   SELECT location, unnest(json_extract(body, '$.regeocode.addressComponent.businessAreas[*]')) AS e
@@ -220,6 +220,6 @@ WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.name') = 'VARCHAR'"""
 RECORD_BUSINESS_AREAS_SQL = f"""
 WITH names AS (
   SELECT location, string_agg(DISTINCT name, ',' ORDER BY name) AS names
-  FROM ({_ANSWER_NAMES_SQL}) WHERE name <> '' GROUP BY location)
+  FROM ({ANSWER_NAMES_SQL}) WHERE name <> '' GROUP BY location)
 SELECT k.sessionid, n.names || ' -> 1' AS shangquan
 FROM ({GEOCODE_REQUEST_KEYS_SQL}) k JOIN names n ON k.location = n.location"""

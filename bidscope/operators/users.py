@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.text import pad_two, pad_two_sql
-from bidscope.operators.geo import location_key, names_per_location
+from bidscope.functions.text import coordinate_decimal_sql, coordinate_value_sql, pad_two, pad_two_sql
+from bidscope.operators.geo import ANSWER_NAMES_SQL, location_key, names_per_location
 
 # Readable device labels, as they appear in user profiles.
 OS_LABELS = {1: "1 Android D00010001", 2: "2 IOS D00010002", 3: "3 WinPhone D00010003", 4: "_ 其 他 D00010004"}
@@ -235,3 +235,48 @@ c AS (SELECT userid, token, count(*) AS n FROM t GROUP BY userid, token),
 k AS (SELECT userid FROM c GROUP BY userid HAVING count(*) BETWEEN 3 AND 8)
 SELECT c.userid, 'K ' || string_agg(c.token || ':' || CAST(c.n AS VARCHAR), ',' ORDER BY c.token) AS keywords
 FROM c JOIN k ON c.userid = k.userid WHERE c.token <> '' GROUP BY c.userid"""
+
+_USER_LOCATIONS_SQL = f"""
+SELECT DISTINCT userid,
+       CAST({coordinate_decimal_sql('long')} AS VARCHAR) || ',' || CAST({coordinate_decimal_sql('lat')} AS VARCHAR) AS location
+FROM ({_USER_ROWS_SQL})
+WHERE {coordinate_decimal_sql('long')} IS NOT NULL AND {coordinate_decimal_sql('lat')} IS NOT NULL
+  AND {coordinate_value_sql('long')} <> 0 AND {coordinate_value_sql('lat')} <> 0"""
+
+
+def _agg_sql(expr: str, cond: str = "TRUE") -> str:
+    return f"coalesce(string_agg(DISTINCT {expr}, ',' ORDER BY {expr}) FILTER (WHERE {cond}), '')"
+
+
+USER_PROFILE_WIDE_SQL = f"""
+WITH kw AS ({USER_KEYWORDS_SQL}),
+dev AS (
+  SELECT userid,
+         {_agg_sql(_label_case_sql('ispname', CARRIER_LABELS, CARRIER_LABEL_DEFAULT))} AS carrier,
+         {_agg_sql(_label_case_sql('networkmannername', NETWORK_LABELS, NETWORK_LABEL_DEFAULT))} AS network,
+         {_agg_sql(_label_case_sql('client', OS_LABELS, None))} AS os
+  FROM ({_USER_ROWS_SQL}) GROUP BY userid),
+c AS ({USER_TAG_COUNTS_SQL}),
+tg AS (
+  SELECT userid,
+         {_agg_sql("tag || ' -> ' || num", "family = 'channel'")} AS channel,
+         {_agg_sql("tag2 || ' -> ' || num", "family = 'slot'")} AS slot_name,
+         {_agg_sql("tag || ' -> ' || num", "family = 'slot'")} AS slot,
+         {_agg_sql("tag || ' -> ' || num", "family = 'app'")} AS app,
+         {_agg_sql("tag || ' -> ' || num", "family = 'region'")} AS province,
+         {_agg_sql("tag2 || ' -> ' || num", "family = 'region'")} AS city
+  FROM c GROUP BY userid),
+names AS (SELECT DISTINCT location, name FROM ({ANSWER_NAMES_SQL}) WHERE name <> ''),
+ar AS (
+  SELECT l.userid, {_agg_sql('n.name')} AS areas
+  FROM ({_USER_LOCATIONS_SQL}) l JOIN names n ON l.location = n.location GROUP BY l.userid),
+wide AS (
+  SELECT kw.userid, kw.keywords,
+         coalesce(dev.carrier, '') AS carrier, coalesce(dev.network, '') AS network, coalesce(dev.os, '') AS os,
+         coalesce(tg.channel, '') AS channel, coalesce(tg.slot_name, '') AS slot_name, coalesce(tg.slot, '') AS slot,
+         coalesce(tg.app, '') AS app, coalesce(tg.province, '') AS province, coalesce(tg.city, '') AS city,
+         coalesce(ar.areas, '') AS areas
+  FROM kw LEFT JOIN dev ON kw.userid = dev.userid LEFT JOIN tg ON kw.userid = tg.userid LEFT JOIN ar ON kw.userid = ar.userid)
+SELECT *, 'userid :' || userid || ' ' || concat_ws(':', keywords, carrier, network, os, channel, slot_name, slot, app,
+                                                   province, city, areas) AS biaoqian
+FROM wide"""

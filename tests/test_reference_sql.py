@@ -66,6 +66,7 @@ CASES = {
     "user_tag_vocabulary": (jobs.user_tag_vocabulary, users.USER_TAG_VOCABULARY_SQL),
     "device_label_vocabulary": (jobs.device_label_vocabulary, users.DEVICE_LABEL_VOCABULARY_SQL),
     "user_keywords": (jobs.user_keywords, users.USER_KEYWORDS_SQL),
+    "user_profile_wide": (jobs.user_profile_wide, users.USER_PROFILE_WIDE_SQL),
     "load_app_dictionary": (jobs.load_app_dictionary, dictionaries.APP_DICTIONARY_SQL),
     "load_stop_words": (jobs.load_stop_words, dictionaries.STOP_WORDS_SQL),
     "log_line_rejects": (jobs.log_line_rejects, log_text.LOG_LINE_REJECTS_SQL),
