@@ -123,7 +123,11 @@ def app_label() -> Column:
 
 
 # DuckDB reference queries.
-FUNNEL_BY_REGION_SQL = f"SELECT provincename, cityname, {FUNNEL_METRICS_SQL} FROM ad_log GROUP BY provincename, cityname"
+def funnel_by_region_sql(source: str = "ad_log") -> str:
+    return f"SELECT provincename, cityname, {FUNNEL_METRICS_SQL} FROM {source} GROUP BY provincename, cityname"
+
+
+FUNNEL_BY_REGION_SQL = funnel_by_region_sql()
 
 _RESOLVED_APP_SQL = (
     f"CASE WHEN NOT {blank_sql('l.appname')} THEN l.appname ELSE coalesce(d.appname, '{{default}}') END"
@@ -141,12 +145,16 @@ named AS (
   FROM ad_log l LEFT JOIN d ON l.appid = d.appid)
 SELECT resolved AS appname, {FUNNEL_METRICS_SQL} FROM named GROUP BY resolved"""
 
-FUNNEL_BY_HOUR_SQL = f"""
+def funnel_by_hour_sql(source: str = "ad_log") -> str:
+    return f"""
 SELECT CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
              AND try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL
             THEN substr(requestdate, 1, 13) END AS hour,
        {FUNNEL_METRICS_SQL}
-FROM ad_log GROUP BY 1"""
+FROM {source} GROUP BY 1"""
+
+
+FUNNEL_BY_HOUR_SQL = funnel_by_hour_sql()
 
 TOP_APPS_BY_WIN_SPEND_SQL = """
 WITH a AS (

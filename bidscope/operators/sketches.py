@@ -19,12 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.ids import primary_id
-from bidscope.functions.text import not_blank
+from bidscope.functions.text import blank_sql, not_blank
+from bidscope.schema import ID_COLUMNS
 
 # Quantile summary accuracy: rank error is at most 1 / QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
+def _primary_id_sql() -> str:
+    parts = ", ".join(f"CASE WHEN NOT {blank_sql(name)} THEN '{prefix}' || {name} END" for name, prefix in ID_COLUMNS)
+    return f"coalesce({parts})"
+
+
 def distinct_count_by(log: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """Per non-NULL ``key``: its row count and the exact number of distinct non-NULL ``value``."""
     rows = log.where(F.col(key).isNotNull()).select(key, value.alias("_v"))
@@ -60,3 +66,13 @@ def approx_bidfloor_quantiles_by_carrier(log: DataFrame, accuracy: int = QUANTIL
             F.col("_q").getItem(2).alias("p99"),
         )
     )
+
+
+# DuckDB reference queries (the counts are exact).
+APPROX_DISTINCT_DEVICES_BY_APP_SQL = f"""
+SELECT appid, count(*) AS rows, count(DISTINCT ({_primary_id_sql()})) AS devices
+FROM ad_log WHERE appid IS NOT NULL GROUP BY appid"""
+
+APPROX_DISTINCT_USERS_BY_PROVINCE_SQL = f"""
+SELECT provincename, count(*) AS rows, count(DISTINCT CASE WHEN NOT {blank_sql('userid')} THEN userid END) AS users
+FROM ad_log WHERE provincename IS NOT NULL GROUP BY provincename"""

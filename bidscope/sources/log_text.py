@@ -122,3 +122,26 @@ def _parse_errors_sql() -> str:
 
 
 LOG_FIELD_PARSE_ERRORS_SQL = _parse_errors_sql()
+
+
+def _typed_field_sql(pos: int, typ: str) -> str:
+    f = f"f[{pos + 1}]"
+    if typ == "string":
+        return f
+    if typ == "int":
+        return f"(CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN coalesce(TRY_CAST({f} AS INTEGER), 0) ELSE 0 END)"
+    t = f"regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN coalesce(TRY_CAST({t} AS DOUBLE), 0.0) "
+        f"WHEN regexp_full_match({t}, '[+-]?NaN') THEN CAST('NaN' AS DOUBLE) "
+        f"WHEN regexp_full_match({t}, '\\+?Infinity') THEN CAST('Infinity' AS DOUBLE) "
+        f"WHEN {t} = '-Infinity' THEN CAST('-Infinity' AS DOUBLE) ELSE 0.0 END)"
+    )
+
+
+INGEST_LOG_LINES_SQL = (
+    "SELECT "
+    + ", ".join(f"{_typed_field_sql(pos, typ)} AS {name}" for pos, (name, typ) in enumerate(LOG_FIELDS))
+    + " FROM (SELECT string_split(value, ',') AS f FROM log_lines) WHERE len(f) >= 85"
+)

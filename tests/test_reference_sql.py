@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidscope.operators import counts, funnel, geo, identity, rates, records, tags, users
+from bidscope.operators import counts, funnel, geo, identity, rates, records, sketches, tags, users
 from bidscope.plans import jobs
 from bidscope.sources import dictionaries, log_text
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
@@ -70,6 +70,12 @@ CASES = {
     "load_app_dictionary": (jobs.load_app_dictionary, dictionaries.APP_DICTIONARY_SQL),
     "load_stop_words": (jobs.load_stop_words, dictionaries.STOP_WORDS_SQL),
     "log_line_rejects": (jobs.log_line_rejects, log_text.LOG_LINE_REJECTS_SQL),
+    "ingest_log_lines": (jobs.ingest_log_lines, log_text.INGEST_LOG_LINES_SQL),
+    "approx_distinct_devices_by_app": (jobs.approx_distinct_devices_by_app, sketches.APPROX_DISTINCT_DEVICES_BY_APP_SQL),
+    "approx_distinct_users_by_province": (
+        jobs.approx_distinct_users_by_province,
+        sketches.APPROX_DISTINCT_USERS_BY_PROVINCE_SQL,
+    ),
     "log_field_parse_errors": (jobs.log_field_parse_errors, log_text.LOG_FIELD_PARSE_ERRORS_SQL),
 }
 
