@@ -66,6 +66,8 @@ def city_pivot(log: DataFrame, values: list[str] | None = None, max_columns: int
 
 # DuckDB reference queries.
 REGION_COUNTS_SQL = "SELECT provincename, cityname, count(*) AS ct FROM ad_log GROUP BY provincename, cityname"
+REGION_COUNTS_JSON_LINES_SQL = f"""
+SELECT to_json({{'ct': ct, 'provincename': provincename, 'cityname': cityname}}) AS value FROM ({REGION_COUNTS_SQL})"""
 COUNT_BY_OS_SQL = "SELECT client, count(*) AS count FROM ad_log GROUP BY client"
 COUNT_BY_NETWORK_SQL = "SELECT networkmannername, count(*) AS count FROM ad_log GROUP BY networkmannername"
 MEDIA_TYPE_ROLLUP_SQL = "SELECT mediatype, count(*) AS count FROM ad_log GROUP BY ROLLUP (mediatype)"

@@ -22,6 +22,7 @@ CASES = {
     "funnel_by_hour": (jobs.funnel_by_hour, funnel.FUNNEL_BY_HOUR_SQL),
     "top_apps_by_win_spend": (jobs.top_apps_by_win_spend, funnel.TOP_APPS_BY_WIN_SPEND_SQL),
     "region_counts_json": (jobs.region_counts_json, counts.REGION_COUNTS_SQL),
+    "region_counts_json_lines": (jobs.region_counts_json_lines, counts.REGION_COUNTS_JSON_LINES_SQL),
     "count_by_os": (jobs.count_by_os, counts.COUNT_BY_OS_SQL),
     "count_by_network": (jobs.count_by_network, counts.COUNT_BY_NETWORK_SQL),
     "media_type_rollup": (jobs.media_type_rollup, counts.MEDIA_TYPE_ROLLUP_SQL),
