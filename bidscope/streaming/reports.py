@@ -48,7 +48,9 @@ def log_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: in
     )
 
 
-def _publisher(report_path: str) -> Callable[[DataFrame, int], None]:
+def report_publisher(report_path: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that puts the complete report into the partition of its batch id."""
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
@@ -74,7 +76,7 @@ def start_funnel_stream(
     writer = (
         report.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_publisher(report_path))
+        .foreachBatch(report_publisher(report_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -89,3 +89,28 @@ def test_profile_stream_equals_batch_weights(spark, sf0001):
     expected = identity.person_tag_weights(log, apps, stops, identity.identity_components(log))
     assert_same_rows(spark_rows(got), spark_rows(expected))
     assert_same_rows(spark_rows(got), spark_rows(jobs.person_tag_weights(spark, sf0001)))
+
+
+def test_replayed_profile_batch_is_not_counted_twice(spark):
+    apps = spark.createDataFrame([], "appid string, appname string")
+    stops = spark.createDataFrame([], "word string")
+    state = tempfile.mkdtemp(prefix="bidscope-state-")
+    first = make_log(spark, [{"imei": "a", "mac": "b"}])
+    second = make_log(spark, [{"imei": "c", "mac": "b"}])
+    profiles.merge_batch(first, 0, apps, stops, state)
+    profiles.merge_batch(second, 1, apps, stops, state)
+    before = sorted(map(tuple, profiles.latest_profiles(spark, state).collect()))
+    profiles.merge_batch(second, 1, apps, stops, state)
+    after = sorted(map(tuple, profiles.latest_profiles(spark, state).collect()))
+    assert before == after
+    assert {r[0] for r in after} == {"IMa"}
+    assert dict(((t, w) for _, t, w in after))["CN0"] == 2
+
+
+def test_replayed_report_batch_overwrites_its_partition(spark):
+    work = tempfile.mkdtemp(prefix="bidscope-report-")
+    publish = reports.report_publisher(f"{work}/report")
+    batch = spark.createDataFrame([("P", 3)], "provincename string, raw_requests bigint")
+    publish(batch, 0)
+    publish(batch, 0)
+    assert reports.latest_report(spark, f"{work}/report").collect() == [("P", 3)]
