@@ -137,3 +137,30 @@ def test_sql_and_dataframe_region_counts_agree(spark, odd):
     a = counts.region_counts(log).collect()
     b = counts.region_counts_sql(log).collect()
     assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_partitioned_json_round_trip(spark, odd):
+    import tempfile
+
+    from bidscope.sinks import writers
+
+    log = spark.read.parquet(f"{odd}/ad_log.parquet")
+    result = counts.region_counts(log)
+    path = tempfile.mkdtemp(prefix="bidscope-json-") + "/counts"
+    writers.write_partitioned_json(result, path)
+    back = writers.read_partitioned_counts(spark, path)
+    one_file = spark.read.text(path + "/*/*/*.json").first().value
+    assert list(json.loads(one_file)) == ["ct"]
+
+    def key(v):
+        return None if v in ("", None) else v
+
+    expected = {}
+    for r in result.collect():
+        k = (key(r.provincename), key(r.cityname))
+        expected[k] = expected.get(k, 0) + r.ct
+    got = {}
+    for r in back.collect():
+        k = (key(r.provincename), key(r.cityname))
+        got[k] = got.get(k, 0) + r.ct
+    assert got == expected
