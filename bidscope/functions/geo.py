@@ -77,7 +77,7 @@ def geohash6_text(long_text: Column, lat_text: Column) -> Column:
 
 
 def geohash_cells_sql(columns: str, source: str, lon: str, lat: str, where: str = "TRUE") -> str:
-    """DuckDB query adding the same 6-character ``geohash`` to ``columns`` of ``source``, for reference queries."""
+    """DuckDB query adding the same 6-character ``geohash`` to ``columns`` of ``source``, for SQL test statements."""
     x = f"least(greatest(CAST(floor(({lon} + 180.0) / 360.0 * {_SCALE}) AS BIGINT), 0), {_SCALE - 1})"
     y = f"least(greatest(CAST(floor(({lat} + 90.0) / 180.0 * {_SCALE}) AS BIGINT), 0), {_SCALE - 1})"
     bits = []

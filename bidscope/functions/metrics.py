@@ -92,7 +92,7 @@ def merge_partial_funnel_aggs() -> list[Column]:
     return aggs
 
 
-# DuckDB: the nine metrics over a log relation, for reference queries.
+# DuckDB: the nine metrics over a log relation, for SQL test statements.
 _WIN_SQL = "iseffective = 1 AND isbilling = 1 AND isbid = 1 AND iswin = 1 AND adorderid <> 0"
 FUNNEL_METRICS_SQL = f"""
     count(*) FILTER (WHERE requestmode = 1 AND processnode IN (1, 2, 3)) AS raw_requests,

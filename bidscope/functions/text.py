@@ -88,7 +88,7 @@ def pad_two(c: Column) -> Column:
     return F.when(F.length(s) < 2, F.lpad(s, 2, "0")).otherwise(s)
 
 
-# DuckDB spellings of the same rules, for reference queries.
+# DuckDB spellings of the same rules, for SQL test statements.
 def blank_sql(c: str) -> str:
     return f"({c} IS NULL OR regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]*'))"
 

@@ -64,7 +64,7 @@ def city_pivot(log: DataFrame, values: list[str] | None = None, max_columns: int
     return counted.groupBy("cityname").pivot("_pair", values).agg(F.first("_n"))
 
 
-# DuckDB reference queries.
+# DuckDB statements of what these queries return, used to test them.
 REGION_COUNTS_SQL = "SELECT provincename, cityname, count(*) AS ct FROM ad_log GROUP BY provincename, cityname"
 REGION_COUNTS_JSON_LINES_SQL = f"""
 SELECT to_json({{'ct': ct, 'provincename': provincename, 'cityname': cityname}}) AS value FROM ({REGION_COUNTS_SQL})"""

@@ -43,7 +43,7 @@ def funnel_by_region(log: DataFrame) -> DataFrame:
 def resolve_app_names(log: DataFrame, apps: DataFrame, default: str = UNKNOWN_APP) -> DataFrame:
     """Adds ``resolved_appname``: the logged name if not blank, else the catalog name, else ``default``.
 
-    The catalog is a reference table; it is broadcast when its size is proven
+    The catalog is a side table of bounded size; it is broadcast when its size is proven
     small and shuffle-joined otherwise.
     """
     catalog = sized_broadcast(apps.select(F.col("appid").alias("_cat_appid"), F.col("appname").alias("_cat_name")))
@@ -122,7 +122,7 @@ def app_label() -> Column:
     return F.coalesce(F.col("appname"), F.lit("null"))
 
 
-# DuckDB reference queries.
+# DuckDB statements of what these queries return, used to test them.
 def funnel_by_region_sql(source: str = "ad_log") -> str:
     return f"SELECT provincename, cityname, {FUNNEL_METRICS_SQL} FROM {source} GROUP BY provincename, cityname"
 

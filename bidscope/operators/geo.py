@@ -180,7 +180,7 @@ def funnel_by_business_area(log: DataFrame, cache: DataFrame) -> DataFrame:
     return partial.join(areas, "geohash").groupBy("area").agg(*merge_partial_funnel_aggs())
 
 
-# DuckDB reference queries.
+# DuckDB statements of what these queries return, used to test them.
 _LON_SQL = coordinate_value_sql("long")
 _LAT_SQL = coordinate_value_sql("lat")
 _IN_AREA_SQL = in_service_area_sql(_LON_SQL, _LAT_SQL)

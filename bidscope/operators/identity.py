@@ -195,7 +195,7 @@ def funnel_by_person(log: DataFrame, labels: DataFrame) -> DataFrame:
     return joined.groupBy("person_id").agg(*merge_partial_funnel_aggs())
 
 
-# DuckDB reference queries.
+# DuckDB statements of what these queries return, used to test them.
 def _ids_sql() -> str:
     parts = ", ".join(
         f"CASE WHEN NOT {blank_sql(name)} THEN '{prefix}' || {name} END" for name, prefix in ID_COLUMNS

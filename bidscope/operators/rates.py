@@ -97,7 +97,7 @@ def rate_region_ranked(log: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries, written as separate aggregates joined back together.
+# DuckDB statements of the same reports, written as separate aggregates joined back together.
 def _rate_sql(keys: list[str], need_point: bool, extra_select: str = "") -> str:
     k = ", ".join(keys)
     on = " AND ".join(f"o.{c} = p.{c}" for c in keys)

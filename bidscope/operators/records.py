@@ -180,7 +180,7 @@ def record_tag_vocabulary(log: DataFrame) -> DataFrame:
     return rows.where(keep).distinct()
 
 
-# DuckDB reference queries.
+# DuckDB statements of what these queries return, used to test them.
 NUMBER_RECORDS_SQL = """
 SELECT row_number() OVER (ORDER BY userid ASC NULLS FIRST, sessionid ASC NULLS FIRST) AS id, sessionid, userid
 FROM ad_log"""

@@ -68,7 +68,7 @@ def approx_bidfloor_quantiles_by_carrier(log: DataFrame, accuracy: int = QUANTIL
     )
 
 
-# DuckDB reference queries (the counts are exact).
+# DuckDB statements of the same counts (the counts are exact).
 APPROX_DISTINCT_DEVICES_BY_APP_SQL = f"""
 SELECT appid, count(*) AS rows, count(DISTINCT ({_primary_id_sql()})) AS devices
 FROM ad_log WHERE appid IS NOT NULL GROUP BY appid"""

@@ -252,7 +252,7 @@ def approx_top_keyword_tags(
     )
 
 
-# DuckDB reference queries, one SELECT per rule; record tags are their UNION ALL.
+# DuckDB statements of the tag rules, one SELECT per rule; record tags are their UNION ALL.
 def case_sql(column: str, codes: dict, default: str) -> str:
     whens = " ".join(
         f"WHEN {column} = {value if isinstance(value, int) else repr(value)} THEN '{code}'" for value, code in codes.items()

@@ -186,7 +186,7 @@ def user_profile_wide(log: DataFrame, responses: DataFrame) -> DataFrame:
     return wide.select("userid", "keywords", *WIDE_FAMILIES, line.alias("biaoqian"))
 
 
-# DuckDB reference queries.
+# DuckDB statements of what these queries return, used to test them.
 _USER_ROWS_SQL = "SELECT * FROM ad_log WHERE userid IS NOT NULL AND userid <> ''"
 
 

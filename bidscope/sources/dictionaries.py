@@ -31,7 +31,7 @@ def load_stop_words(stop_word_lines: DataFrame) -> DataFrame:
     return stop_word_lines.select(F.col("value").alias("word")).distinct()
 
 
-# DuckDB reference queries over the catalog and stop-word tables.
+# DuckDB statements over the catalog and stop-word tables.
 APP_DICTIONARY_SQL = """
 SELECT f[5] AS appid, arg_max(f[2], line_no) AS appname
 FROM (SELECT line_no, regexp_split_to_array(value, '[ \\t\\n\\x0B\\f\\r]') AS f FROM app_catalog_lines)

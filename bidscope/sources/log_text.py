@@ -93,7 +93,7 @@ def log_field_parse_errors(lines: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries over the raw lines.
+# DuckDB statements over the raw lines.
 LOG_LINE_REJECTS_SQL = """
 SELECT file_name, line_no, value, CAST(len(string_split(value, ',')) AS INTEGER) AS field_count
 FROM log_lines WHERE len(string_split(value, ',')) < 85"""

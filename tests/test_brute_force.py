@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain-Python versions over whole tables."""
+"""Queries without DuckDB statements, checked against plain-Python versions over whole tables."""
 
 from __future__ import annotations
 

@@ -1,8 +1,8 @@
 """Each query against an independent DuckDB statement of what it returns.
 
 The DuckDB side writes the reports the long way (separate aggregates joined
-back, UNION ALL of rules, recursive-free plain SQL), so agreement checks the
-one-pass Spark plans. Runs on the sf0.01 tables and on the odd-rows copy,
+back, UNION ALL of rules, a recursive closure for identity components), so
+agreement checks the one-pass Spark plans and the iterative components. Runs on the sf0.01 tables and on the odd-rows copy,
 which holds NULLs, repeated rows and repeated keys.
 """
 
@@ -83,7 +83,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_duckdb_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
     job, sql = CASES[name]
     assert_same_rows(spark_rows(job(spark, base)), duck_rows(base, sql))
