@@ -50,14 +50,17 @@ def log_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_field_parse_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per numeric log column: empty and unparsable values among the kept raw lines."""
     return log_text.log_field_parse_errors(read_table(spark, base_dir, "log_lines"))
 
 
 def load_app_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One app name per appid from the catalog text; later lines win."""
     return _apps(spark, base_dir)
 
 
 def load_stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The set of stop words, one per whole line."""
     return _stops(spark, base_dir)
 
 
@@ -81,15 +84,18 @@ def funnel_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_app_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's app name: logged, else from the catalog, else 'unknow'."""
     log = read_log(spark, base_dir).select("sessionid", "appid", "appname")
     return funnel.resolve_app_names(log, _apps(spark, base_dir)).select("sessionid", "appid", "resolved_appname")
 
 
 def funnel_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nine funnel metrics per hour of the request time."""
     return funnel.funnel_by_hour(read_log(spark, base_dir))
 
 
 def top_apps_by_win_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten appids with the largest winning spend."""
     return funnel.top_apps_by_win_spend(read_log(spark, base_dir))
 
 
@@ -110,18 +116,22 @@ def region_counts_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def count_by_os(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per client operating-system code."""
     return counts.count_by(read_log(spark, base_dir), "client")
 
 
 def count_by_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per network name as logged."""
     return counts.count_by(read_log(spark, base_dir), "networkmannername")
 
 
 def media_type_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per media type plus a grand total."""
     return counts.media_type_rollup(read_log(spark, base_dir))
 
 
 def city_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per city, one column per (province, app) pair."""
     return counts.city_pivot(read_log(spark, base_dir))
 
 
@@ -129,38 +139,47 @@ def city_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rate_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per carrier name."""
     return rates.rate_report(read_log(spark, base_dir), "ispname")
 
 
 def rate_by_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per network name."""
     return rates.rate_report(read_log(spark, base_dir), "networkmannername")
 
 
 def rate_by_device_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per device type."""
     return rates.rate_report(read_log(spark, base_dir), "devicetype")
 
 
 def rate_by_os(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per client operating-system code."""
     return rates.rate_report(read_log(spark, base_dir), "client")
 
 
 def rate_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per logged app name."""
     return rates.rate_report(read_log(spark, base_dir), "appname")
 
 
 def rate_by_media_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per media type."""
     return rates.rate_report(read_log(spark, base_dir), "mediatype")
 
 
 def rate_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per province, where open and point rows both exist."""
     return rates.rate_by_province(read_log(spark, base_dir))
 
 
 def rate_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per province and city, where open and point rows both exist."""
     return rates.rate_by_city(read_log(spark, base_dir))
 
 
 def rate_region_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City rate rows and province subtotals, numbered per province by city name."""
     return rates.rate_region_ranked(read_log(spark, base_dir))
 
 
@@ -168,50 +187,62 @@ def rate_region_ranked(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tag_ad_slot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad slot type tags per record."""
     return tags.tag_with(read_log(spark, base_dir), tags.STANDARD_RULES["ad_slot"])
 
 
 def tag_ad_slot_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad slot name tags per record."""
     return tags.tag_with(read_log(spark, base_dir), tags.STANDARD_RULES["ad_slot_name"])
 
 
 def tag_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel (ad platform provider) tags per record."""
     return tags.tag_with(read_log(spark, base_dir), tags.STANDARD_RULES["channel"])
 
 
 def tag_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App name tags per record, naming apps from the log or the catalog."""
     return tags.tag_app(read_log(spark, base_dir), _apps(spark, base_dir))
 
 
 def tag_os(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Operating-system code tags per record."""
     return tags.tag_with(read_log(spark, base_dir), tags.STANDARD_RULES["os"])
 
 
 def tag_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Network type code tags per record."""
     return tags.tag_with(read_log(spark, base_dir), tags.STANDARD_RULES["network"])
 
 
 def tag_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carrier code tags per record."""
     return tags.tag_with(read_log(spark, base_dir), tags.STANDARD_RULES["carrier"])
 
 
 def tag_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword tags per record, without short, long and stop words."""
     return tags.tag_keywords(read_log(spark, base_dir), _stops(spark, base_dir))
 
 
 def tag_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Province and city tags per record."""
     return tags.tag_with(read_log(spark, base_dir), tags.STANDARD_RULES["region"])
 
 
 def record_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All rule-based tags of every record."""
     return tags.record_tags(read_log(spark, base_dir), _apps(spark, base_dir), _stops(spark, base_dir))
 
 
 def keyword_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences and record counts of each keyword tag."""
     return tags.keyword_tag_counts(read_log(spark, base_dir), _stops(spark, base_dir))
 
 
 def approx_top_keyword_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequent keyword tags with bounded-error counts."""
     return tags.approx_top_keyword_tags(read_log(spark, base_dir), _stops(spark, base_dir))
 
 
@@ -219,18 +250,22 @@ def approx_top_keyword_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def points_in_service_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records whose coordinates fall inside the service bounding box."""
     return geo.points_in_service_area(read_log(spark, base_dir))
 
 
 def record_geohash_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 6-character geohash cell of each record in the service area."""
     return geo.record_geohash_cells(read_log(spark, base_dir))
 
 
 def geocode_request_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six-decimal 'long,lat' geocoder lookup key of each record."""
     return geo.geocode_request_keys(read_log(spark, base_dir))
 
 
 def parse_geocode_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business-area names of each raw geocoder answer."""
     return geo.parse_geocode_areas(read_table(spark, base_dir, "geocode_responses"))
 
 
@@ -246,14 +281,17 @@ def refresh_area_cache(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tag_business_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cached business-area tags per record."""
     return geo.tag_business_area(read_log(spark, base_dir), read_table(spark, base_dir, "area_cache"))
 
 
 def record_business_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct geocoded business areas per record, as 'A,B -> 1'."""
     return geo.record_business_areas(read_log(spark, base_dir), read_table(spark, base_dir, "geocode_responses"))
 
 
 def funnel_by_business_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nine funnel metrics per cached business area."""
     return geo.funnel_by_business_area(read_log(spark, base_dir), read_table(spark, base_dir, "area_cache"))
 
 
@@ -261,14 +299,17 @@ def funnel_by_business_area(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def record_device_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's prefixed device IDs in priority order."""
     return identity.record_device_ids(read_log(spark, base_dir))
 
 
 def record_primary_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each record's first device ID, or a placeholder."""
     return identity.record_primary_id(read_log(spark, base_dir))
 
 
 def identity_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Identity graph edges from each record's first ID to each of its IDs."""
     return identity.identity_edges(read_log(spark, base_dir))
 
 
@@ -278,10 +319,12 @@ def _labels(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
 
 
 def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device ID with its person, the smallest ID of its component."""
     return _labels(spark, base_dir, run_dir(spark, "identity_components"))
 
 
 def person_tag_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person and tag, the summed tag weight; member IDs at weight 0."""
     labels = _labels(spark, base_dir, run_dir(spark, "person_tag_weights"))
     return identity.person_tag_weights(read_log(spark, base_dir), _apps(spark, base_dir), _stops(spark, base_dir), labels)
 
@@ -304,15 +347,18 @@ def build_person_profiles(spark: SparkSession, base_dir: str, snapshot: str = DE
 
 
 def identity_component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person, its number of device IDs and of log records."""
     labels = _labels(spark, base_dir, run_dir(spark, "identity_component_sizes"))
     return identity.identity_component_sizes(read_log(spark, base_dir), labels)
 
 
 def audience_size_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tag, the persons carrying it and its total weight."""
     return identity.audience_size_by_tag(person_tag_weights(spark, base_dir))
 
 
 def funnel_by_person(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nine funnel metrics per resolved person."""
     labels = _labels(spark, base_dir, run_dir(spark, "funnel_by_person"))
     return identity.funnel_by_person(read_log(spark, base_dir), labels)
 
@@ -321,15 +367,18 @@ def funnel_by_person(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def number_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record ids 1..N in order of user id, then session id."""
     log = read_log(spark, base_dir).select("sessionid", "userid")
     return records.number_records(log, run_dir(spark, "number_records")).select("id", "sessionid", "userid")
 
 
 def record_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per record, its keyword tokens with their counts."""
     return records.record_keywords(read_log(spark, base_dir))
 
 
 def record_id_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per record, its fifteen ID columns as weight-zero labels."""
     return records.record_id_labels(read_log(spark, base_dir))
 
 
@@ -344,11 +393,13 @@ def record_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def preview_random_records(spark: SparkSession, base_dir: str, n: int = 20, seed: int = PREVIEW_SEED) -> DataFrame:
+    """A seeded random sample of record tag lines."""
     lines = records.record_tag_lines(read_log(spark, base_dir))
     return records.preview_random_records(lines, n, seed)
 
 
 def record_tag_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tag-line labels per family."""
     return records.record_tag_vocabulary(read_log(spark, base_dir))
 
 
@@ -356,22 +407,27 @@ def record_tag_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, record counts per slot, app, channel and region tag."""
     return users.user_tag_counts(read_log(spark, base_dir))
 
 
 def user_tag_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct 'TAG -> n' labels of user tag counts per family."""
     return users.user_tag_vocabulary(users.user_tag_counts(read_log(spark, base_dir)))
 
 
 def device_label_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct readable OS, network and carrier labels among user records."""
     return users.device_label_vocabulary(read_log(spark, base_dir))
 
 
 def user_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, token counts over their distinct keyword strings."""
     return users.user_keywords(read_log(spark, base_dir))
 
 
 def user_profile_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One wide profile row and line per user."""
     return users.user_profile_wide(read_log(spark, base_dir), read_table(spark, base_dir, "geocode_responses"))
 
 
@@ -379,12 +435,15 @@ def user_profile_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_devices_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per appid, rows and distinct devices."""
     return sketches.approx_distinct_devices_by_app(read_log(spark, base_dir))
 
 
 def approx_distinct_users_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per province, rows and distinct users."""
     return sketches.approx_distinct_users_by_province(read_log(spark, base_dir))
 
 
 def approx_bidfloor_quantiles_by_carrier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per carrier, approximate floor-price percentiles."""
     return sketches.approx_bidfloor_quantiles_by_carrier(read_log(spark, base_dir))
