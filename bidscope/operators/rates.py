@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscope.operators.funnel import request_hour
+
 RATE_COLUMNS = ["open", "point", "pointlv", "adPrice", "isbid", "iswin", "successlv"]
 SUBTOTAL_CITY = " "
 
@@ -59,6 +61,11 @@ def rate_report(log: DataFrame, *keys: str, need_point: bool = False) -> DataFra
     return agg.select(*[F.col(k) for k in keys], *_rate_columns())
 
 
+def rate_by_hour(log: DataFrame) -> DataFrame:
+    """Rate report per request hour ('yyyy-MM-dd HH'); records with a malformed time form no group."""
+    return rate_report(log.withColumn("hour", request_hour(F.col("requestdate"))), "hour")
+
+
 def rate_by_province(log: DataFrame) -> DataFrame:
     """Rate per province where both open and point rows exist; cityname is one space."""
     report = rate_report(log, "provincename", need_point=True)
@@ -98,17 +105,17 @@ def rate_region_ranked(log: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the same reports, written as separate aggregates joined back together.
-def _rate_sql(keys: list[str], need_point: bool, extra_select: str = "") -> str:
+def _rate_sql(keys: list[str], need_point: bool, extra_select: str = "", source: str = "ad_log") -> str:
     k = ", ".join(keys)
     on = " AND ".join(f"o.{c} = p.{c}" for c in keys)
     join = "JOIN" if need_point else "LEFT JOIN"
     not_null = " AND ".join(f"{c} IS NOT NULL" for c in keys)
     sel = ", ".join(f"o.{c}" for c in keys)
     return f"""
-WITH o AS (SELECT {k}, count(*) AS open, sum(bidfloor) AS s, count(*) AS n0 FROM ad_log
+WITH o AS (SELECT {k}, count(*) AS open, sum(bidfloor) AS s, count(*) AS n0 FROM {source}
            WHERE {not_null} AND contains(CAST(putinmodeltype AS VARCHAR), '1') GROUP BY {k}),
-     a AS (SELECT {k}, sum(bidfloor) AS s, count(*) AS n FROM ad_log WHERE {not_null} GROUP BY {k}),
-     p AS (SELECT {k}, count(*) AS point FROM ad_log
+     a AS (SELECT {k}, sum(bidfloor) AS s, count(*) AS n FROM {source} WHERE {not_null} GROUP BY {k}),
+     p AS (SELECT {k}, count(*) AS point FROM {source}
            WHERE {not_null} AND contains(CAST(putinmodeltype AS VARCHAR), '0') GROUP BY {k})
 SELECT {sel}{extra_select}, o.open, p.point,
        CAST(CAST(CAST(p.point AS DOUBLE) / o.open * 100 AS DECIMAL(20,1)) AS VARCHAR) || '%' AS pointlv,
@@ -123,6 +130,14 @@ RATE_BY_OS_SQL = _rate_sql(["client"], False)
 RATE_BY_APP_SQL = _rate_sql(["appname"], False)
 RATE_BY_MEDIA_TYPE_SQL = _rate_sql(["mediatype"], False)
 RATE_BY_PROVINCE_SQL = _rate_sql(["provincename"], True, ", ' ' AS cityname")
+RATE_BY_HOUR_SQL = _rate_sql(
+    ["hour"],
+    False,
+    source="""(SELECT *, CASE WHEN regexp_full_match(requestdate,
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                 AND try_strptime(requestdate, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+               THEN substr(requestdate, 1, 13) END AS hour FROM ad_log)""",
+)
 RATE_BY_CITY_SQL = _rate_sql(["provincename", "cityname"], True)
 RATE_REGION_RANKED_SQL = f"""
 WITH u AS (

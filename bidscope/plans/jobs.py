@@ -168,6 +168,11 @@ def rate_by_media_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return rates.rate_report(read_log(spark, base_dir), "mediatype")
 
 
+def rate_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-rate report per request hour."""
+    return rates.rate_by_hour(read_log(spark, base_dir))
+
+
 def rate_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery-rate report per province, where open and point rows both exist."""
     return rates.rate_by_province(read_log(spark, base_dir))

@@ -33,6 +33,7 @@ CASES = {
     "rate_by_app": (jobs.rate_by_app, rates.RATE_BY_APP_SQL),
     "rate_by_media_type": (jobs.rate_by_media_type, rates.RATE_BY_MEDIA_TYPE_SQL),
     "rate_by_province": (jobs.rate_by_province, rates.RATE_BY_PROVINCE_SQL),
+    "rate_by_hour": (jobs.rate_by_hour, rates.RATE_BY_HOUR_SQL),
     "rate_by_city": (jobs.rate_by_city, rates.RATE_BY_CITY_SQL),
     "rate_region_ranked": (jobs.rate_region_ranked, rates.RATE_REGION_RANKED_SQL),
     "tag_ad_slot": (jobs.tag_ad_slot, tags.TAG_AD_SLOT_SQL),
