@@ -265,3 +265,13 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     return sketches.drop("bands").join(named, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each linked group, that of the smallest doc_id.
+
+    Repeated rows stay once. Rows without a doc_id can't be told apart by it and stay.
+    """
+    groups = jaccard_components(docs, shingle_words, percent)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti").dropDuplicates(["doc_id", "text"])

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -121,8 +120,3 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     group = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_tokens") > LENGTH * 64, F.col("start")), F.crc32("ids")), F.lit(groups).cast("bigint"))
     pieces = rows.mapInArrow(_cut(tokenizer), _PIECES).withColumn("group", group)
     return pieces.groupBy("group").applyInArrow(_pack, f"{_PIECES}, sequence_id bigint, offset bigint")
-
-
-def checksum(ids) -> int:
-    """Unsigned CRC-32 of packed ids."""
-    return crc32(ids)

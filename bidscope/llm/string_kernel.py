@@ -32,7 +32,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.llm.words import multipliers, text_parts
@@ -222,49 +222,63 @@ def train(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float, np.nda
     return table, machine[-1], _logistic(raw.evidence(raw.score(table) + machine[-1]), np.array([y for _, y in halves[1]], float))
 
 
+def _probabilities(model, texts: pa.Array) -> np.ndarray:
+    if model is None:
+        return np.zeros(len(texts))
+    table, bias, weights = model
+    words = Words.of(texts)
+    return _probability(words.evidence(words.score(table) + np.float32(bias)), weights)
+
+
 def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, bias, weights = model.value or (None, 0.0, None)
         for part in text_parts(batches):
-            score = np.zeros(part.num_rows)
-            if table is not None:
-                words = Words.of(part.column("text"))
-                score = _probability(words.evidence(words.score(table) + np.float32(bias)), weights)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), part.column("held_out"), pa.array(score)], names=["doc_id", "held_out", "score"]
-            )
+            score = pa.array(_probabilities(model.value, part.column("text")))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), score], names=["doc_id", "held_out", "score"])
 
     return run
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, buckets: int = 5) -> DataFrame:
-    """``(doc_id, held_out, score, predicted)`` for every row of ``docs(doc_id, text)``.
+def _keep(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches):
+            yield part.filter(pa.array(_probabilities(model.value, part.column("text")) < 0.5))
+
+    return run
+
+
+def _held_out(buckets: int) -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % buckets == 0, F.lit(False))
 
-    ``labels(doc_id, toxic)`` are read only for documents with
-    ``crc32(doc_id) % buckets != 0``; the others are held out. The machine is
-    fitted on ``MAX_TEXTS`` texts of each label at most, chosen by a hash of
-    their id, and on ``MAX_TEXT_CHARS`` characters of each. All texts are scored whole.
+
+def fit(docs: DataFrame, labels: DataFrame, buckets: int = 5):
+    """A broadcast model, learnt from ``labels(doc_id, toxic)`` of documents with ``crc32(doc_id) % buckets != 0``.
+
+    It sees ``MAX_TEXTS`` texts of each label at most, chosen by a hash of their
+    id, and ``MAX_TEXT_CHARS`` characters of each.
     """
-    spark = docs.sparkSession
-    texts = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.col("text").cast("string").alias("text"),
-        F.coalesce(F.crc32(F.col("doc_id").cast("string")) % buckets == 0, F.lit(False)).alias("held_out"),
-    )
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    known = known.where("doc_id is not null and toxic in (0, 1)").where(F.crc32(F.col("doc_id").cast("string")) % buckets != 0)
-    order = F.xxhash64("doc_id")
-    chosen = known.where("toxic = 1").orderBy(order, "doc_id").limit(MAX_TEXTS).union(
-        known.where("toxic = 0").orderBy(order, "doc_id").limit(MAX_TEXTS)
-    ).distinct()
+    known = known.where("doc_id is not null and toxic in (0, 1)").where(~_held_out(buckets)).distinct()
+    chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TEXTS) for k in (0, 1)]
     sample = (
-        texts.where("text is not null")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "toxic", F.substring("text", 1, MAX_TEXT_CHARS).alias("text"))
+        docs.where("text is not null")
+        .select(F.col("doc_id").cast("bigint").alias("doc_id"), F.substring(F.col("text").cast("string"), 1, MAX_TEXT_CHARS).alias("text"))
+        .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
         .orderBy(F.xxhash64("doc_id"), "toxic", "text")
         .limit(2 * MAX_TEXTS)
         .toArrow()
     )
-    model = spark.sparkContext.broadcast(train(sample.column("text").to_pylist(), sample.column("toxic").to_pylist()))
-    scored = texts.mapInArrow(_score(model), "doc_id bigint, held_out boolean, score double")
+    model = train(sample.column("text").to_pylist(), sample.column("toxic").to_pylist())
+    return docs.sparkSession.sparkContext.broadcast(model)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, buckets: int = 5) -> DataFrame:
+    """``(doc_id, held_out, score, predicted)`` for every row of ``docs(doc_id, text)``; see ``fit`` for the labels."""
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), _held_out(buckets).alias("held_out"))
+    scored = texts.mapInArrow(_score(fit(docs, labels, buckets)), "doc_id bigint, held_out boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, buckets: int = 5) -> DataFrame:
+    """The rows of ``docs`` that aren't predicted to be toxic, with all their columns."""
+    return docs.mapInArrow(_keep(fit(docs, labels, buckets)), docs.schema)

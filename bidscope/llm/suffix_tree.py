@@ -244,7 +244,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     training = texts.where(~F.col("held_out")).select("text")
-    summed = lambda tree: training.mapInArrow(_count(tree), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+    def summed(tree) -> DataFrame:
+        return training.mapInArrow(_count(tree), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
     counts = materialize(summed(None), f"{work}/words")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     norm = total + 0.5 * (kinds + 1)

@@ -25,7 +25,6 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -192,8 +191,3 @@ def file_starts(spark: SparkSession, path: str) -> DataFrame:
     total = F.conv(F.hex(tail), 16, 10).cast("bigint")
     before = F.expr("sum(n) over (order by file rows between unbounded preceding and 1 preceding)")
     return files.select(F.col("path").alias("file"), total.alias("n")).select("file", F.coalesce(before, F.lit(0)).alias("before"))
-
-
-def checksum(ids: bytes) -> int:
-    """Unsigned CRC-32 of packed ids."""
-    return crc32(ids)

@@ -149,3 +149,10 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.sha2(F.array_join(found, ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that share no span with ``items``, with all their columns."""
+    found = shared_spans(docs, items).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct()
+    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
+    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(text) == F.col("hit_hash")), "left_anti")
