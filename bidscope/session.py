@@ -1,8 +1,8 @@
 """Session helpers: shared work folders, size-checked broadcasts and written checkpoints.
 
 Jobs that write results or cut lineage need a folder every executor can
-reach. The cluster names one in ``spark.checkpoint.dir``; jobs read it from
-the session and never fall back to a machine-local temporary folder.
+reach. The cluster names one in ``spark.checkpoint.dir``; where it is unset, a
+folder in the session's warehouse, which executors share too, takes its place.
 """
 
 from __future__ import annotations
@@ -17,18 +17,12 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured for the session."""
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or one in the warehouse."""
     path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
