@@ -28,6 +28,7 @@ SPAN = 10
 GRAM = 4
 WINDOW = SPAN - GRAM + 1
 PLACE_BITS = 30
+PLACES = (1 << PLACE_BITS) - 1
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -49,28 +50,39 @@ def _places(n: Column) -> Column:
 def fingerprints(words: Column, gram: int, window: int) -> Column:
     """Kept hashes as numbers whose low ``PLACE_BITS`` bits say at which word they start.
 
-    A tie goes to the first place, because the place makes up the low bits.
+    A tie goes to the first place, because the place makes up the low bits. Texts
+    without a whole window have none.
     """
 
     def hashed(ws: Column) -> Column:
-        return F.transform(
-            _places(F.size(ws) - gram + 1),
-            lambda i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.slice(ws, i + 1, gram)), PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("bigint")),
-        )
+        def run(w: Column, i: Column) -> Column:
+            following = [F.get(ws, i + k) for k in range(1, gram)]
+            return F.xxhash64(w, *following).bitwiseAND(F.lit(~PLACES)).bitwiseOR(i.cast("bigint"))
+
+        return F.slice(F.transform(ws, run), F.lit(1), F.greatest(F.lit(0), F.size(ws) - gram + 1))
+
+    codes, width = let(words, hashed), 1
+    while width < window:
+        step = min(width, window - width)
+        codes, width = let(codes, _pairwise_least(step)), width + step
+    return codes if window == 1 else F.array_distinct(codes)
+
+
+def _pairwise_least(step: int) -> Callable[[Column], Column]:
+    """Each element or the one ``step`` later, whichever is less; doubling steps give the least of whole windows."""
 
-    def smallest(codes: Column) -> Column:
-        windows = F.greatest(F.least(F.size(codes), F.lit(1)), F.size(codes) - window + 1)
-        return F.array_distinct(F.transform(_places(windows), lambda i: F.array_min(F.slice(codes, i + 1, window))))
+    def least(codes: Column) -> Column:
+        n = F.greatest(F.lit(0), F.size(codes) - step)
+        return F.zip_with(F.slice(codes, F.lit(1), n), F.slice(codes, F.lit(step + 1), n), lambda a, b: F.least(a, b))
 
-    return let(words, hashed) if window == 1 else let(let(words, hashed), smallest)
+    return least
 
 
 def _kept(rows: DataFrame, gram: int, window: int, *carry: str) -> DataFrame:
     """One row per kept hash: the carried columns, ``gram_hash`` and ``place``."""
     code = F.explode(fingerprints(F.col("words"), gram, window)).alias("code")
-    low = (1 << PLACE_BITS) - 1
     return rows.select(*carry, code).select(
-        *carry, F.shiftrightunsigned("code", PLACE_BITS).alias("gram_hash"), F.col("code").bitwiseAND(F.lit(low)).cast("int").alias("place")
+        *carry, F.col("code").bitwiseAND(F.lit(~PLACES)).alias("gram_hash"), F.col("code").bitwiseAND(F.lit(PLACES)).cast("int").alias("place")
     )
 
 
