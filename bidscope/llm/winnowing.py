@@ -27,6 +27,7 @@ from bidscope.session import materialize, run_dir
 SPAN = 10
 GRAM = 4
 WINDOW = SPAN - GRAM + 1
+SENT_HASHES = 1 << 20
 PLACE_BITS = 30
 PLACES = (1 << PLACE_BITS) - 1
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -103,35 +104,34 @@ def shared_spans(docs: DataFrame, items: DataFrame) -> DataFrame:
         .agg(F.collect_set("item_id").alias("item_ids")),
         f"{work}/spans",
     )
-    hits = []
+    found = None
     for n in [r["length"] for r in spans.select("length").distinct().orderBy("length").collect()]:
         gram, window = (GRAM, WINDOW) if n == SPAN else (n, 1)
-        known = materialize(
-            _kept(tests.where(length == n), gram, window).select("gram_hash").distinct(), f"{work}/hashes-{n}"
-        )
-        around = F.sequence(F.greatest(F.lit(0), F.col("place") - (n - gram)), F.col("place"))
-        hits.append(
-            _kept(rows, gram, window, "doc_id", "text_hash")
-            .join(known, "gram_hash", "left_semi")
-            .select("doc_id", "text_hash", F.explode(around).alias("start"), F.lit(n).alias("length"))
-        )
-    if not hits:
+        known = materialize(_kept(tests.where(length == n), gram, window).select("gram_hash").distinct(), f"{work}/hashes-{n}")
+        more = _candidates(rows, known, n, gram, window)
+        found = more if found is None else found.union(more)
+    if found is None:
         return rows.select("doc_id", "text_hash", F.lit(0).alias("start"), F.lit(0).alias("length"), F.array("doc_id").alias("item_ids")).limit(0)
-    found = hits[0]
-    for more in hits[1:]:
-        found = found.union(more)
-    places = materialize(
-        found.distinct().groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "length")).alias("places")), f"{work}/places"
-    )
-    same = (rows["doc_id"].eqNullSafe(places["doc_id"])) & (rows["text_hash"] == places["text_hash"])
-    return (
-        rows.join(places, same)
-        .select(rows["doc_id"], rows["text_hash"], "words", F.explode("places").alias("at"))
-        .select("doc_id", "text_hash", "at.start", "at.length", F.slice("words", F.col("at.start") + 1, F.col("at.length")).alias("span"))
-        .distinct()
-        .join(spans, ["length", "span"])
-        .select("doc_id", "text_hash", "start", "length", "item_ids")
-    )
+    return found.distinct().join(spans, ["length", "span"]).select("doc_id", "text_hash", "start", "length", "item_ids")
+
+
+def _candidates(rows: DataFrame, known: DataFrame, n: int, gram: int, window: int) -> DataFrame:
+    """``(doc_id, text_hash, start, length, span)`` of the ``n``-word spans around kept hashes that are in ``known``.
+
+    Up to ``SENT_HASHES`` known hashes go to every task, and spans are cut where the
+    words are. More are joined by shuffling hashes and places alone; the words of
+    the documents with hits are then fetched again.
+    """
+    key = ["doc_id", "text_hash"]
+    around = F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - (n - gram)), F.col("place"))).alias("start")
+    if known.count() <= SENT_HASHES:
+        near = _kept(rows, gram, window, *key, "words").join(F.broadcast(known), "gram_hash", "left_semi").select(*key, "words", around)
+    else:
+        hits = _kept(rows, gram, window, *key).join(known, "gram_hash", "left_semi").select(*key, around).distinct()
+        places = hits.groupBy(*key).agg(F.collect_list("start").alias("starts")).toDF("hit_id", "hit_hash", "starts")
+        same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("text_hash") == F.col("hit_hash"))
+        near = rows.join(places, same).select(*key, "words", F.explode("starts").alias("start"))
+    return near.select(*key, "start", F.lit(n).alias("length"), F.slice("words", F.col("start") + 1, n).alias("span"))
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -166,5 +166,6 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` that share no span with ``items``, with all their columns."""
     found = shared_spans(docs, items).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct()
+    found = materialize(found, f"{run_dir(docs.sparkSession, 'winnowing')}/documents")
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     return docs.join(found, docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(text) == F.col("hit_hash")), "left_anti")
