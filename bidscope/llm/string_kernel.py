@@ -39,11 +39,11 @@ from bidscope.llm.words import multipliers, text_parts
 
 TABLE_BITS = 18
 PATTERNS = [(1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (3, 4, 0.25)]
-MAX_TEXTS = 3000
-MAX_TEXT_CHARS = 20_000
+MAX_TEXTS = 1500
+MAX_TEXT_CHARS = 10_000
 LANDMARKS = 512
 ROUNDS = 2
-NEGATIVES = 20_000
+NEGATIVES = 8000
 EVIDENCE = 2.5
 COST = 2000.0
 PRIOR = 0.1
@@ -142,7 +142,7 @@ class _Landmarks:
         self.white = vectors[:, good] / np.sqrt(values[good])
 
     def features(self, words: list[bytes]) -> np.ndarray:
-        parts = [words[i : i + 2000] for i in range(0, len(words), 2000)]
+        parts = [words[i : i + 500] for i in range(0, len(words), 500)]
         kernel = [Words.of(_arrow(p)).matrix(self.rows, self.index) for p in parts]
         return np.concatenate(kernel) @ self.white
 
