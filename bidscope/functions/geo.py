@@ -72,9 +72,6 @@ def interleave(x: Column, y: Column) -> Column:
     return code
 
 
-def geohash6_text(long_text: Column, lat_text: Column) -> Column:
-    return geohash6(coordinate_value(long_text), coordinate_value(lat_text))
-
 
 def geohash_cells_sql(columns: str, source: str, lon: str, lat: str, where: str = "TRUE") -> str:
     """DuckDB query adding the same 6-character ``geohash`` to ``columns`` of ``source``, for SQL test statements."""

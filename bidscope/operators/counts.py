@@ -36,32 +36,21 @@ def media_type_rollup(log: DataFrame) -> DataFrame:
     return log.rollup("mediatype").agg(F.count(F.lit(1)).alias("count"))
 
 
-def pivot_key():
-    """Column naming a (province, app) pair in the pivot: ``province/app`` with NULL written as null."""
-    return F.concat_ws(
-        "/", F.coalesce(F.col("provincename"), F.lit("null")), F.coalesce(F.col("appname"), F.lit("null"))
-    )
-
-
-def city_pivot(log: DataFrame, values: list[str] | None = None, max_columns: int | None = None) -> DataFrame:
-    """Records per city, one column per (province, app) pair; an empty cell is NULL.
+def city_pivot(log: DataFrame, values: list[tuple[str | None, str | None]] | None = None) -> DataFrame:
+    """Records per city, spread over (province, app) pairs.
 
-    ``values`` lists the pairs to pivot on (``province/app``). When omitted the
-    distinct pairs are taken from the log; their number is bounded by
-    ``max_columns`` (Spark's ``spark.sql.pivotMaxValues`` by default), since
-    the pivot's width is a property of the report: a wider pivot is an error,
-    never a silent truncation. Counting happens before pivoting, so only one
-    row per (city, pair) reaches the pivot.
+    By default one row per city with ``pairs``, its pairs and their counts in
+    order of province and app; there is no bound on their number. ``values``
+    lists pairs that get a column each instead, named ``province/app``, NULL for
+    none; two that would share a name keep their order.
     """
-    limit = max_columns or int(log.sparkSession.conf.get("spark.sql.pivotMaxValues", "10000"))
-    keyed = log.select("cityname", pivot_key().alias("_pair"))
-    if values is None:
-        distinct_pairs = keyed.select("_pair").distinct()
-        if distinct_pairs.limit(limit + 1).count() > limit:
-            raise ValueError(f"city pivot would have more than {limit} columns; pass explicit values")
-        values = sorted(r[0] for r in distinct_pairs.collect())
-    counted = keyed.groupBy("cityname", "_pair").agg(F.count(F.lit(1)).alias("_n"))
-    return counted.groupBy("cityname").pivot("_pair", values).agg(F.first("_n"))
+    pair = ["provincename", "appname"]
+    if values is not None:
+        cells = [F.count_if(F.col(pair[0]).eqNullSafe(F.lit(p)) & F.col(pair[1]).eqNullSafe(F.lit(a))) for p, a in values]
+        named = [F.nullif(c, F.lit(0)).alias(f"{p}/{a}") for c, (p, a) in zip(cells, values, strict=True)]
+        return log.groupBy("cityname").agg(*named)
+    counted = log.groupBy("cityname", *pair).agg(F.count(F.lit(1)).alias("count"))
+    return counted.groupBy("cityname").agg(F.array_sort(F.collect_list(F.struct(*pair, "count"))).alias("pairs"))
 
 
 # DuckDB statements of what these queries return, used to test them.

@@ -18,11 +18,9 @@ from bidscope.functions.metrics import (
     METRIC_NAMES,
     funnel_aggs,
     is_win,
-    merge_partial_funnel_aggs,
-    partial_funnel_aggs,
 )
 from bidscope.functions.text import blank_sql, is_blank
-from bidscope.session import sized_broadcast
+from bidscope.session import side_table
 from bidscope.sources.dictionaries import APP_DICTIONARY_SQL
 
 UNKNOWN_APP = "unknow"
@@ -43,10 +41,9 @@ def funnel_by_region(log: DataFrame) -> DataFrame:
 def resolve_app_names(log: DataFrame, apps: DataFrame, default: str = UNKNOWN_APP) -> DataFrame:
     """Adds ``resolved_appname``: the logged name if not blank, else the catalog name, else ``default``.
 
-    The catalog is a side table of bounded size; it is broadcast when its size is proven
-    small and shuffle-joined otherwise.
+    The catalog is written first, so that Spark joins it by its size and splits hot apps.
     """
-    catalog = sized_broadcast(apps.select(F.col("appid").alias("_cat_appid"), F.col("appname").alias("_cat_name")))
+    catalog = side_table(apps.select(F.col("appid").alias("_cat_appid"), F.col("appname").alias("_cat_name")), "app_catalog")
     joined = log.join(catalog, log["appid"] == catalog["_cat_appid"], "left")
     resolved = F.when(~is_blank(F.col("appname")), F.col("appname")).otherwise(
         F.coalesce(F.col("_cat_name"), F.lit(default))
@@ -91,19 +88,15 @@ def top_apps_by_win_spend(log: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "appid", "wins", "win_spend")
 
 
-def funnel_by_key_partials(rows: DataFrame, key: str) -> DataFrame:
-    """Partial metric sums per ``key``, mergeable with ``merge_partial_funnel_aggs``."""
-    return rows.groupBy(key).agg(*partial_funnel_aggs())
-
-
-def merge_funnel(partials: DataFrame, key: str) -> DataFrame:
-    """Final nine metrics per ``key`` from partial sums."""
-    return partials.groupBy(key).agg(*merge_partial_funnel_aggs())
+def decimal_text(value: Column) -> Column:
+    """A number with a decimal point and no exponent: 12345678.0, not 1.2345678E7."""
+    plain = F.regexp_replace(value.cast("decimal(38,10)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(value.cast("string").contains("E"), plain).otherwise(value.cast("string"))
 
 
 def funnel_text_lines(report: DataFrame, label: Column) -> DataFrame:
     """Render a funnel report as text: ``label`` then the nine metrics as decimals, comma-separated."""
-    parts = [label] + [F.col(m).cast("double").cast("string") for m in METRIC_NAMES]
+    parts = [label] + [decimal_text(F.col(m).cast("double")) for m in METRIC_NAMES]
     return report.select(F.concat_ws(",", *parts).alias("value"))
 
 

@@ -34,7 +34,7 @@ from bidscope.functions.text import (
     coordinate_value,
     coordinate_value_sql,
 )
-from bidscope.session import sized_broadcast
+from bidscope.session import side_table
 
 
 def points_in_service_area(log: DataFrame) -> DataFrame:
@@ -77,11 +77,16 @@ def geocode_request_keys(log: DataFrame) -> DataFrame:
 def area_names(body: Column) -> Column:
     """Business-area names of a reverse-geocoder JSON answer; [] when the answer carries none.
 
+    The body must be one JSON value with nothing after it, which the parser
+    alone doesn't check; so it is read as a list of one and as a member.
     Empty for a NULL or invalid body, a missing status or status 0, or a
     missing level; otherwise the string ``name`` of each object element of
     ``regeocode.addressComponent.businessAreas``, in order, repeats kept.
     """
-    doc = F.try_parse_json(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"b":'), body, F.lit("}")))
+    alone = named.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    doc = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     status = F.try_variant_get(doc, "$.status", "string")
     elements = F.try_variant_get(doc, "$.regeocode.addressComponent.businessAreas", "array<variant>")
     names = F.transform(
@@ -136,7 +141,7 @@ def refresh_area_cache(log: DataFrame, cache: DataFrame, responses: DataFrame) -
 def area_tag_rows(log: DataFrame, cache: DataFrame, carry: Sequence[str] = ("sessionid",)) -> DataFrame:
     """``(carry…, tag, weight=1)``: one unprefixed tag per cached area name of the record's cell."""
     cells = with_geohash(log.select(*carry, "long", "lat"))
-    areas = sized_broadcast(cache.select("geohash", "areas"))
+    areas = side_table(cache.select("geohash", "areas"), "area_cache")
     return cells.join(areas, "geohash").select(*carry, F.explode("areas").alias("tag"), F.lit(1).alias("weight"))
 
 

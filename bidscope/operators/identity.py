@@ -6,10 +6,10 @@ component of that relation, labelled by its smallest ID (code-point order).
 Components are found with the alternating large-star / small-star algorithm
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
 which converges in O(log² n) rounds rather than the graph's diameter. Every
-step is a ``groupBy().min()`` plus an equi-join, never a neighbour list, so a
-placeholder ID shared by a large share of all records (an all-zero imei) is
-an ordinary skewed key that partial aggregation and adaptive skew-join
-splitting handle. Each round is written as a table in the shared folder, so
+step is a ``groupBy().min()`` plus an equi-join, never a neighbour list. The
+minima are written before the join: both its sides are then plain shuffles, so
+adaptive execution can split a placeholder ID that a large share of all records
+holds (an all-zero imei). Each round is written as a table in the shared folder, so
 lineage stays short and a lost executor only repeats one round.
 
 Profile data never enters the loop: tags and metrics are first summed per
@@ -18,6 +18,8 @@ record anchor (its first ID), then joined to the labels once.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ from bidscope.operators.tags import record_tags, record_tags_sql
 from bidscope.schema import ID_COLUMNS
 from bidscope.session import materialize, run_dir
 
-MAX_ROUNDS = 64
 ANCHOR = "_anchor"
 _ID_INPUTS = {name for name, _ in ID_COLUMNS}
 
@@ -60,17 +61,17 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, path: str) -> DataFrame:
     """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
     d = _both_directions(edges)
-    m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    m = materialize(d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), path)
     return d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, path: str) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     d = _both_directions(edges).where(F.col("v") < F.col("u"))
-    m = d.groupBy("u").agg(F.min("v").alias("m"))
+    m = materialize(d.groupBy("u").agg(F.min("v").alias("m")), path)
     leaves = d.join(m, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("src"), F.col("m").alias("dst"))
     centre = m.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     return leaves.union(centre).distinct()
@@ -88,14 +89,14 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inc") > 0))).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, work_dir: str | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``(id, person_id)`` for every node of an undirected edge list ``(src, dst)``.
 
     ``person_id`` is the smallest node of the component. Self-loops only
     declare a node. Each round's edges are written under ``work_dir`` (a fresh
     folder in the shared checkpoint folder by default) and read back, which
-    cuts lineage without computing the round twice. Raises if the component
-    structure has not settled after ``max_rounds`` rounds.
+    cuts lineage without computing the round twice. Rounds go on until every
+    component is a star.
     """
     spark = edges.sparkSession
     work = work_dir or run_dir(spark, "connected_components")
@@ -107,12 +108,11 @@ def connected_components(edges: DataFrame, work_dir: str | None = None, max_roun
         .distinct(),
         f"{work}/round-0",
     )
-    for round_no in range(1, max_rounds + 1):
-        current = materialize(_small_star(_large_star(current)), f"{work}/round-{round_no}")
+    for round_no in count(1):
+        large = materialize(_large_star(current, f"{work}/large-minima-{round_no}"), f"{work}/large-{round_no}")
+        current = materialize(_small_star(large, f"{work}/small-minima-{round_no}"), f"{work}/round-{round_no}")
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     return nodes.join(current, nodes["id"] == current["src"], "left").select(
         nodes["id"], F.coalesce(current["dst"], nodes["id"]).alias("person_id")
     )

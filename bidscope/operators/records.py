@@ -82,12 +82,12 @@ def number_records(
 def keyword_counts_text(keywords: Column) -> Column:
     """'(K a:2,b:1)': each distinct '|' token with its count in the value, sorted; ' ' for ''."""
     tokens = F.split(keywords, r"\|", -1)
-    distinct = F.array_sort(F.array_distinct(tokens))
+    distinct = F.array_distinct(tokens)
     items = F.transform(
         distinct, lambda t: F.concat(t, F.lit(":"), F.size(F.filter(tokens, lambda x: x == t)).cast("string"))
     )
     return F.when(keywords == "", F.lit(BLANK_LINE)).otherwise(
-        F.concat(F.lit("(K "), F.array_join(items, ","), F.lit(")"))
+        F.concat(F.lit("(K "), F.array_join(F.array_sort(items), ","), F.lit(")"))
     )
 
 
@@ -130,6 +130,11 @@ def line_tags() -> list[Column]:
     ]
 
 
+# Columns that a tag line is made of.
+LINE_COLUMNS = ["sessionid", "userid", "keywords", "ispname", "networkmannername", "client", "adplatformproviderid"]
+LINE_COLUMNS += ["adspacetype", "adspacetypename", "appname", "provincename", "cityname", *(name for name, _ in ID_COLUMNS)]
+
+
 def record_tag_lines(
     log: DataFrame, sentinels: Sequence[str] = SENTINEL_USERS, carry: Sequence[str] = ()
 ) -> DataFrame:
@@ -149,13 +154,15 @@ def record_tag_lines(
     )
 
 
-def preview_random_records(lines: DataFrame, n: int = 20, seed: int = 0) -> DataFrame:
+def preview_random_records(lines: DataFrame, key: Sequence[str], n: int = 20, seed: int = 0) -> DataFrame:
     """A seeded uniform sample of ``n`` rows drawn without replacement (all rows when fewer).
 
-    Spark keeps only the ``n`` smallest random keys per partition and merges
-    them, so no global sort happens.
+    The ``key`` columns tell rows apart and are left out of the sample. Rows are
+    drawn by a hash of the seed and their key, so the same rows come out however
+    the input is split. Spark keeps only the ``n`` smallest hashes per partition
+    and merges them; no global sort happens.
     """
-    return lines.orderBy(F.rand(seed)).limit(n)
+    return lines.orderBy(F.xxhash64(F.lit(seed), *key), *key).limit(n).drop(*key)
 
 
 def record_tag_vocabulary(log: DataFrame) -> DataFrame:
@@ -185,9 +192,9 @@ NUMBER_RECORDS_SQL = """
 SELECT row_number() OVER (ORDER BY userid ASC NULLS FIRST, sessionid ASC NULLS FIRST) AS id, sessionid, userid
 FROM ad_log"""
 
-_KEYWORD_TEXT_SQL = """CASE WHEN keywords = '' THEN ' ' ELSE '(K ' || array_to_string(list_transform(
-    list_sort(list_distinct(string_split(keywords, '|'))),
-    lambda t: t || ':' || CAST(len(list_filter(string_split(keywords, '|'), lambda x: x = t)) AS VARCHAR)), ',') || ')' END"""
+_KEYWORD_TEXT_SQL = """CASE WHEN keywords = '' THEN ' ' ELSE '(K ' || array_to_string(list_sort(list_transform(
+    list_distinct(string_split(keywords, '|')),
+    lambda t: t || ':' || CAST(len(list_filter(string_split(keywords, '|'), lambda x: x = t)) AS VARCHAR))), ',') || ')' END"""
 
 RECORD_KEYWORDS_SQL = f"SELECT sessionid, {_KEYWORD_TEXT_SQL} AS keywords FROM ad_log WHERE keywords IS NOT NULL"
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bidscope.functions.text import blank_sql, not_blank, pad_two, pad_two_sql
 from bidscope.operators.funnel import resolve_app_names
 from bidscope.operators.geo import area_tag_rows
-from bidscope.session import materialize, run_dir, sized_broadcast
+from bidscope.session import materialize, run_dir, side_table
 from bidscope.sources.dictionaries import APP_DICTIONARY_SQL
 
 TagRule = Callable[[], Column]
@@ -124,6 +124,16 @@ def _or_empty(tags: Column) -> Column:
     return F.coalesce(tags, F.array().cast("array<string>"))
 
 
+# In front of a tag that is no keyword: longer than any stop word that counts, so it never equals one.
+NO_TOKEN = " " * (KEYWORD_MAX_LEN + 1)
+
+
+def stop_table(stop_words: DataFrame) -> DataFrame:
+    """``_stop``: the stop words that a keyword tag can equal."""
+    usable = stop_words.where(F.length("word").between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN))
+    return side_table(usable.select(F.col("word").alias("_stop")), "stop_words")
+
+
 def _tag_rows(
     log: DataFrame,
     stop_words: DataFrame | None,
@@ -131,7 +141,7 @@ def _tag_rows(
     carry: Sequence[str],
 ) -> DataFrame:
     entries = [
-        F.transform(_or_empty(rule()), lambda t: F.struct(t.alias("tag"), F.lit(None).cast("string").alias("_token")))
+        F.transform(_or_empty(rule()), lambda t: F.struct(t.alias("tag"), F.concat(F.lit(NO_TOKEN), "sessionid", t).alias("_token")))
         for rule in rules
     ]
     if stop_words is not None:
@@ -145,8 +155,7 @@ def _tag_rows(
     all_entries = F.filter(F.flatten(F.array(*entries)), lambda e: e["tag"].isNotNull())
     rows = log.select(*carry, F.inline(all_entries))
     if stop_words is not None:
-        stops = sized_broadcast(stop_words.select(F.col("word").alias("_stop")))
-        rows = rows.join(stops, rows["_token"] == stops["_stop"], "left_anti")
+        rows = rows.join(stop_table(stop_words), rows["_token"] == F.col("_stop"), "left_anti")
     return rows.select(*carry, "tag", F.lit(1).alias("weight"))
 
 
@@ -197,8 +206,7 @@ def keyword_tag_counts(log: DataFrame, stop_words: DataFrame) -> DataFrame:
     candidates = exploded.where(F.length("_token").between(KEYWORD_MIN_LEN, KEYWORD_MAX_LEN)).select(
         "_token", (F.array_position(F.col("_all"), F.col("_token")) == F.col("_pos") + 1).alias("_first")
     )
-    stops = sized_broadcast(stop_words.select(F.col("word").alias("_stop")))
-    kept = candidates.join(stops, candidates["_token"] == stops["_stop"], "left_anti")
+    kept = candidates.join(stop_table(stop_words), candidates["_token"] == F.col("_stop"), "left_anti")
     return kept.groupBy(F.concat(F.lit("K"), F.col("_token")).alias("tag")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_if("_first").alias("records")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bidscope.functions.text import coordinate_decimal_sql, coordinate_value_sql, pad_two, pad_two_sql
 from bidscope.operators.geo import ANSWER_NAMES_SQL, location_key, names_per_location
+from bidscope.session import side_table
 
 # Readable device labels, as they appear in user profiles.
 OS_LABELS = {1: "1 Android D00010001", 2: "2 IOS D00010002", 3: "3 WinPhone D00010003", 4: "_ 其 他 D00010004"}
@@ -110,13 +111,7 @@ def user_keywords(log: DataFrame) -> DataFrame:
     return items.groupBy("userid").agg(
         F.concat(
             F.lit("K "),
-            F.array_join(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("token", "n"))),
-                    lambda e: F.concat(e["token"], F.lit(":"), e["n"].cast("string")),
-                ),
-                ",",
-            ),
+            F.array_join(F.array_sort(F.collect_list(F.concat("token", F.lit(":"), F.col("n").cast("string")))), ","),
         ).alias("keywords")
     )
 
@@ -139,8 +134,8 @@ def user_profile_wide(log: DataFrame, responses: DataFrame) -> DataFrame:
     answers reduced per location. Users without keywords are dropped by the
     final join; users without areas get ''.
     """
-    rows = user_rows(log)
-    keywords = user_keywords(log)
+    keywords = side_table(user_keywords(log), "user_keywords")
+    rows = user_rows(log).join(keywords.select("userid"), "userid", "left_semi")
 
     null = F.lit(None).cast("string")
     device = F.array(
@@ -233,7 +228,7 @@ WITH s AS (SELECT DISTINCT userid, keywords FROM ({_USER_ROWS_SQL}) WHERE keywor
 t AS (SELECT userid, unnest(string_split(keywords, '|')) AS token FROM s),
 c AS (SELECT userid, token, count(*) AS n FROM t GROUP BY userid, token),
 k AS (SELECT userid FROM c GROUP BY userid HAVING count(*) BETWEEN 3 AND 8)
-SELECT c.userid, 'K ' || string_agg(c.token || ':' || CAST(c.n AS VARCHAR), ',' ORDER BY c.token) AS keywords
+SELECT c.userid, 'K ' || string_agg(c.token || ':' || CAST(c.n AS VARCHAR), ',' ORDER BY c.token || ':' || CAST(c.n AS VARCHAR)) AS keywords
 FROM c JOIN k ON c.userid = k.userid WHERE c.token <> '' GROUP BY c.userid"""
 
 _USER_LOCATIONS_SQL = f"""

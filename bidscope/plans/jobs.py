@@ -10,11 +10,13 @@ read back, so they are computed once.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.operators import counts, funnel, geo, identity, rates, records, sketches, tags, users
-from bidscope.session import materialize, run_dir
+from bidscope.session import materialize, run_dir, shared_dir
 from bidscope.sinks import writers
 from bidscope.sources import dictionaries, log_text
 from bidscope.sources.tables import read_log, read_table
@@ -334,20 +336,23 @@ def person_tag_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return identity.person_tag_weights(read_log(spark, base_dir), _apps(spark, base_dir), _stops(spark, base_dir), labels)
 
 
-def build_person_profiles(spark: SparkSession, base_dir: str, snapshot: str = DEFAULT_SNAPSHOT) -> DataFrame:
+def build_person_profiles(
+    spark: SparkSession, base_dir: str, snapshot: str = DEFAULT_SNAPSHOT, store: str | None = None
+) -> DataFrame:
     """Tag records, resolve persons, sum tags per person and store the snapshot.
 
-    The profile store lives in the run folder; it is seeded from the earlier
-    snapshots of ``profile_store`` when it does not exist yet. Only the given
-    snapshot is replaced.
+    ``store`` is the folder of the lasting profile store; by default one in the
+    shared folder for each ``base_dir``. It is seeded from the earlier snapshots
+    of ``profile_store`` when it does not exist yet. After that, a run writes
+    nothing but its own snapshot.
     """
     out = run_dir(spark, "build_person_profiles")
     labels = _labels(spark, base_dir, out)
     weights = identity.person_tag_weights(read_log(spark, base_dir), _apps(spark, base_dir), _stops(spark, base_dir), labels)
     profiles = materialize(identity.person_profiles(weights, labels, snapshot), f"{out}/profiles")
-    store = f"{out}/profile_store"
+    store = store or f"{shared_dir(spark)}/bidscope/profile_store/{sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
     writers.seed_profile_store(spark, read_table(spark, base_dir, "profile_store"), store)
-    writers.write_profile_snapshot(profiles, store)
+    writers.write_profile_snapshot(profiles, store, snapshot)
     return profiles.select("person_id", "snapshot", "tags", "ids")
 
 
@@ -390,17 +395,18 @@ def record_id_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def record_tag_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tag lines of all records, numbered by user id and written; a seeded preview is shown."""
     out = run_dir(spark, "record_tag_lines")
-    numbered = records.number_records(read_log(spark, base_dir), f"{out}/numbered").withColumnRenamed("id", "record_id")
+    log = read_log(spark, base_dir).select(*records.LINE_COLUMNS)
+    numbered = records.number_records(log, f"{out}/numbered").withColumnRenamed("id", "record_id")
     table = materialize(records.record_tag_lines(numbered, carry=("record_id",)), f"{out}/lines")
-    lines = table.select("sessionid", "ID", "biaoqian")
-    records.preview_random_records(lines, 20, PREVIEW_SEED).show(20, truncate=False)
-    return lines
+    records.preview_random_records(table, ["record_id"], 20, PREVIEW_SEED).show(20, truncate=False)
+    return table.select("sessionid", "ID", "biaoqian")
 
 
 def preview_random_records(spark: SparkSession, base_dir: str, n: int = 20, seed: int = PREVIEW_SEED) -> DataFrame:
     """A seeded random sample of record tag lines."""
-    lines = records.record_tag_lines(read_log(spark, base_dir))
-    return records.preview_random_records(lines, n, seed)
+    place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    lines = records.record_tag_lines(read_log(spark, base_dir).withColumns(place), carry=tuple(place))
+    return records.preview_random_records(lines, list(place), n, seed)
 
 
 def record_tag_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers: shared work folders, size-checked broadcasts and written checkpoints.
+"""Session helpers: shared work folders, written side tables and written intermediates.
 
 Jobs that write results or cut lineage need a folder every executor can
 reach. The cluster names one in ``spark.checkpoint.dir``; where it is unset, a
@@ -10,11 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Side tables up to this many rows are broadcast to every task; larger ones are shuffle-joined.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or one in the warehouse."""
@@ -41,18 +36,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
+def side_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder, for use as the smaller side of a join.
 
-    Beyond the limit the frame is returned unchanged and the join shuffles
-    (adaptive execution may still pick a broadcast from runtime sizes).
+    Spark knows a written table's size in bytes: it broadcasts a small one and
+    shuffles a large one, and it can then split hot keys of the other side.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return materialize(df, f"{run_dir(df.sparkSession, name)}/table")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

@@ -39,19 +39,13 @@ def write_text_lines(lines: DataFrame, path: str) -> None:
     lines.write.mode("errorifexists").text(path)
 
 
-def write_profile_snapshot(profiles: DataFrame, store: str) -> None:
+def write_profile_snapshot(profiles: DataFrame, store: str, snapshot: str) -> None:
     """Write one snapshot into the profile store, partitioned by snapshot.
 
-    Only the snapshot partitions present in ``profiles`` are replaced; other
-    snapshots stay untouched. The store is created if it does not exist.
+    Only this snapshot's partition is replaced, by nothing if ``profiles`` is
+    empty; other snapshots stay untouched. The store is created if it does not exist.
     """
-    (
-        profiles.select("person_id", "tags", "ids", "snapshot")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot")
-        .parquet(store)
-    )
+    profiles.select("person_id", "tags", "ids").write.mode("overwrite").parquet(f"{store}/snapshot={snapshot}")
 
 
 def seed_profile_store(spark: SparkSession, existing: DataFrame, store: str) -> None:

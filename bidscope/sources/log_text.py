@@ -44,10 +44,8 @@ def ingest_log_lines(lines: DataFrame, strict: bool = False, value_col: str = "v
     fields = lines.select(split_fields(F.col(value_col)).alias(_FIELDS))
     size = F.size(F.col(_FIELDS))
     if strict:
-        checked = F.when(
-            size >= FIELD_COUNT, F.col(_FIELDS)
-        ).otherwise(F.raise_error(F.concat(F.lit("log line has fewer than 85 fields: "), size.cast("string"))))
-        fields = fields.select(checked.alias(_FIELDS))
+        short = F.raise_error(F.concat(F.lit("log line has fewer than 85 fields: "), size.cast("string")))
+        fields = fields.where(F.when(size >= FIELD_COUNT, F.lit(True)).otherwise(short.cast("boolean")))
     else:
         fields = fields.where(size >= FIELD_COUNT)
     return fields.select(*_typed_columns(F.col(_FIELDS)))

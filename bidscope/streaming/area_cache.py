@@ -11,6 +11,8 @@ stops and restarts.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +29,7 @@ def ad_log_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
 def prepare_cache(spark: SparkSession, cache: DataFrame, cache_path: str) -> None:
     """Create the cache table from ``cache`` unless it already exists."""
     if not table_exists(spark, cache_path):
-        cache.select("geohash", "areas").write.mode("errorifexists").parquet(cache_path)
+        cache.select("geohash", "areas").write.mode("append").parquet(cache_path)
 
 
 def start_area_cache_stream(
@@ -40,11 +42,7 @@ def start_area_cache_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Merge new cells of streamed ``records`` into the cache table at ``cache_path``."""
-    answers_path = f"{work_dir}/answers"
-    if table_exists(spark, answers_path):
-        answers = spark.read.parquet(answers_path)
-    else:
-        answers = materialize(best_answer_per_cell(responses), answers_path)
+    answers = materialize(best_answer_per_cell(responses), f"{work_dir}/answers-{uuid4().hex}")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

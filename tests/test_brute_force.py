@@ -121,7 +121,7 @@ def py_tag_line(r):
     counts_ = {}
     for t in toks:
         counts_[t] = counts_.get(t, 0) + 1
-    kw = " " if r.keywords == "" else "(K " + ",".join(f"{t}:{counts_[t]}" for t in sorted(counts_, key=lambda x: x.encode("utf-8"))) + ")"
+    kw = " " if r.keywords == "" else "(K " + ",".join(sorted((f"{t}:{n}" for t, n in counts_.items()), key=lambda x: x.encode("utf-8"))) + ")"
     parts.append(kw)
     isp = {"移动": "D00030001", "联通": "D00030002", "电信": "D00030003"}.get(r.ispname, "D00030004")
     net = {"Wifi": "D00020001", "4G": "D00020002", "3G": "D00020003", "2G": "D00020004"}.get(r.networkmannername, "D00020005")

@@ -121,7 +121,7 @@ def test_snapshot_write_replaces_only_its_partition(spark):
     )
     writers.seed_profile_store(spark, old, store)
     new = spark.createDataFrame([("IMb", "2026-03-08", "(y,2)", ["IMb"])], "person_id string, snapshot string, tags string, ids array<string>")
-    writers.write_profile_snapshot(new, store)
+    writers.write_profile_snapshot(new, store, new.first()["snapshot"])
     rows = sorted((r.person_id, r.snapshot, r.tags) for r in writers.read_profile_store(spark, store).collect())
     assert rows == [("IMa", "2026-02-16", "(x,1)"), ("IMb", "2026-03-08", "(y,2)")]
 

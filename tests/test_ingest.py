@@ -113,3 +113,9 @@ def test_app_dictionary_rules(spark):
 def test_stop_words_keep_whole_lines(spark):
     lines = spark.createDataFrame([(1, "a"), (2, "a "), (3, "a"), (4, "")], "line_no bigint, value string")
     assert sorted(r.word for r in dictionaries.load_stop_words(lines).collect()) == ["", "a", "a "]
+
+
+def test_strict_mode_fails_when_only_counting(spark):
+    lines = spark.createDataFrame([("a,b",)], "value string")
+    with pytest.raises(Exception, match="fewer than 85 fields"):
+        log_text.ingest_log_lines(lines, strict=True).count()

@@ -117,3 +117,18 @@ def test_wide_profile_has_one_row_per_kept_user(spark, sf001):
     kept = jobs.user_keywords(spark, sf001)
     assert wide.count() == kept.count() == wide.select("userid").distinct().count()
     assert wide.where(F.col("areas").isNull()).count() == 0
+
+
+def test_keyword_items_sort_as_whole_items(spark):
+    log = make_log(spark, [{"keywords": "ab|ab1|ab"}])
+    assert records.record_keywords(log).first()["keywords"] == "(K ab1:1,ab:2)"
+
+
+def test_preview_does_not_depend_on_file_splits(spark, sf0001):
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    first = sorted(map(tuple, jobs.preview_random_records(spark, sf0001, n=20, seed=7).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        assert sorted(map(tuple, jobs.preview_random_records(spark, sf0001, n=20, seed=7).collect())) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)

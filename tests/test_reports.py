@@ -107,8 +107,20 @@ def test_rollup_total_and_pivot(spark):
     log = make_log(spark, [{"mediatype": m, "cityname": "c", "provincename": "p", "appname": "x"} for m in (1, 1, 2)])
     got = {r.mediatype: r["count"] for r in counts.media_type_rollup(log).collect()}
     assert got == {1: 2, 2: 1, None: 3}
-    pivot = counts.city_pivot(log).collect()
-    assert pivot[0]["p/x"] == 3
+    assert counts.city_pivot(log, [("p", "x"), ("p", None)]).collect()[0][1:] == (3, None)
+
+
+def test_pivot_keeps_pairs_apart_and_has_no_bound(spark):
+    log = make_log(spark, [{"cityname": "c", "provincename": p, "appname": a} for p, a in (("a/b", "c"), ("a", "b/c"), ("a", None), ("a", "null"))])
+    pairs = counts.city_pivot(log).first()["pairs"]
+    assert [tuple(p) for p in pairs] == [("a", None, 1), ("a", "b/c", 1), ("a", "null", 1), ("a/b", "c", 1)]
+    many = spark.range(12_000).selectExpr("'c' as cityname", "'p' as provincename", "cast(id as string) as appname")
+    assert len(counts.city_pivot(many).first()["pairs"]) == 12_000
+
+
+def test_metric_text_has_no_exponent(spark):
+    values = spark.createDataFrame([(12345678.0,), (0.25,), (1e-5,), (0.0,)], "v double")
+    assert [r[0] for r in values.select(funnel.decimal_text(F.col("v"))).collect()] == ["12345678.0", "0.25", "0.00001", "0.0"]
 
 
 def test_json_lines_escape_text(spark):

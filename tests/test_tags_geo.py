@@ -167,3 +167,10 @@ def test_record_tags_can_add_area_tags(spark):
     with_areas = _tags(tags.record_tags(log, apps, stops, area_cache=cache))
     without = _tags(tags.record_tags(log, apps, stops))
     assert sorted(set(with_areas) - set(without)) == ["Mall"] and len(with_areas) == len(without) + 2
+
+
+def test_area_names_need_one_whole_json_value(spark):
+    body = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":"A"}]}}}'
+    # Made-up answers: whole, followed by text, by a second value, by a closing bracket, and cut short.
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate([body, body + " x", body + "," + body, body + "}", body[:-1], None])], "i int, body string")
+    assert [r.a for r in rows.select("i", geo.area_names(F.col("body")).alias("a")).orderBy("i").collect()] == [["A"], [], [], [], [], []]
