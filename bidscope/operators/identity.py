@@ -61,17 +61,21 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame, path: str) -> DataFrame:
+def _written(df: DataFrame, path: str | None) -> DataFrame:
+    return materialize(df, path) if path else df
+
+
+def _large_star(edges: DataFrame, path: str | None) -> DataFrame:
     """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
     d = _both_directions(edges)
-    m = materialize(d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), path)
+    m = _written(d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), path)
     return d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
 
 
-def _small_star(edges: DataFrame, path: str) -> DataFrame:
+def _small_star(edges: DataFrame, path: str | None) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     d = _both_directions(edges).where(F.col("v") < F.col("u"))
-    m = materialize(d.groupBy("u").agg(F.min("v").alias("m")), path)
+    m = _written(d.groupBy("u").agg(F.min("v").alias("m")), path)
     leaves = d.join(m, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("src"), F.col("m").alias("dst"))
     centre = m.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     return leaves.union(centre).distinct()
@@ -80,6 +84,10 @@ def _small_star(edges: DataFrame, path: str) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every source has one target and no target is a source: each component is a star.
 
+    ``split_hot`` writes each round's minima before they are joined, so that a
+    node with a large share of all edges is split over tasks. It costs three more
+    small tables a round, which graphs without such nodes don't need.
+
     One aggregate over node degrees answers both questions in a single job.
     """
     ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inc")).union(
@@ -89,7 +97,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inc") > 0))).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, work_dir: str | None = None, split_hot: bool = True) -> DataFrame:
     """``(id, person_id)`` for every node of an undirected edge list ``(src, dst)``.
 
     ``person_id`` is the smallest node of the component. Self-loops only
@@ -97,6 +105,10 @@ def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataF
     folder in the shared checkpoint folder by default) and read back, which
     cuts lineage without computing the round twice. Rounds go on until every
     component is a star.
+
+    ``split_hot`` writes each round's minima before they are joined, so that a
+    node with a large share of all edges is split over tasks. It costs three more
+    small tables a round, which graphs without such nodes don't need.
     """
     spark = edges.sparkSession
     work = work_dir or run_dir(spark, "connected_components")
@@ -109,8 +121,9 @@ def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataF
         f"{work}/round-0",
     )
     for round_no in count(1):
-        large = materialize(_large_star(current, f"{work}/large-minima-{round_no}"), f"{work}/large-{round_no}")
-        current = materialize(_small_star(large, f"{work}/small-minima-{round_no}"), f"{work}/round-{round_no}")
+        minima, other_minima, between = (f"{work}/{n}-{round_no}" if split_hot else None for n in ("minima", "other-minima", "between"))
+        large = _written(_large_star(current, minima), between)
+        current = materialize(_small_star(large, other_minima), f"{work}/round-{round_no}")
         if _is_star_forest(current):
             break
     return nodes.join(current, nodes["id"] == current["src"], "left").select(
