@@ -235,7 +235,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         f"{work}/firsts",
     )
     roots = materialize(
-        connected_components(hung.join(firsts, "band_key").select(F.col("class_id").alias("src"), "dst").distinct()),
+        connected_components(hung.join(firsts, "band_key").select(F.col("class_id").alias("src"), "dst").distinct(), split_hot=False),
         f"{work}/roots",
     )
     nodes = materialize(_nodes(classes.select("class_id", "n_shingles"), roots, percent), f"{work}/nodes")
@@ -255,7 +255,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         .groupBy("root", "pair")
         .applyInArrow(_link_nodes(shingle_words, percent), "src bigint, dst bigint")
     )
-    linked = materialize(connected_components(found.distinct()), f"{work}/components")
+    linked = materialize(connected_components(found.distinct(), split_hot=False), f"{work}/components")
     named = materialize(
         classes.select(*key, "class_id")
         .join(linked, F.col("class_id") == F.col("id"), "left")
