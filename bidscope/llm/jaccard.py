@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from bidscope.llm.words import mix, multipliers, shingles, text_parts, word_hashes
 from bidscope.operators.identity import connected_components
+from bidscope.operators.joins import join_groups
 from bidscope.session import materialize, run_dir
 
 ROWS_PER_BAND = 4
@@ -207,9 +208,9 @@ def _nodes(classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     weight = placed.groupBy("root").agg(F.sum("n_shingles").alias("weight"))
     step = math.log(100 / percent) if percent < 100 else 1.0
     light = F.col("weight") <= NODE_SHINGLES
-    banded = placed.join(weight, "root").withColumn("band", F.when(light, 0).otherwise(F.floor(F.log("n_shingles") / step)))
+    banded = join_groups(placed, weight, ["root"]).withColumn("band", F.when(light, 0).otherwise(F.floor(F.log("n_shingles") / step)))
     bands = banded.groupBy("root", "band").agg(F.ceil(F.sum("n_shingles") / NODE_SHINGLES).alias("parts"))
-    return banded.join(bands, ["root", "band"]).select(
+    return join_groups(banded, bands, ["root", "band"]).select(
         "class_id", "root", "band", F.pmod(F.xxhash64("class_id"), "parts").alias("part")
     )
 
@@ -235,7 +236,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         f"{work}/firsts",
     )
     roots = materialize(
-        connected_components(hung.join(firsts, "band_key").select(F.col("class_id").alias("src"), "dst").distinct(), split_hot=False),
+        connected_components(hung.join(firsts, "band_key").select(F.col("class_id").alias("src"), "dst").distinct()),
         f"{work}/roots",
     )
     nodes = materialize(_nodes(classes.select("class_id", "n_shingles"), roots, percent), f"{work}/nodes")
@@ -255,7 +256,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
         .groupBy("root", "pair")
         .applyInArrow(_link_nodes(shingle_words, percent), "src bigint, dst bigint")
     )
-    linked = materialize(connected_components(found.distinct(), split_hot=False), f"{work}/components")
+    linked = materialize(connected_components(found.distinct()), f"{work}/components")
     named = materialize(
         classes.select(*key, "class_id")
         .join(linked, F.col("class_id") == F.col("id"), "left")
