@@ -6,11 +6,10 @@ component of that relation, labelled by its smallest ID (code-point order).
 Components are found with the alternating large-star / small-star algorithm
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
 which converges in O(log² n) rounds rather than the graph's diameter. Every
-step is a ``groupBy().min()`` plus an equi-join, never a neighbour list. The
-minima are written before the join: both its sides are then plain shuffles, so
-adaptive execution can split a placeholder ID that a large share of all records
-holds (an all-zero imei). Each round is written as a table in the shared folder, so
-lineage stays short and a lost executor only repeats one round.
+step is a ``groupBy().min()`` plus an equi-join, never a neighbour list. The join
+(``join_groups``) lets adaptive execution split a placeholder ID that a large share
+of all records holds (an all-zero imei). Each round is written as a table in the
+shared folder, so lineage stays short and a lost executor only repeats one round.
 
 Profile data never enters the loop: tags and metrics are first summed per
 record anchor (its first ID), then joined to the labels once.
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from bidscope.functions.ids import NO_ID_PLACEHOLDER, id_list, primary_id
 from bidscope.functions.text import blank_sql
 from bidscope.functions.metrics import FUNNEL_METRICS_SQL, METRIC_INPUT_COLUMNS, merge_partial_funnel_aggs, partial_funnel_aggs
+from bidscope.operators.joins import join_groups
 from bidscope.operators.tags import record_tags, record_tags_sql
 from bidscope.schema import ID_COLUMNS
 from bidscope.session import materialize, run_dir
@@ -61,22 +61,18 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def _written(df: DataFrame, path: str | None) -> DataFrame:
-    return materialize(df, path) if path else df
-
-
-def _large_star(edges: DataFrame, path: str | None) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
     d = _both_directions(edges)
-    m = _written(d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), path)
-    return d.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
+    m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return join_groups(d.where(F.col("v") > F.col("u")), m, ["u"]).select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
 
 
-def _small_star(edges: DataFrame, path: str | None) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     d = _both_directions(edges).where(F.col("v") < F.col("u"))
-    m = _written(d.groupBy("u").agg(F.min("v").alias("m")), path)
-    leaves = d.join(m, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    m = d.groupBy("u").agg(F.min("v").alias("m"))
+    leaves = join_groups(d, m, ["u"]).where(F.col("v") != F.col("m")).select(F.col("v").alias("src"), F.col("m").alias("dst"))
     centre = m.select(F.col("u").alias("src"), F.col("m").alias("dst"))
     return leaves.union(centre).distinct()
 
@@ -84,10 +80,6 @@ def _small_star(edges: DataFrame, path: str | None) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every source has one target and no target is a source: each component is a star.
 
-    ``split_hot`` writes each round's minima before they are joined, so that a
-    node with a large share of all edges is split over tasks. It costs three more
-    small tables a round, which graphs without such nodes don't need.
-
     One aggregate over node degrees answers both questions in a single job.
     """
     ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inc")).union(
@@ -97,7 +89,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inc") > 0))).limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, work_dir: str | None = None, split_hot: bool = True) -> DataFrame:
+def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
     """``(id, person_id)`` for every node of an undirected edge list ``(src, dst)``.
 
     ``person_id`` is the smallest node of the component. Self-loops only
@@ -105,10 +97,6 @@ def connected_components(edges: DataFrame, work_dir: str | None = None, split_ho
     folder in the shared checkpoint folder by default) and read back, which
     cuts lineage without computing the round twice. Rounds go on until every
     component is a star.
-
-    ``split_hot`` writes each round's minima before they are joined, so that a
-    node with a large share of all edges is split over tasks. It costs three more
-    small tables a round, which graphs without such nodes don't need.
     """
     spark = edges.sparkSession
     work = work_dir or run_dir(spark, "connected_components")
@@ -121,9 +109,7 @@ def connected_components(edges: DataFrame, work_dir: str | None = None, split_ho
         f"{work}/round-0",
     )
     for round_no in count(1):
-        minima, other_minima, between = (f"{work}/{n}-{round_no}" if split_hot else None for n in ("minima", "other-minima", "between"))
-        large = _written(_large_star(current, minima), between)
-        current = materialize(_small_star(large, other_minima), f"{work}/round-{round_no}")
+        current = materialize(_small_star(_large_star(current)), f"{work}/round-{round_no}")
         if _is_star_forest(current):
             break
     return nodes.join(current, nodes["id"] == current["src"], "left").select(

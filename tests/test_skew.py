@@ -44,3 +44,28 @@ def test_placeholder_hub_components_and_weights(spark):
     members = labels.where(F.col("person_id") == hub).count()
     assert members > 1
     assert labels.count() == labels.select("id").distinct().count()
+
+
+def test_star_joins_split_a_dominant_id(spark):
+    """With thresholds lowered to the size of the test, both joins of a round spread one ID's edges over tasks."""
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {name: spark.conf.get(name, None) for name in low}
+    # The hub is the smallest node of the first step and the largest of the second.
+    edges = spark.range(60_000, numPartitions=8).select(
+        F.when(F.col("id") % 5 > 0, F.lit("hub")).otherwise(F.concat(F.lit("k"), F.col("id") % 999)).alias("hub"), F.col("id").cast("string").alias("leaf")
+    )
+    try:
+        for name, value in low.items():
+            spark.conf.set(name, value)
+        for step, prefix in ((identity._large_star, "z"), (identity._small_star, "a")):
+            star = step(edges.select(F.concat(F.lit(prefix), "leaf").alias("src"), F.col("hub").alias("dst")))
+            star.collect()
+            assert "skew=true" in star._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
