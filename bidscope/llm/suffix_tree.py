@@ -3,22 +3,25 @@
 A text is its words (A-Z lower-cased) and one closing end symbol. The root of
 the tree is the smoothed unigram distribution: ``(c + 0.5) / (N + 0.5 (V + 1))``
 for a word seen ``c`` times among ``N`` training symbols of ``V`` kinds. Deeper
-states are contexts of one or more preceding words. The tree grows one level at
-a time: a run of words is counted when its parts were kept one level higher, and
-kept when it makes up ``MIN_SHARE`` of all training symbols. At most
-``1 / MIN_SHARE`` runs can pass at each level, whatever the size of the corpus,
-so the kept tree, and only that, is sent to every task. A context becomes a state
-when its next-word distribution diverges enough from that of the next shorter
-context.
+states are contexts of one or more preceding words. The tree grows one word at a
+time, for as long as that adds states: a context becomes a state when its
+next-word distribution diverges enough from that of the next shorter context,
+which is a state itself. Runs of words count from ``MIN_COUNT`` occurrences up,
+whatever the size of the corpus. A state whose next words are nearly certain
+isn't grown further, because no longer context could diverge enough from it.
 
 A state gives the share ``(c - DISCOUNT) / c(context)`` to each of its runs and
 leaves the rest to the next shorter context, scaled so that everything sums to
 one. Every symbol is scored in the longest suffix that is a state.
 
-Words below ``MIN_SHARE`` are never sent to tasks: their counts are joined to
-the documents that hold them in Spark. Null texts count as empty ones, which hold
-just the end symbol. Repeated rows are scored each on its own and count each
-time in training.
+That score is a sum of one weight per run of words that ends at the symbol, so
+the whole tree is one written table of weights. The ``SENT`` most frequent ones
+at most go to every task, which also keeps hot keys out of the shuffle; the
+others are joined to the texts by key. Bitmaps of fixed size spare most runs
+without a weight the way through the shuffle. They only ever let too much through.
+
+Null texts count as empty ones, which hold just the end symbol. Repeated rows are
+scored each on its own and count each time in training.
 """
 
 from __future__ import annotations
@@ -35,43 +38,37 @@ from pyspark.sql import functions as F
 from bidscope.llm.words import mix, text_parts, word_hashes
 from bidscope.session import materialize, run_dir
 
-ID_BITS = 20
-MIN_SHARE = 2.0**-ID_BITS
-CONTEXT_WORDS = 2
+MIN_COUNT = 2
 DISCOUNT = 0.75
 DIVERGENCE = 10.0
+SENT = 1 << 21
+MAP_BITS = 27
 END = np.uint64(0x0DD00E4D0DD00E4D)
 FLUSH = 1 << 21
+_RADIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass
-class Runs:
-    """Kept runs of one length, by position in ``keys`` (mixed and sorted).
-
-    ``log_p`` is the log10 probability of a run's last word after the words
-    before it. ``rest`` is the log10 weight that a run, as a context, leaves to
-    the next shorter context; NaN where it is no state. ``last`` is the id of its last word.
-    """
+class Weights:
+    """Weights by position in ``keys`` (mixed and sorted); ``base`` is 0 for all but single words."""
 
     keys: np.ndarray
-    n: np.ndarray
-    log_p: np.ndarray
-    rest: np.ndarray
+    base: np.ndarray
+    score: np.ndarray
     shift: np.uint64
     first: np.ndarray
-    last: np.ndarray | None = None
 
     @staticmethod
-    def of(keys: np.ndarray, n: np.ndarray) -> Runs:
+    def of(keys: np.ndarray, base: np.ndarray, score: np.ndarray) -> Weights:
         order = np.argsort(keys)
-        keys, n = keys[order], n[order]
+        keys = keys[order]
         bits = max(4, (2 * len(keys)).bit_length())
         shift = np.uint64(64 - bits)
         first = np.searchsorted(keys >> shift, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
-        return Runs(keys, n, np.zeros(len(keys)), np.full(len(keys), np.nan), shift, first)
+        return Weights(keys, base[order], score[order], shift, first)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """Position of each key, -1 where it was not kept."""
+        """Position of each key, -1 where there is none."""
         out = np.full(len(keys), -1, np.int64)
         slot = (keys >> self.shift).astype(np.int64)
         at, end = self.first[slot], self.first[slot + 1]
@@ -86,148 +83,189 @@ class Runs:
         return out
 
 
-def _longer(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix((context.astype(np.uint64) << np.uint64(ID_BITS)) | word.astype(np.uint64))
+def _bitmap(keys: DataFrame) -> np.ndarray | None:
+    """Which leading ``MAP_BITS`` bits occur among the keys, in words of 64; None without keys."""
+    slot = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))")
+    found = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    if not found.num_rows:
+        return None
+    out = np.zeros(1 << (MAP_BITS - 6), np.uint64)
+    out[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys >> np.uint64(64 - MAP_BITS)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _before(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The id at the place before each, -1 at the start of a text."""
-    out = np.empty_like(ids)
-    out[1:] = ids[:-1]
-    out[offsets[:-1]] = -1
+def _before(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The key at the place before each, 0 at the start of a text."""
+    out = np.empty_like(keys)
+    out[1:] = keys[:-1]
+    out[offsets[:-1]] = 0
     return out
 
 
+def _joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Keys of runs from those of all words but the last and all but the first; 0 where a text has no such run."""
+    return np.where(context == 0, np.uint64(0), mix(context * _RADIX + shorter))
+
+
 def _symbols(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = word_hashes(part.column("text"))
     return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
-def _descend(runs: Runs, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    out = np.full(len(word), -1, np.int64)
-    both = np.flatnonzero((context >= 0) & (word >= 0))
-    out[both] = runs.find(_longer(context[both], word[both]))
-    return out
-
-
 class _Counter:
-    """Occurrences of 64-bit keys, given out as a batch whenever they outgrow ``FLUSH`` entries."""
+    """Occurrences of runs, given out as a batch whenever they outgrow ``FLUSH`` entries."""
 
     def __init__(self):
-        self.keys, self.n = [], []
+        self.parts, self.size = [], 0
 
-    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found, n = np.unique(keys, return_counts=True)
-        self.keys.append(found)
-        self.n.append(n)
-        if sum(map(len, self.keys)) > FLUSH:
+    def add(self, keys: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys, at, n = np.unique(keys, return_index=True, return_counts=True)
+        self.parts.append((keys, context[at], shorter[at], n))
+        self.size += len(keys)
+        if self.size > FLUSH:
             self.merge()
-            if len(self.keys[0]) > FLUSH // 2:
+            if self.size > FLUSH // 2:
                 yield from self.take()
 
     def merge(self) -> None:
-        keys, at = np.unique(np.concatenate(self.keys), return_inverse=True)
-        self.keys, self.n = [keys], [np.bincount(at, np.concatenate(self.n), len(keys)).astype(np.int64)]
+        keys, context, shorter, n = (np.concatenate(c) for c in zip(*self.parts, strict=True))
+        keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        self.parts = [(keys, context[first], shorter[first], np.bincount(at, n, len(keys)).astype(np.int64))]
+        self.size = len(keys)
 
     def take(self) -> Iterator[pa.RecordBatch]:
-        if self.keys:
+        if self.parts:
             self.merge()
-            yield pa.RecordBatch.from_arrays([pa.array(self.keys[0].view(np.int64)), pa.array(self.n[0])], names=["key", "n"])
-            self.keys, self.n = [], []
+            _, context, shorter, n = self.parts[0]
+            yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(shorter.view(np.int64)), pa.array(n)], names=["context", "shorter", "n"])
+            self.parts, self.size = [], 0
 
 
-def _count(tree):
-    """Counts words where ``tree`` is None, else the runs that are one word longer than its longest."""
+def _count(length: int, maps=None):
+    """Counts the runs that are one word longer than ``length``.
+
+    ``maps`` holds the repeated pairs of words, and the runs of ``length`` words whose
+    contexts are to grow; without it all runs count. Words and pairs are counted in
+    full, so only from three words up are the contexts counted too, with 0 for ``shorter``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter()
         for part in text_parts(batches):
-            symbols, offsets = _symbols(part)
-            if tree is None:
-                yield from counter.add(symbols)
+            keys, offsets = _symbols(part)
+            if length == 0:
+                yield from counter.add(keys, keys, np.zeros_like(keys))
                 continue
-            levels = tree.value
-            word = ids = levels[0].find(symbols)
-            for runs in levels[1:]:
-                ids = _descend(runs, _before(ids, offsets), word)
-            context = _before(ids, offsets)
-            both = (context >= 0) & (word >= 0)
-            yield from counter.add((context[both].astype(np.uint64) << np.uint64(ID_BITS)) | word[both].astype(np.uint64))
+            twice = np.ones(len(keys), bool)
+            for k in range(1, length):
+                keys = _joined(_before(keys, offsets), keys)
+                if k == 1:
+                    pair = _in(maps.value[0], keys)
+                    twice = pair.copy()
+                else:
+                    twice[k - 1 :] &= pair[: len(pair) - k + 1]
+            context = _before(keys, offsets)
+            runs = np.flatnonzero((context != 0) & np.concatenate([[False], twice[:-1]]))
+            if length > 2:
+                yield from counter.add(context[runs], context[runs], np.zeros(len(runs), np.uint64))
+            if maps is not None:
+                runs = runs[_in(maps.value[1], keys[runs])]
+            yield from counter.add(_joined(context[runs], keys[runs]), context[runs], keys[runs])
         yield from counter.take()
 
     return run
 
 
-def _grow(levels: list[Runs], keys: np.ndarray, n: np.ndarray) -> Runs:
-    """The next level from its counted runs; marks the contexts one level higher that become states."""
-    above = levels[-1]
-    runs = Runs.of(mix(keys), n)
-    at = runs.find(mix(keys))
-    context, word = (keys >> np.uint64(ID_BITS)).astype(np.int64), (keys & np.uint64((1 << ID_BITS) - 1)).astype(np.int64)
-    shorter = word
-    if len(levels) > 1:
-        shorter = _descend(above, above.last[context], word)
-    known = shorter >= 0
-    fallback = np.where(known, above.log_p[shorter], levels[0].log_p[word])
-    share = (n - DISCOUNT) / above.n[context]
-    kept, held = np.bincount(context, share, len(above.n)), np.bincount(context, 10.0**fallback, len(above.n))
-    gain = np.bincount(context, n * np.log(share / 10.0**fallback), len(above.n))
-    state = (gain >= DIVERGENCE) & (kept < 1) & (held < 1)
-    above.rest[state] = np.log10((1 - kept[state]) / (1 - held[state]))
-    runs.log_p[at] = np.where(state[context], np.log10(share), fallback)
-    runs.last = np.empty(len(keys), np.int64)
-    runs.last[at] = word
-    return runs
-
-
-def log_probabilities(levels: list[Runs], symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(log10 probability of each symbol, its word id)``; the unigram part is left out for words without an id."""
-    word = ids = levels[0].find(symbols)
-    log_p = np.where(word >= 0, levels[0].log_p[word] if len(levels[0].n) else 0.0, 0.0)
-    for shorter, runs in zip(levels, levels[1:], strict=False):
-        context = _before(ids, offsets)
-        ids = _descend(runs, context, word)
-        state = np.flatnonzero((context >= 0) & ~np.isnan(shorter.rest[context] if len(shorter.n) else np.full(len(context), np.nan)))
-        hit = ids[state] >= 0
-        log_p[state] = np.where(hit, runs.log_p[ids[state]] if len(runs.n) else 0.0, shorter.rest[context[state]] + log_p[state])
-    return log_p, word
-
-
-_PARTIAL = "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-
-
-def _score(tree):
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, shorter = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "shorter"))
+        keys = np.where(shorter == 0, context, _joined(context, shorter))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], names=["key", *batch.schema.names])
+
+
+def _grow(runs: DataFrame, totals: DataFrame, above: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(states, their runs)`` among the contexts of counted runs.
+
+    ``totals(context, total)`` says how often contexts occur, ``above(key, log_p)``
+    how likely the last word of a run is in the next shorter context.
+    """
+    shares = runs.join(totals, "context").join(above.select(F.col("key").alias("shorter"), F.col("log_p").alias("fallback")), "shorter")
+    shares = materialize(shares.withColumn("share", (F.col("n") - DISCOUNT) / F.col("total")).drop("shorter"), f"{path}/shares")
+    held = F.pow(F.lit(10.0), "fallback")
+    sums = shares.groupBy("context").agg(
+        F.max("total").alias("n"),
+        F.sum("share").alias("kept"),
+        F.sum(held).alias("held"),
+        F.sum(F.col("n") * F.log(F.col("share") / held)).alias("gain"),
+        F.sum(-F.col("n") * F.log("share")).alias("open"),
+    )
+    states = sums.where((F.col("gain") >= DIVERGENCE) & (F.col("kept") < 1) & (F.col("held") < 1))
+    rest = F.log10((1 - F.col("kept")) / (1 - F.col("held"))).alias("rest")
+    states = materialize(states.select("context", "n", rest, (F.col("open") >= DIVERGENCE).alias("grows")), f"{path}/states")
+    log_p = F.log10("share")
+    own = shares.join(states.drop("n"), "context").select("key", "n", log_p.alias("log_p"), (log_p - F.col("fallback") - F.col("rest")).alias("score"), "grows")
+    return states, materialize(own, f"{path}/runs")
+
+
+_PARTIAL = "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, others array<bigint>"
+
+
+def _score(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
+        sent, others, length, unseen = model.value
         for part in text_parts(batches):
-            symbols, offsets = _symbols(part)
-            log_p, word = log_probabilities(tree.value, symbols, offsets)
-            known = word >= 0
-            unigram = np.where(known, tree.value[0].log_p[word] if known.any() else 0.0, 0.0)
-            rare = np.concatenate([[0], np.cumsum(~known)])[offsets]
+            keys, offsets = _symbols(part)
             rows = len(offsets) - 1
+            text = np.repeat(np.arange(rows), np.diff(offsets))
+            known, base, score = np.zeros(rows), unseen * np.diff(offsets), unseen * np.diff(offsets)
+            asked = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            for _ in range(length):
+                at = sent.find(keys)
+                hit = np.flatnonzero(at >= 0)
+                known += np.bincount(text[hit], sent.base[at[hit]] > 0, rows)
+                base += np.bincount(text[hit], sent.base[at[hit]], rows)
+                score += np.bincount(text[hit], sent.score[at[hit]], rows)
+                if others is not None:
+                    more = np.flatnonzero((at < 0) & (keys != 0) & _in(others, keys))
+                    asked.append((text[more], keys[more]))
+                keys = _joined(_before(keys, offsets), keys)
+            owner, key = (np.concatenate(c) for c in zip(*asked, strict=True))
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").cast(pa.int64()),
                     part.column("held_out"),
                     pa.array(np.arange(row, row + rows)),
                     pa.array(np.diff(offsets)),
-                    pa.array(np.diff(offsets) - np.diff(rare)),
-                    pa.array(np.add.reduceat(unigram, offsets[:-1])),
-                    pa.array(np.add.reduceat(log_p, offsets[:-1])),
-                    pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(symbols[~known].view(np.int64))),
+                    pa.array(known.astype(np.int64)),
+                    pa.array(base),
+                    pa.array(score),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(key[np.argsort(owner, kind="stable")].view(np.int64))),
                 ],
-                names=["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "rare"],
+                names=["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "others"],
             )
             row += rows
 
     return run
 
 
-def _collected(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Counted keys from ``least`` up; ``1 / MIN_SHARE`` rows at most."""
-    kept = counts.where(F.col("n") >= least).toArrow()
-    return kept.column("key").to_numpy().view(np.uint64), kept.column("n").to_numpy()
+def _least_sent(weights: DataFrame) -> int:
+    """The count from which on weights are sent to tasks: a power of two that ``SENT`` of them reach at most."""
+    sizes = weights.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().orderBy(F.desc("size")).collect()
+    least, sent = 1 << 62, 0
+    for size, n in sizes:
+        sent += n
+        if sent > SENT:
+            break
+        least = 1 << size
+    return least
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -245,32 +283,48 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     )
     training = texts.where(~F.col("held_out")).select("text")
 
-    def summed(tree) -> DataFrame:
-        return training.mapInArrow(_count(tree), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    def counted(length: int, least: int, maps=None) -> DataFrame:
+        rows = training.mapInArrow(_count(length, maps), "context bigint, shorter bigint, n bigint")
+        rows = rows.groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        return materialize(rows.mapInArrow(_keyed, "key bigint, context bigint, shorter bigint, n bigint"), f"{work}/{length}/counted")
 
-    counts = materialize(summed(None), f"{work}/words")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    words = counted(0, 1)
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     norm = total + 0.5 * (kinds + 1)
-    least = max(1.0, total * MIN_SHARE)
-    levels = [Runs.of(*_collected(counts, least))]
-    levels[0].log_p = np.log10((levels[0].n + 0.5) / norm)
-    levels[0].last = np.arange(len(levels[0].n))
-    for _ in range(CONTEXT_WORDS):
-        levels.append(_grow(levels, *_collected(summed(spark.sparkContext.broadcast(levels)), max(2.0, least))))
-    scored = materialize(texts.mapInArrow(_score(spark.sparkContext.broadcast(levels)), _PARTIAL), f"{work}/scored")
-    rare = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(counts.where(F.col("n") < least), "key", "left")
+    above = words.select("key", F.log10((F.col("n") + 0.5) / F.lit(float(norm))).alias("log_p"))
+    seen = F.log10((F.col("n") + 0.5) / 0.5)
+    weights = words.select("key", "n", seen.alias("base"), seen.alias("score"))
+    runs, totals, length, pairs = counted(1, MIN_COUNT), words, 1, None
+    while True:
+        states, above = _grow(runs.where("shorter != 0"), totals.select(F.col("key").alias("context"), F.col("n").alias("total")), above, f"{work}/{length}")
+        for more in (states.select(F.col("context").alias("key"), "n", F.lit(0.0), "rest"), above.select("key", "n", F.lit(0.0), "score")):
+            weights = weights.union(more)
+        growing = _bitmap(above.where("grows"))
+        if growing is None:
+            break
+        pairs = _bitmap(runs) if pairs is None else pairs
+        length += 1
+        shorter, runs = runs, counted(length, MIN_COUNT, spark.sparkContext.broadcast((pairs, growing)))
+        totals = runs.where("shorter = 0") if length > 2 else shorter
+    weights = weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("score").alias("score"))
+    weights = materialize(weights, f"{work}/weights")
+    least = _least_sent(weights)
+    sent, others = weights.where(F.col("n") >= least).drop("n").toArrow(), weights.where(F.col("n") < least)
+    columns = [sent.column(c).to_numpy() for c in ("key", "base", "score")]
+    model = Weights.of(columns[0].view(np.uint64), *columns[1:]), _bitmap(others), length + 1, float(np.log10(0.5 / norm))
+    scored = materialize(texts.mapInArrow(_score(spark.sparkContext.broadcast(model)), _PARTIAL), f"{work}/scored")
+    rest = (
+        scored.select("row", F.explode("others").alias("key"))
+        .join(others.select("key", "base", F.col("score").alias("more")), "key")
         .groupBy("row")
-        .agg(F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(norm)))).alias("log_p"))
+        .agg(F.count_if(F.col("base") > 0).alias("known"), F.sum("base").alias("base"), F.sum("more").alias("more"))
     )
-    more = F.coalesce("log_p", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rest, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"),
+        (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
     )

@@ -124,6 +124,24 @@ def test_suffix_tree_base_is_exact_and_contexts_help(spark, docs, corpus, nothin
     assert suffix_tree.score_texts(nothing, held_out).count() == 0
 
 
+def test_suffix_tree_uses_long_contexts_and_rare_runs(spark, monkeypatch):
+    rng = random.Random(8)
+    following = {c: rng.choice("abcd") for c in itertools.product("abcd", repeat=3)}
+    texts = []
+    for _ in range(40):
+        words = [rng.choice("abcd") for _ in range(3)]
+        while len(words) < 300:
+            words.append(following[tuple(words[-3:])] if rng.random() < 0.8 else rng.choice("abcd"))
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") % 4 == 1).collect()}
+    # Three words tell the next one in 85 of 100 places, which is 0.26 a word; two words leave more open.
+    assert sum(r.score for r in rows.values()) > -0.35 * 300 * len(rows)
+    monkeypatch.setattr(suffix_tree, "SENT", 3)
+    for r in suffix_tree.score_texts(docs, F.col("doc_id") % 4 == 1).collect():
+        assert (r.n_known, round(r.base_score, 6), round(r.score, 6)) == (rows[r.doc_id].n_known, round(rows[r.doc_id].base_score, 6), round(rows[r.doc_id].score, 6))
+
+
 def test_toxicity_tells_held_out_texts_apart(spark, nothing):
     rng = random.Random(2)
     syllables = ["an", "the", "er", "on", "re", "ti", "es", "or", "te", "of", "ed", "is"]
