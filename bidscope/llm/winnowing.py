@@ -164,8 +164,12 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that share no span with ``items``, with all their columns."""
-    found = shared_spans(docs, items).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct()
+    """The rows of ``docs`` that share no ``SPAN`` words in a row with ``items``, with all their columns.
+
+    Shorter items reject nothing: their few words occur in clean documents too.
+    """
+    whole = items.where(F.size(word_list(F.col("text"))) >= SPAN)
+    found = shared_spans(docs, whole).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct()
     found = materialize(found, f"{run_dir(docs.sparkSession, 'winnowing')}/documents")
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
     return docs.join(found, docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(text) == F.col("hit_hash")), "left_anti")

@@ -198,3 +198,11 @@ def test_contamination_equals_plain_search(spark, docs, corpus, nothing, monkeyp
     assert sorted(map(tuple, winnowing.contamination(docs, tests).collect()), key=str) == sorted(expected, key=str)
     assert winnowing.contamination(nothing, tests).count() == 0
     assert winnowing.contamination(docs, tests.where("false")).where("contaminated").count() == 0
+
+
+def test_short_items_reject_no_documents(spark):
+    words = "one two three four five six seven eight nine ten eleven".split()
+    docs = spark.createDataFrame([(1, "a text with one two in it"), (2, "x " + " ".join(words[1:]) + " y"), (3, " ".join(words[:9]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two"), (2, " ".join(words)), (3, "text")], "item_id long, text string")
+    assert sorted(r.doc_id for r in winnowing.without_contaminated(docs, items).collect()) == [1, 3]
+    assert winnowing.without_contaminated(docs, items.where("item_id <> 2")).count() == 3
