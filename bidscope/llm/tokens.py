@@ -3,7 +3,8 @@
 Most words of a corpus repeat, so the merges of a piece are looked up in a cache
 of bounded size. Texts of Latin-1 characters are cut into pieces here, by the
 split rules of the two supported kinds of file; any other text, and any other
-kind of file, goes through the library's own pipeline. Both ways give equal ids.
+kind of file, goes through the library's own pipeline. So does a text that holds
+the string of an added token, such as an end mark. Both ways give equal ids.
 """
 
 from __future__ import annotations
@@ -48,15 +49,16 @@ class _Merged(dict):
 
 
 class Encoder:
-    """Encodes texts to 32-bit little-endian ids, without special tokens."""
+    """Encodes texts to 32-bit little-endian ids, as the library does by default but without adding special tokens."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         with open(path, encoding="utf-8") as file:
             rules = json.load(file)
         split, normal = rules.get("pre_tokenizer") or {}, rules.get("normalizer")
         self.lower = normal is not None
+        added = [re.escape(t["content"]) for t in rules.get("added_tokens") or []]
+        self.added = re.compile("|".join(added), re.IGNORECASE) if added else None
         self.pieces = None
         if split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space") and not normal:
             self.pieces = re.compile(_WITH_SPACE)
@@ -66,7 +68,7 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four bytes each."""
-        if self.pieces is None or not (text.isascii() or _latin(text)):
+        if self.pieces is None or not (text.isascii() or _latin(text)) or self.added and self.added.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self.lower:
             text = text.lower()

@@ -15,12 +15,11 @@ from bidscope.session import run_dir
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 # Made-up texts with odd characters, special-token strings and white space of many kinds.
-TEXTS = [None, "", " ", "Don't STOP  me\n\n now 123", "İstanbul ΑΣ á b", "<|endoftext|> é\xa0ß\x85x\x1cy", "a" * 5000, "word " * 3000, "word " * 3000, "x\x00y ½"]
+TEXTS = [None, "", " ", "Don't STOP  me\n\n now 123", "İstanbul ΑΣ á b", "<|endoftext|> é\xa0ß\x85x\x1cy", "a" * 5000, "word " * 3000, "word " * 3000, "x\x00y ½", "a b<|endoftext|>c <|ENDOFTEXT|> d"]
 
 
 def ids_of(name: str, text: str | None, closing: int) -> bytes:
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, name))
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, closing], "<u4").tobytes()
 
 
