@@ -9,7 +9,8 @@
    chain before it, less a cost for the words skipped on either side.
 4. Each chain is aligned on the words themselves, from its first match outward.
    Differing words are skipped where the texts meet again soon after; the
-   alignment ends where it stops paying.
+   alignment ends where it stops paying, and the next one starts at the chain's
+   next match. Every part of an alignment that is long and equal enough is kept.
 
 A passage counts from ``MIN_WORDS`` words up, ``MIN_SAME`` percent of them equal. Null
 and short texts have no passages. One word or phrase repeated many times in a row
@@ -40,6 +41,7 @@ MEET = 3
 DROP = 20
 MARGIN = WINDOW + SEED
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_CHAIN = "doc_id bigint, source_id bigint, x0 int, x1 int, y0 int, y1 int, x array<int>, y array<int>"
 _PASSAGE = "doc_id bigint, start int, n_words int, source_id bigint, source_start int, source_words int, same int"
 
 
@@ -88,8 +90,8 @@ class Fenwick:
         return found
 
 
-def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """``(first x, last x, first y, last y)`` of the best chains of matches; each match is in one at most.
+def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[list[int], list[int]]]:
+    """``(places x, places y)`` of the matches in the best chains; each match is in one at most.
 
     Neighbouring matches on one diagonal are a single run of the chain.
     """
@@ -97,11 +99,11 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
     x, y = x[order], y[order]
     cut = np.flatnonzero((np.diff(y - x) != 0) | (np.diff(x) > MAX_GAP)) + 1
     heads, tails = np.concatenate([[0], cut]), np.concatenate([cut, [len(x)]]) - 1
-    runs = sorted(zip(x[heads].tolist(), x[tails].tolist(), y[heads].tolist(), y[tails].tolist(), strict=True))
+    runs = sorted(zip(x[heads].tolist(), x[tails].tolist(), y[heads].tolist(), y[tails].tolist(), heads.tolist(), tails.tolist(), strict=True))
     ranks = {v: i for i, v in enumerate(sorted({r[k] for r in runs for k in (2, 3)}))}
     tree, score, before = Fenwick(len(ranks)), [], []
     waiting = sorted(range(len(runs)), key=lambda i: runs[i][1], reverse=True)
-    for i, (x0, x1, y0, _) in enumerate(runs):
+    for i, (x0, x1, y0, *_) in enumerate(runs):
         while waiting and runs[waiting[-1]][1] < x0:
             j = waiting.pop()
             tree.put(ranks[runs[j][3]], score[j] + GAP_COST * (runs[j][1] + runs[j][3]), j)
@@ -118,20 +120,24 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
             path.append(runs[at])
             at = before[at]
         if path:
-            found.append((path[-1][0], path[0][1], path[-1][2], path[0][3]))
+            at = np.concatenate([np.arange(r[4], r[5] + 1) for r in reversed(path)])
+            found.append((x[at].tolist(), y[at].tolist()))
     return found
 
 
-def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """``(words of a, words of b, equal words)`` of the best alignment that starts at both beginnings."""
-    i = j = same = 0
-    score, best = 0, (0, 0, 0, 0)
+def _extend(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """``(place in a, place in b, words)`` of the equal runs in the best alignment that starts at both beginnings."""
+    i = j = score = best = kept = 0
+    runs = []
     while i < len(a) and j < len(b):
         n = min(len(a) - i, len(b) - j)
         differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
         run = int(differ[0]) if len(differ) else n
-        i, j, same, score = i + run, j + run, same + run, score + run
-        best = max(best, (score, i, j, same))
+        if run:
+            runs.append((i, j, run))
+        i, j, score = i + run, j + run, score + run
+        if score >= best:
+            best, kept = score, len(runs)
         x, y = a[i : i + MAX_GAP], b[j : j + MAX_GAP]
         if len(x) < MEET or len(y) < MEET:
             break
@@ -144,16 +150,40 @@ def _extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
             break
         nearest = int(np.argmin(np.maximum(p, q) * 100 + p + q))
         i, j, score = i + int(p[nearest]), j + int(q[nearest]), score - int(max(p[nearest], q[nearest]))
-        if score < best[0] - DROP:
+        if score < best - DROP:
             break
-    return best[1:]
+    return runs[:kept]
+
+
+def _parts(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """``(from a, to a, from b, to b, equal words)`` of every part of an alignment that counts and lies in no larger one."""
+    a, b, n = np.array(runs, np.int64).reshape(-1, 3).T
+    sums, found, reached = np.concatenate([[0], np.cumsum(n)]), [], -1
+    for s in range(len(n)):
+        t = np.arange(max(s, reached + 1), len(n))
+        own, other, same = a[t] + n[t] - a[s], b[t] + n[t] - b[s], sums[t + 1] - sums[s]
+        good = np.flatnonzero((own >= MIN_WORDS) & (same * 100 >= MIN_SAME * np.maximum(own, other)))
+        if len(good):
+            k = good[-1]
+            reached = int(t[k])
+            found.append((int(a[s]), int(a[s] + own[k]), int(b[s]), int(b[s] + other[k]), int(same[k])))
+    return found
+
 
+def align(a: np.ndarray, b: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int, int]]:
+    """The parts that count in the alignments of two word lists through a chain of places where they are equal.
 
-def align(a: np.ndarray, b: np.ndarray, at_a: int, at_b: int) -> tuple[int, int, int, int, int]:
-    """Spans of two word lists that align through a place where they are equal, and the number of equal words."""
-    right = _extend(a[at_a:], b[at_b:])
-    left = _extend(a[:at_a][::-1], b[:at_b][::-1])
-    return at_a - left[0], at_a + right[0], at_b - left[1], at_b + right[1], left[2] + right[2]
+    The next alignment starts at the first match after the end of the one before.
+    """
+    found, end_a, end_b = [], 0, 0
+    for x, y in matches:
+        if x >= end_a and y >= end_b:
+            left = [(x - i - n, y - j - n, n) for i, j, n in reversed(_extend(a[end_a:x][::-1], b[end_b:y][::-1]))]
+            runs = left + [(x + i, y + j, n) for i, j, n in _extend(a[x:], b[y:])]
+            if runs:
+                found += _parts(runs)
+                end_a, end_b = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
+    return found
 
 
 def _documents(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -176,9 +206,9 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = []
     for group in _documents(batches, ["doc_id", "source_id"]):
         ids = group.column("doc_id")[0].as_py(), group.column("source_id")[0].as_py()
-        for x0, x1, y0, y1 in chains(group.column("place").to_numpy(), group.column("source_place").to_numpy()):
-            if x1 - x0 + SEED + 2 * MARGIN >= MIN_WORDS:
-                out.append((*ids, x0, x1 + SEED, y0, y1 + SEED))
+        for x, y in chains(group.column("place").to_numpy(), group.column("source_place").to_numpy()):
+            if x[-1] - x[0] + SEED + 2 * MARGIN >= MIN_WORDS:
+                out.append((*ids, x[0], x[-1] + SEED, y[0], y[-1] + SEED, x, y))
         if len(out) > 10_000:
             yield _rows(out)
             out = []
@@ -186,7 +216,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rows(out: list[tuple]) -> pa.RecordBatch:
-    names, kinds = ("doc_id", "source_id", "x0", "x1", "y0", "y1"), [pa.int64()] * 2 + [pa.int32()] * 4
+    names, kinds = ("doc_id", "source_id", "x0", "x1", "y0", "y1", "x", "y"), [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.list_(pa.int32())] * 2
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names=list(names))
 
 
@@ -210,8 +240,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for r in batch.to_pylist():
             a, b = np.frombuffer(r["words"], np.uint64), np.frombuffer(r["source_words"], np.uint64)
             low_a, low_b = max(0, r["x0"] - MARGIN - MIN_WORDS), max(0, r["y0"] - MARGIN - MIN_WORDS)
-            a0, a1, b0, b1, same = align(a, b, r["x0"] - low_a, r["y0"] - low_b)
-            if a1 - a0 >= MIN_WORDS and same * 100 >= MIN_SAME * max(a1 - a0, b1 - b0):
+            for a0, a1, b0, b1, same in align(a, b, [(x - low_a, y - low_b) for x, y in zip(r["x"], r["y"], strict=True)]):
                 for column, value in zip(out, (r["doc_id"], low_a + a0, a1 - a0, r["source_id"], low_b + b0, b1 - b0, same), strict=True):
                     column.append(value)
         kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
@@ -236,7 +265,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     source = materialize(source, f"{work}/source")
     matches = shared.where("doc_id > source_id").join(source, "seed").select("doc_id", "source_id", "place", "source_place")
     dealt = matches.repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id", "place", "source_place")
-    chained = materialize(dealt.mapInArrow(_chain, "doc_id bigint, source_id bigint, x0 int, x1 int, y0 int, y1 int"), f"{work}/chained")
+    chained = materialize(dealt.mapInArrow(_chain, _CHAIN), f"{work}/chained")
     spans = chained.select(F.col("doc_id").alias("id"), F.col("x0").alias("a"), F.col("x1").alias("b")).union(chained.select("source_id", "y0", "y1"))
     asked = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     one = texts.join(asked, texts["doc_id"] == asked["id"]).select("doc_id", "text", "spans")
@@ -244,7 +273,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     own = words.toDF("doc_id", "x0", "x1", "words")
     other = words.toDF("source_id", "y0", "y1", "source_words")
     pairs = chained.join(own, ["doc_id", "x0", "x1"]).join(other, ["source_id", "y0", "y1"])
-    aligned = pairs.select("doc_id", "source_id", "x0", "y0", "words", "source_words").mapInArrow(_align, _PASSAGE)
+    aligned = pairs.select("doc_id", "source_id", "x0", "y0", "x", "y", "words", "source_words").mapInArrow(_align, _PASSAGE)
     return aligned.distinct()
 
 

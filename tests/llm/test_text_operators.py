@@ -110,6 +110,16 @@ def test_passages_find_every_shared_run_of_fifty_words(docs, corpus, nothing):
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_passages_keep_every_part_that_counts(spark):
+    new = (f"w{i}" for i in itertools.count())
+    take = lambda n: [next(new) for _ in range(n)]
+    a, b, c, d = take(50), take(20), take(60), take(100)
+    texts = [a + take(19) + b, a + take(19) + b, c + take(22) + d, c + take(22) + d]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.start, r.n_words, r.same) for r in passages.repeated_passages(docs).collect())
+    assert got == [(1, 0, 50, 50), (3, 0, 60, 60), (3, 82, 100, 100)] or got == [(1, 0, 50, 50), (3, 0, 182, 160)]
+
+
 def test_suffix_tree_base_is_exact_and_contexts_help(spark, docs, corpus, nothing):
     held_out = F.col("doc_id") % 4 == 1
     rows = suffix_tree.score_texts(docs, held_out).collect()
