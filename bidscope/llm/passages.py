@@ -4,6 +4,9 @@
    neighbours is a seed. Any ``SEED + WINDOW - 1`` equal words in a row hold one.
 2. Seeds are joined to the first document (smallest doc_id) that holds them, and not
    to each other: a passage in a million documents gives a million matches.
+   Parts of a long passage may each have a first document of their own. So longer
+   runs of words, up to whole passages, are joined to their first documents as well,
+   wherever seeds repeat.
 3. The matches between a document and a first document are chained: a Fenwick
    tree over places in the first document finds, for each run of matches, the best
    chain before it, less a cost for the words skipped on either side.
@@ -28,11 +31,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.llm.words import shingles, text_parts, word_hashes
+from bidscope.llm.words import bitmap, in_bitmap, mix, shingles, text_parts, word_hashes
 from bidscope.session import materialize, run_dir
 
 SEED = 6
 WINDOW = 10
+LONGER = (20, 41, 50)
 MIN_WORDS = 50
 MIN_SAME = 80
 GAP_COST = 0.5
@@ -40,6 +44,7 @@ MAX_GAP = 30
 MEET = 3
 DROP = 20
 MARGIN = WINDOW + SEED
+_RADIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _CHAIN = "doc_id bigint, source_id bigint, x0 int, x1 int, y0 int, y1 int, x array<int>, y array<int>"
 _PASSAGE = "doc_id bigint, start int, n_words int, source_id bigint, source_start int, source_words int, same int"
@@ -47,7 +52,10 @@ _PASSAGE = "doc_id bigint, start int, n_words int, source_id bigint, source_star
 
 def seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(hash, text number, place)`` of the seeds of each text that has a whole window."""
-    grams, ends = shingles(words, offsets, SEED)
+    return _least(*shingles(words, offsets, SEED))
+
+
+def _least(grams: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if len(grams) < WINDOW:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     text = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
@@ -69,6 +77,42 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _long_runs(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingles``, but from hashes of halves, and without the texts of fewer than ``n`` words."""
+    grams, k = words, 1
+    while k < n:
+        step = min(k, n - k)
+        grams, k = mix(grams[: max(0, len(grams) - step)] * _RADIX + grams[step:]), k + step
+    counts = np.maximum(0, np.diff(offsets) - n + 1)
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    return grams[np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], counts)], ends
+
+
+def _longer(repeated):
+    """Chosen runs of ``LONGER`` words that begin and end with repeated seeds; the low bits of a hash tell its length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches):
+            words, offsets = word_hashes(part.column("text"))
+            code, text, place = seeds(words, offsets)
+            again = in_bitmap(repeated.value, code)
+            marks = np.zeros(len(words) + 1, np.int64)
+            marks[offsets[text[again]] + place[again] + 1] = 1
+            marks = np.cumsum(marks)
+            for k, n in enumerate(LONGER):
+                code, text, place = _least(*_long_runs(words, offsets, n))
+                at = offsets[text] + place
+                ends = at + n - SEED + 1
+                held = (marks[at + WINDOW] > marks[at]) & (marks[ends] > marks[ends - WINDOW])
+                code = (code[held] & ~np.uint64(3)) | np.uint64(k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(code.view(np.int64)), part.column("doc_id").take(pa.array(text[held])), pa.array(place[held].astype(np.int32))],
+                    names=["seed", "doc_id", "place"],
+                )
+
+    return run
+
+
 class Fenwick:
     """Largest value and its owner among the first places, updated place by place."""
 
@@ -248,6 +292,16 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names=names)
 
 
+def _matches(found: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(repeated seeds, places that later documents share with the first one that holds a seed)``."""
+    first = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
+    first = materialize(first.select("seed", "source_id"), f"{path}/first")
+    shared = materialize(found.join(first, "seed"), f"{path}/shared")
+    source = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
+    source = materialize(source, f"{path}/source")
+    return first, shared.where("doc_id > source_id").join(source, "seed").select("seed", "doc_id", "source_id", "place", "source_place")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per passage of ``docs(doc_id, text)`` that an earlier document holds too.
 
@@ -257,13 +311,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     work = run_dir(docs.sparkSession, "passages")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id is not null and text is not null")
-    found = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, place int")
-    first = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
-    first = materialize(first.select("seed", "source_id"), f"{work}/first")
-    shared = materialize(found.join(first, "seed"), f"{work}/shared")
-    source = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
-    source = materialize(source, f"{work}/source")
-    matches = shared.where("doc_id > source_id").join(source, "seed").select("doc_id", "source_id", "place", "source_place")
+    kind = "seed bigint, doc_id bigint, place int"
+    first, matches = _matches(texts.mapInArrow(_seeds, kind), f"{work}/seeds")
+    matches, repeated = matches.drop("seed"), bitmap(first.select(F.col("seed").alias("key")))
+    if repeated is not None:
+        _, longer = _matches(texts.mapInArrow(_longer(docs.sparkSession.sparkContext.broadcast(repeated)), kind), f"{work}/longer")
+        steps = F.array(*[F.array(F.lit(0), F.lit((n - SEED) // 2), F.lit(n - SEED)) for n in LONGER])
+        longer = longer.withColumn("step", F.explode(F.get(steps, F.col("seed").bitwiseAND(F.lit(3)).cast("int"))))
+        matches = matches.union(longer.select("doc_id", "source_id", F.col("place") + F.col("step"), F.col("source_place") + F.col("step"))).distinct()
     dealt = matches.repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id", "place", "source_place")
     chained = materialize(dealt.mapInArrow(_chain, _CHAIN), f"{work}/chained")
     spans = chained.select(F.col("doc_id").alias("id"), F.col("x0").alias("a"), F.col("x1").alias("b")).union(chained.select("source_id", "y0", "y1"))

@@ -35,14 +35,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.llm.words import mix, text_parts, word_hashes
+from bidscope.llm.words import bitmap, in_bitmap, mix, text_parts, word_hashes
 from bidscope.session import materialize, run_dir
 
 MIN_COUNT = 2
 DISCOUNT = 0.75
 DIVERGENCE = 10.0
 SENT = 1 << 21
-MAP_BITS = 27
 END = np.uint64(0x0DD00E4D0DD00E4D)
 FLUSH = 1 << 21
 _RADIX = np.uint64(0xD6E8FEB86659FD93)
@@ -83,23 +82,6 @@ class Weights:
         return out
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray | None:
-    """Which leading ``MAP_BITS`` bits occur among the keys, in words of 64; None without keys."""
-    slot = F.shiftrightunsigned("key", 64 - MAP_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))")
-    found = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    if not found.num_rows:
-        return None
-    out = np.zeros(1 << (MAP_BITS - 6), np.uint64)
-    out[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return out
-
-
-def _in(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys >> np.uint64(64 - MAP_BITS)
-    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
 def _before(keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The key at the place before each, 0 at the start of a text."""
     out = np.empty_like(keys)
@@ -166,7 +148,7 @@ def _count(length: int, maps=None):
             for k in range(1, length):
                 keys = _joined(_before(keys, offsets), keys)
                 if k == 1:
-                    pair = _in(maps.value[0], keys)
+                    pair = in_bitmap(maps.value[0], keys)
                     twice = pair.copy()
                 else:
                     twice[k - 1 :] &= pair[: len(pair) - k + 1]
@@ -175,7 +157,7 @@ def _count(length: int, maps=None):
             if length > 2:
                 yield from counter.add(context[runs], context[runs], np.zeros(len(runs), np.uint64))
             if maps is not None:
-                runs = runs[_in(maps.value[1], keys[runs])]
+                runs = runs[in_bitmap(maps.value[1], keys[runs])]
             yield from counter.add(_joined(context[runs], keys[runs]), context[runs], keys[runs])
         yield from counter.take()
 
@@ -233,7 +215,7 @@ def _score(model):
                 base += np.bincount(text[hit], sent.base[at[hit]], rows)
                 score += np.bincount(text[hit], sent.score[at[hit]], rows)
                 if others is not None:
-                    more = np.flatnonzero((at < 0) & (keys != 0) & _in(others, keys))
+                    more = np.flatnonzero((at < 0) & (keys != 0) & in_bitmap(others, keys))
                     asked.append((text[more], keys[more]))
                 keys = _joined(_before(keys, offsets), keys)
             owner, key = (np.concatenate(c) for c in zip(*asked, strict=True))
@@ -299,10 +281,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         states, above = _grow(runs.where("shorter != 0"), totals.select(F.col("key").alias("context"), F.col("n").alias("total")), above, f"{work}/{length}")
         for more in (states.select(F.col("context").alias("key"), "n", F.lit(0.0), "rest"), above.select("key", "n", F.lit(0.0), "score")):
             weights = weights.union(more)
-        growing = _bitmap(above.where("grows"))
+        growing = bitmap(above.where("grows"))
         if growing is None:
             break
-        pairs = _bitmap(runs) if pairs is None else pairs
+        pairs = bitmap(runs) if pairs is None else pairs
         length += 1
         shorter, runs = runs, counted(length, MIN_COUNT, spark.sparkContext.broadcast((pairs, growing)))
         totals = runs.where("shorter = 0") if length > 2 else shorter
@@ -311,7 +293,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     least = _least_sent(weights)
     sent, others = weights.where(F.col("n") >= least).drop("n").toArrow(), weights.where(F.col("n") < least)
     columns = [sent.column(c).to_numpy() for c in ("key", "base", "score")]
-    model = Weights.of(columns[0].view(np.uint64), *columns[1:]), _bitmap(others), length + 1, float(np.log10(0.5 / norm))
+    model = Weights.of(columns[0].view(np.uint64), *columns[1:]), bitmap(others), length + 1, float(np.log10(0.5 / norm))
     scored = materialize(texts.mapInArrow(_score(spark.sparkContext.broadcast(model)), _PARTIAL), f"{work}/scored")
     rest = (
         scored.select("row", F.explode("others").alias("key"))

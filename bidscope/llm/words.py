@@ -13,10 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PART_BYTES = 1 << 20
+MAP_BITS = 27
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -94,3 +95,21 @@ def shingles(words: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray
         ok = at + j < last
         total[ok] += words[at[ok] + j] * m
     return mix(total), out
+
+
+def bitmap(keys: DataFrame) -> np.ndarray | None:
+    """Which leading ``MAP_BITS`` bits occur among the keys, in words of 64; None without keys."""
+    slot = F.shiftrightunsigned("key", 64 - MAP_BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - MAP_BITS}) & 63 as int))")
+    found = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    if not found.num_rows:
+        return None
+    out = np.zeros(1 << (MAP_BITS - 6), np.uint64)
+    out[found.column("word").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def in_bitmap(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys may be in a bitmap; those that made it always are."""
+    slot = keys >> np.uint64(64 - MAP_BITS)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1

@@ -120,6 +120,17 @@ def test_passages_keep_every_part_that_counts(spark):
     assert got == [(1, 0, 50, 50), (3, 0, 60, 60), (3, 82, 100, 100)] or got == [(1, 0, 50, 50), (3, 0, 182, 160)]
 
 
+def test_passages_are_found_where_earlier_documents_hold_their_parts(spark):
+    new = (f"w{i}" for i in itertools.count())
+    take = lambda n: [next(new) for _ in range(n)]
+    a, b = take(45), take(45)
+    texts = [take(30) + a + take(30), take(30) + b + take(30), *(take(30) + a + b + take(30) for _ in range(4))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = passages.repeated_passages(docs).collect()
+    assert {(r.doc_id, r.start, r.n_words) for r in rows} == {(i, 30, 90) for i in (3, 4, 5)}
+    assert all(2 <= r.source_id < r.doc_id for r in rows)
+
+
 def test_suffix_tree_base_is_exact_and_contexts_help(spark, docs, corpus, nothing):
     held_out = F.col("doc_id") % 4 == 1
     rows = suffix_tree.score_texts(docs, held_out).collect()
