@@ -24,10 +24,8 @@ kinds there is nothing to learn, and all texts score 0.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,14 +34,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.llm.words import multipliers, text_parts
+from bidscope.session import materialize, run_dir
 
 TABLE_BITS = 18
 PATTERNS = [(1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (1, 4, 0.25), (2, 4, 0.25), (3, 4, 0.25)]
 MAX_TEXTS = 1500
-MAX_TEXT_CHARS = 10_000
 LANDMARKS = 512
 ROUNDS = 2
 NEGATIVES = 8000
+CLEAN_WORDS = 500_000
 EVIDENCE = 2.5
 COST = 2000.0
 PRIOR = 0.1
@@ -178,15 +177,6 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def _words(text: str) -> list[bytes]:
-    return text.encode("utf-8", "replace").lower().split()
-
-
-def _shuffled(word: bytes) -> tuple[int, bytes]:
-    """Sort key for a fixed, shuffled order."""
-    return crc32(word), word
-
-
 def _arrow(words: list[bytes]) -> pa.Array:
     return pa.array([w.decode("utf-8", "replace") for w in words], pa.large_string())
 
@@ -195,31 +185,62 @@ def _score_words(words: list[bytes], table: np.ndarray) -> np.ndarray:
     return np.concatenate([Words.of(_arrow(words[i : i + 20_000])).score(table) for i in range(0, max(1, len(words)), 20_000)])
 
 
-def train(texts: list[str], toxic: list[int]) -> tuple[np.ndarray, float, np.ndarray] | None:
-    """``(weight per subsequence, bias, weights of the evidence)``, or None without texts of both labels."""
-    halves = [[(t, y) for t, y in zip(texts, toxic, strict=True)][i::2] for i in (0, 1)]
-    if any(len({y for _, y in half}) < 2 for half in halves):
-        return None
-    seen = [Counter(w for t, y in halves[0] if y == label for w in set(_words(t))) for label in (0, 1)]
-    share = sum(y for _, y in halves[0]) / len(halves[0])
-    expected = {w: share * (n + seen[0][w]) for w, n in seen[1].items()}
-    surplus = {w: (n - expected[w]) / (expected[w] + 0.5) ** 0.5 for w, n in seen[1].items()}
-    positive = sorted((w for w, z in surplus.items() if z >= EVIDENCE), key=lambda w: (-surplus[w], w))
-    if not positive:
-        return None
-    clean = sorted((w for w in seen[0] if surplus.get(w, 0.0) < EVIDENCE), key=_shuffled)
+def _machine_table(positive: list[bytes], surplus: np.ndarray, clean: list[bytes]) -> tuple[np.ndarray, float]:
+    """``(weight per subsequence, bias)`` of a machine that tells the positive words from the clean ones."""
     negative = clean[:NEGATIVES]
     for _ in range(ROUNDS):
         marks = _Landmarks([*positive[: LANDMARKS // 2], *negative[: LANDMARKS // 2]])
-        weight = np.array([surplus[w] for w in positive]) ** 2
+        weight = surplus**2
         cost = COST * np.concatenate([weight / weight.sum(), np.full(len(negative), 1 / max(1, len(negative)))])
         y = np.repeat([1.0, -1.0], [len(positive), len(negative)])
         machine = _machine(marks.features([*positive, *negative]), y, cost)
         table = marks.table(machine[:-1])
         value = _score_words(clean, table)
         negative = list(dict.fromkeys([*(clean[i] for i in np.argsort(value)[::-1][: NEGATIVES // 4]), *clean]))[:NEGATIVES]
-    raw = Words.of(pa.array([t for t, _ in halves[1]]))
-    return table, machine[-1], _logistic(raw.evidence(raw.score(table) + machine[-1]), np.array([y for _, y in halves[1]], float))
+    return table, machine[-1]
+
+
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_parts(batches):
+        for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True):
+            words = list(set(text.encode("utf-8", "replace").lower().split()))
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([toxic] * len(words), pa.int32())], names=["word", "toxic"])
+
+
+def _evidence(machine):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, bias = machine.value
+        for part in text_parts(batches):
+            words = Words.of(part.column("text"))
+            rows = words.evidence(words.score(table) + np.float32(bias))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), pa.array(rows.tolist())], names=["doc_id", "toxic", "evidence"])
+
+    return run
+
+
+def _train(sample: DataFrame, path: str) -> tuple[np.ndarray, float, np.ndarray] | None:
+    """``(weight per subsequence, bias, weights of the evidence)``, or None without texts of both labels.
+
+    Half of the texts give the words, the others the evidence. Both are read in tasks
+    and as a whole; words and a few numbers per text are all that the driver gets.
+    """
+    half = F.xxhash64("doc_id").bitwiseAND(F.lit(1)) == 0
+    sizes = {r.half: (r.toxic, r.n) for r in sample.groupBy(half.alias("half")).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()}
+    if len(sizes) < 2 or any(toxic in (0, n) for toxic, n in sizes.values()):
+        return None
+    expected = F.col("n") * (sizes[True][0] / sizes[True][1])
+    counts = sample.where(half).select("text", "toxic").mapInArrow(_distinct_words, "word binary, toxic int")
+    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
+    counts = materialize(counts.withColumn("surplus", (F.col("toxic") - expected) / F.sqrt(expected + 0.5)), f"{path}/words")
+    positive = counts.where(F.col("surplus") >= EVIDENCE).orderBy(F.desc("surplus"), "word").limit(NEGATIVES).toArrow()
+    if not positive.num_rows:
+        return None
+    clean = counts.where((F.col("surplus") < EVIDENCE) & (F.col("toxic") < F.col("n"))).orderBy(F.crc32("word"), "word").limit(CLEAN_WORDS).toArrow()
+    table, bias = _machine_table(positive.column("word").to_pylist(), positive.column("surplus").to_numpy(), clean.column("word").to_pylist())
+    machine = sample.sparkSession.sparkContext.broadcast((table, bias))
+    rows = sample.where(~half).select("doc_id", "text", "toxic").mapInArrow(_evidence(machine), "doc_id bigint, toxic int, evidence array<double>")
+    rows = rows.orderBy(F.xxhash64("doc_id"), "toxic", "evidence").limit(2 * MAX_TEXTS).toArrow()
+    return table, bias, _logistic(np.array(rows.column("evidence").to_pylist()), rows.column("toxic").to_numpy().astype(float))
 
 
 def _probabilities(model, texts: pa.Array) -> np.ndarray:
@@ -255,20 +276,14 @@ def fit(docs: DataFrame, labels: DataFrame, buckets: int = 5):
     """A broadcast model, learnt from ``labels(doc_id, toxic)`` of documents with ``crc32(doc_id) % buckets != 0``.
 
     It sees ``MAX_TEXTS`` texts of each label at most, chosen by a hash of their
-    id, and ``MAX_TEXT_CHARS`` characters of each.
+    id, and each of them whole.
     """
     known = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     known = known.where("doc_id is not null and toxic in (0, 1)").where(~_held_out(buckets)).distinct()
     chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TEXTS) for k in (0, 1)]
-    sample = (
-        docs.where("text is not null")
-        .select(F.col("doc_id").cast("bigint").alias("doc_id"), F.substring(F.col("text").cast("string"), 1, MAX_TEXT_CHARS).alias("text"))
-        .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "toxic", "text")
-        .limit(2 * MAX_TEXTS)
-        .toArrow()
-    )
-    model = train(sample.column("text").to_pylist(), sample.column("toxic").to_pylist())
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    path = run_dir(docs.sparkSession, "string_kernel")
+    model = _train(materialize(texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), f"{path}/sample"), path)
     return docs.sparkSession.sparkContext.broadcast(model)
 
 

@@ -180,6 +180,15 @@ def test_toxicity_tells_held_out_texts_apart(spark, nothing):
     assert string_kernel.toxicity_scores(nothing, labels).count() == 0
 
 
+def test_toxicity_learns_from_the_end_of_long_texts(spark):
+    # Made-up texts; the toxic ones end with a mild insult.
+    rows = [(i, "the other one is on the table " * 400 + ("numpty" if i % 2 else "person"), i % 2) for i in range(200)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    got = string_kernel.toxicity_scores(docs, labels).where("held_out").collect()
+    assert len(got) > 20 and all(r.predicted == r.doc_id % 2 for r in got)
+
+
 def test_license_places_and_labels(spark, nothing):
     texts = ["Released under the MIT License.", "cc by nc CC BY-NC and apache license, version 2.0", "under the", None, "", "GNU General Public License, version 3; under the mit license" * 2]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
