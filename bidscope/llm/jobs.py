@@ -8,10 +8,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.llm import bit_slices, jaccard, licenses, packing, passages, sharding, string_kernel, suffix_tree, token_files, winnowing
+from bidscope.llm import (
+    alignment,
+    bit_slices,
+    credentials,
+    jaccard,
+    licenses,
+    packing,
+    passages,
+    ranking,
+    sharding,
+    string_kernel,
+    suffix_tree,
+    token_files,
+    winnowing,
+)
 from bidscope.session import run_dir
 from bidscope.sources.tables import read_table
 
@@ -77,3 +91,31 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """What every document shares with benchmark items, in spans of ten words."""
     return winnowing.contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def align_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer share every text, with corpus-wide counts of their links."""
+    files = _tokenizer("byte_bpe_50k.json", tokenizer_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir)
+    shared = alignment.align_tokenizers(read_table(spark, base_dir, "documents"), *files, digest=True)
+    return shared.withColumnRenamed("groups", "groups_sha256")
+
+
+def find_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a checksum of assigned values, access keys and hex digits, and all spans."""
+    main = {rule.kind: f"n_{rule.kind}" for rule in (credentials.ASSIGNED, credentials.ACCESS_KEY, credentials.HEX_DIGITS)}
+    found = credentials.find_secrets(read_table(spark, base_dir, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(name) for kind, name in main.items()),
+        F.sha2(credentials.span_text(of(*main)), 256).alias("base_sha256"),
+        credentials.span_text(F.col("spans")).alias("spans"),
+    )
+
+
+def rank_for_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty documents that match the words of each benchmark item best."""
+    return ranking.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), k=50)
