@@ -32,7 +32,7 @@ from bidscope.session import materialize, run_dir
 
 BLOCK_DOCS = 1 << 16
 BLOCK_ENTRIES = 1 << 22
-CACHE_PIECES = 300_000
+CACHE_PIECES = 500_000
 SPACE = "▁"
 
 # A run of spaces with the word after it; spaces that end a text stay with its last word.
@@ -40,15 +40,17 @@ _WORD = re.compile(r" +[^ ]+(?: +\Z)?| +")
 
 
 class ByteTokens(Encoder):
-    """Byte-level tokens; the strings of special tokens are plain text."""
+    """Byte-level tokens, which always spell out their text; the strings of special tokens are plain text."""
 
     def __init__(self, path: str):
         super().__init__(path)
         self.added, self.tokenizer.encode_special_tokens = None, True
-        values, vocabulary = {c: b for b, c in enumerate(_byte_characters())}, self.tokenizer.get_vocab()
-        self.spelling = [b""] * (max(vocabulary.values()) + 1)
+        vocabulary = self.tokenizer.get_vocab()
+        if self.lower or not vocabulary.keys() >= set(_byte_characters()):
+            raise ValueError(f"{path} holds no byte-level tokenizer that keeps texts as they are")
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
-            self.spelling[number] = bytes(values.get(c, 0) for c in token)
+            self.lengths[number] = len(token)
 
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a space and the text."""
@@ -61,7 +63,9 @@ class PieceTokens(dict):
     """Pieces of a sentencepiece model, which puts a space before the text itself.
 
     No piece holds a space after another character, so merges never cross the
-    start of a word, and words can be encoded one by one and remembered.
+    start of a word, and words can be encoded one by one and remembered. A word that
+    its pieces don't spell out has no ids here, so the lengths of its text's ids fall
+    short of the text.
     """
 
     def __init__(self, path: str):
@@ -71,9 +75,12 @@ class PieceTokens(dict):
         self.spelling = [
             bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
+        self.lengths = np.array([len(s) for s in self.spelling])
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = array("I", self.model.encode(word[1:])).tobytes()
+        found = self.model.encode(word[1:])
+        exact = b"".join(map(self.spelling.__getitem__, found)) == word.encode()
+        self[word] = ids = array("I", found).tobytes() if exact else b""
         return ids
 
     def ids(self, text: str) -> np.ndarray:
@@ -89,8 +96,7 @@ class _Aligner:
 
     def __init__(self, byte_file: str, piece_file: str):
         self.sides = ByteTokens(byte_file), PieceTokens(piece_file)
-        self.lengths = [np.array([len(s) for s in side.spelling]) for side in self.sides]
-        largest = max(len(n) for n in self.lengths)
+        largest = max(len(side.lengths) for side in self.sides)
         self.labels = [f"{i}{mark}" for i in range(largest) for mark in ",|;"]
 
     def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray] | None:
@@ -98,15 +104,15 @@ class _Aligner:
         if not text:
             return None
         a, b = (side.ids(text) for side in self.sides)
-        raw = b" " + text.encode()
-        for side, ids in zip(self.sides, (a, b), strict=True):
-            if b"".join(map(side.spelling.__getitem__, ids.tolist())) != raw:
-                return None
-        ends_a, ends_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
-        last_a = np.isin(ends_a, ends_b, assume_unique=True)
-        last_b = np.isin(ends_b, ends_a, assume_unique=True)
-        cuts = np.union1d(ends_a, ends_b)
-        pairs = a[np.searchsorted(ends_a, cuts)].astype(np.uint64) << np.uint64(32) | b[np.searchsorted(ends_b, cuts)]
+        ends_a, ends_b = (np.cumsum(side.lengths[ids]) for side, ids in zip(self.sides, (a, b), strict=True))
+        if not len(b) or ends_a[-1] != ends_b[-1]:
+            return None
+        ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        cuts = ends[np.append(ends[1:] != ends[:-1], True)]
+        at_a, at_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+        closes_a, closes_b = ends_a[at_a] == cuts, ends_b[at_b] == cuts
+        last_a, last_b = closes_b[closes_a], closes_a[closes_b]
+        pairs = a[at_a].astype(np.uint64) << np.uint64(32) | b[at_b]
         # Tokens of A before those of B in each group; the last of each takes another mark.
         group = np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1])
         label = np.concatenate([3 * a.astype(np.int64) + last_a, 3 * b.astype(np.int64) + 2 * last_b])
