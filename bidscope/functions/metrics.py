@@ -42,12 +42,12 @@ METRIC_INPUT_COLUMNS = [
 ]
 
 
-def _is_bid() -> Column:
+def is_bid() -> Column:
     return (F.col("iseffective") == 1) & (F.col("isbilling") == 1) & (F.col("isbid") == 1)
 
 
 def is_win() -> Column:
-    return _is_bid() & (F.col("iswin") == 1) & (F.col("adorderid") != 0)
+    return is_bid() & (F.col("iswin") == 1) & (F.col("adorderid") != 0)
 
 
 def metric_conditions() -> dict[str, Column]:
@@ -59,7 +59,7 @@ def metric_conditions() -> dict[str, Column]:
         "ad_requests": request & (node == 3),
         "impressions": (F.col("requestmode") == 2) & (F.col("iseffective") == 1),
         "clicks": (F.col("requestmode") == 3) & (F.col("iseffective") == 1),
-        "bids": _is_bid(),
+        "bids": is_bid(),
         "wins": is_win(),
     }
 

@@ -131,13 +131,19 @@ WITH d AS ({APP_DICTIONARY_SQL})
 SELECT l.sessionid, l.appid, {_RESOLVED_APP_SQL.format(default=UNKNOWN_APP)} AS resolved_appname
 FROM ad_log l LEFT JOIN d ON l.appid = d.appid"""
 
-FUNNEL_BY_APP_SQL = f"""
+
+def funnel_by_app_sql(source: str = "ad_log") -> str:
+    return f"""
 WITH d AS ({APP_DICTIONARY_SQL}),
 named AS (
   SELECT {_RESOLVED_APP_SQL.format(default=UNKNOWN_APP)} AS resolved, l.*
-  FROM ad_log l LEFT JOIN d ON l.appid = d.appid)
+  FROM {source} l LEFT JOIN d ON l.appid = d.appid)
 SELECT resolved AS appname, {FUNNEL_METRICS_SQL} FROM named GROUP BY resolved"""
 
+
+FUNNEL_BY_APP_SQL = funnel_by_app_sql()
+
+
 def funnel_by_hour_sql(source: str = "ad_log") -> str:
     return f"""
 SELECT CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')

@@ -34,6 +34,7 @@ from bidscope.functions.text import (
     coordinate_value,
     coordinate_value_sql,
 )
+from bidscope.operators.joins import join_groups
 from bidscope.session import side_table
 
 
@@ -101,8 +102,15 @@ def area_names(body: Column) -> Column:
     return F.when(usable, F.filter(names, lambda n: n.isNotNull())).otherwise(empty)
 
 
+def _accept_repeated_keys(responses: DataFrame) -> DataFrame:
+    """Lets the session's JSON parser take objects that repeat a key, the last one counting; they are valid answers."""
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return responses
+
+
 def parse_geocode_areas(responses: DataFrame) -> DataFrame:
-    return responses.select("location", "fetched_at", area_names(F.col("body")).alias("areas"))
+    """Each answer's location and time with its business-area names."""
+    return _accept_repeated_keys(responses).select("location", "fetched_at", area_names(F.col("body")).alias("areas"))
 
 
 def _location_point(location: Column) -> tuple[Column, Column]:
@@ -115,7 +123,7 @@ def best_answer_per_cell(responses: DataFrame) -> DataFrame:
 
     Preference: smallest location, then latest fetch, then smallest body.
     """
-    parsed = responses.select("location", "fetched_at", "body", area_names(F.col("body")).alias("areas")).where(
+    parsed = _accept_repeated_keys(responses).select("location", "fetched_at", "body", area_names(F.col("body")).alias("areas")).where(
         F.size("areas") > 0
     )
     lon, lat = _location_point(F.col("location"))
@@ -153,7 +161,7 @@ def tag_business_area(log: DataFrame, cache: DataFrame) -> DataFrame:
 def names_per_location(responses: DataFrame) -> DataFrame:
     """Per location, the distinct non-empty area names over all its answers, sorted."""
     return (
-        responses.select("location", F.explode(area_names(F.col("body"))).alias("name"))
+        _accept_repeated_keys(responses).select("location", F.explode(area_names(F.col("body"))).alias("name"))
         .where(F.col("name") != "")
         .groupBy("location")
         .agg(F.array_sort(F.collect_set("name")).alias("names"))
@@ -164,11 +172,12 @@ def record_business_areas(log: DataFrame, responses: DataFrame) -> DataFrame:
     """Per record with a lookup key and at least one answered name: 'A,B -> 1'.
 
     Answers are reduced to one sorted name list per location before the join,
-    so every record row is matched to a single row.
+    so every record row is matched to a single row, and a location that many
+    records share is split over tasks.
     """
     keyed = geocode_request_keys(log)
     names = names_per_location(responses)
-    return keyed.join(names, "location").select(
+    return join_groups(keyed, names, ["location"]).select(
         "sessionid", F.concat(F.array_join("names", ","), F.lit(" -> 1")).alias("shangquan")
     )
 

@@ -127,23 +127,31 @@ def anchored(log: DataFrame) -> DataFrame:
     return log.withColumn(ANCHOR, primary_id()).where(F.col(ANCHOR).isNotNull())
 
 
-def identity_payload(log: DataFrame, apps: DataFrame, stop_words: DataFrame) -> DataFrame:
+def identity_payload(log: DataFrame, apps: DataFrame, stop_words: DataFrame, area_cache: DataFrame | None = None) -> DataFrame:
     """``(id, tag, weight)``: each record's tags summed on its first ID, so every record counts once.
 
+    Business-area tags count too when ``area_cache`` is given; a NULL area name is no tag.
     Records without an ID carry no payload. Tag rows are summed per anchor
     here, with map-side combining, so a hot anchor contributes one row per
     distinct tag to any later join.
     """
     return (
-        record_tags(anchored(log), apps, stop_words, carry=(ANCHOR,))
+        record_tags(anchored(log), apps, stop_words, carry=(ANCHOR,), area_cache=area_cache)
+        .where(F.col("tag").isNotNull())
         .groupBy(F.col(ANCHOR).alias("id"), "tag")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
 
 
-def person_tag_weights(log: DataFrame, apps: DataFrame, stop_words: DataFrame, labels: DataFrame) -> DataFrame:
+def person_tag_weights(
+    log: DataFrame, apps: DataFrame, stop_words: DataFrame, labels: DataFrame, area_cache: DataFrame | None = None
+) -> DataFrame:
     """Per person and tag, the number of tag rows of the person's records; member IDs at weight 0."""
-    payload = identity_payload(log, apps, stop_words)
+    return sum_by_person(identity_payload(log, apps, stop_words, area_cache), labels)
+
+
+def sum_by_person(payload: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(id, tag, weight)`` summed per person and tag; member IDs are tags at weight 0."""
     weighted = payload.join(labels, "id").select("person_id", "tag", "weight")
     members = labels.select("person_id", F.col("id").alias("tag"), F.lit(0).cast("bigint").alias("weight"))
     return weighted.union(members).groupBy("person_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
@@ -195,17 +203,17 @@ def funnel_by_person(log: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of what these queries return, used to test them.
-def _ids_sql() -> str:
+def ids_sql() -> str:
     parts = ", ".join(
         f"CASE WHEN NOT {blank_sql(name)} THEN '{prefix}' || {name} END" for name, prefix in ID_COLUMNS
     )
     return f"list_filter([{parts}], lambda x: x IS NOT NULL)"
 
 
-RECORD_PRIMARY_ID_SQL = f"SELECT sessionid, coalesce(({_ids_sql()})[1], '{NO_ID_PLACEHOLDER}') AS primary_id FROM ad_log"
+RECORD_PRIMARY_ID_SQL = f"SELECT sessionid, coalesce(({ids_sql()})[1], '{NO_ID_PLACEHOLDER}') AS primary_id FROM ad_log"
 IDENTITY_EDGES_SQL = f"""
 SELECT DISTINCT ids[1] AS src, unnest(ids) AS dst
-FROM (SELECT {_ids_sql()} AS ids FROM ad_log) WHERE len(ids) > 0"""
+FROM (SELECT {ids_sql()} AS ids FROM ad_log) WHERE len(ids) > 0"""
 
 IDENTITY_COMPONENTS_SQL = f"""
 WITH RECURSIVE e AS (
@@ -217,7 +225,7 @@ r(id, reach) AS (
   SELECT r.id, e.b FROM r JOIN e ON r.reach = e.a)
 SELECT id, min(reach) AS person_id FROM r GROUP BY id"""
 
-_ANCHORED_LOG_SQL = f"SELECT ({_ids_sql()})[1] AS anchor, * FROM ad_log WHERE len({_ids_sql()}) > 0"
+_ANCHORED_LOG_SQL = f"SELECT ({ids_sql()})[1] AS anchor, * FROM ad_log WHERE len({ids_sql()}) > 0"
 
 IDENTITY_COMPONENT_SIZES_SQL = f"""
 WITH labels AS ({IDENTITY_COMPONENTS_SQL}),

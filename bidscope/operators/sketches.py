@@ -51,13 +51,13 @@ def approx_distinct_users_by_province(log: DataFrame) -> DataFrame:
 
 
 def approx_bidfloor_quantiles_by_carrier(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per carrier: approximate 50th, 90th and 99th percentiles of the floor price, and its rows; NaN counts nowhere."""
+    """Per carrier: its rows, and approximate 50th, 90th and 99th percentiles of the floor prices that are not NaN."""
     price = F.when(~F.isnan("bidfloor"), F.col("bidfloor"))
     q = F.percentile_approx(price, [0.5, 0.9, 0.99], accuracy)
     return (
         log.where(F.col("ispname").isNotNull())
         .groupBy("ispname")
-        .agg(F.count(price).alias("rows"), q.alias("_q"))
+        .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
         .select(
             "ispname",
             "rows",

@@ -14,16 +14,16 @@ read once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import blank_sql, not_blank, pad_two, pad_two_sql
 from bidscope.operators.funnel import resolve_app_names
 from bidscope.operators.geo import area_tag_rows
-from bidscope.session import materialize, run_dir, side_table
+from bidscope.session import side_table
 from bidscope.sources.dictionaries import APP_DICTIONARY_SQL
 
 TagRule = Callable[[], Column]
@@ -212,8 +212,8 @@ def keyword_tag_counts(log: DataFrame, stop_words: DataFrame) -> DataFrame:
     )
 
 
-# Misra-Gries summary size; each partition ships at most this many counters.
-HEAVY_HITTER_COUNTERS = 1000
+# Tags that the sketch of frequent tags follows; its counts are off by at most 3.5 / 10,000 of all tag rows.
+HEAVY_HITTER_COUNTERS = 10_000
 
 
 def approx_top_keyword_tags(
@@ -224,40 +224,16 @@ def approx_top_keyword_tags(
 ) -> DataFrame:
     """Frequent keyword tags with approximate counts, in one bounded-memory pass.
 
-    Each partition keeps a Misra-Gries summary of ``counters`` entries,
-    merging batches as it reads them (memory is one batch plus the summary).
-    The summaries are summed per tag, which under-counts any tag by at most
-    T / (counters + 1) in total, T being the number of tag rows. Tags are
-    reported when their estimate reaches three quarters of ``support`` * T:
-    with 1000 counters every tag at the support is reported, none below half
-    of it, and estimates are within 0.001 * T.
+    Spark's sketch of frequent items keeps at most ``counters`` tags per task. Tags are
+    reported when their estimate reaches three quarters of ``support`` times the number
+    of tag rows: with the default ``counters`` every tag at the support is reported,
+    none below half of it, and estimates are within 0.001 of all tag rows.
     """
-    k = counters
-
-    def misra_gries(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = counts.add(batch["tag"].value_counts(), fill_value=0)
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        summary = pd.DataFrame({"tag": counts.index.astype(object), "cnt": counts.values.astype("int64"), "total": 0})
-        marker = pd.DataFrame({"tag": [None], "cnt": [0], "total": [total]})
-        yield pd.concat([summary, marker], ignore_index=True).astype({"cnt": "int64", "total": "int64"})
-
-    rows = tag_keywords(log, stop_words, carry=()).select("tag")
-    summaries = rows.mapInPandas(misra_gries, "tag string, cnt long, total long")
-    summaries = materialize(summaries, f"{run_dir(log.sparkSession, 'keyword_heavy_hitters')}/summaries")
-    total = summaries.agg(F.sum("total")).first()[0] or 0
-    threshold = 0.75 * support * total
-    return (
-        summaries.where(F.col("tag").isNotNull())
-        .groupBy("tag")
-        .agg(F.sum("cnt").alias("estimate"))
-        .where(F.col("estimate") >= F.lit(threshold))
-    )
+    least = 0.75 * support
+    top = F.expr(f"approx_top_k(tag, {math.ceil(1 / least)}, {counters})")
+    summary = tag_keywords(log, stop_words, carry=()).agg(F.count("tag").alias("_total"), top.alias("_top"))
+    found = summary.select("_total", F.inline("_top")).where(F.col("count") >= least * F.col("_total"))
+    return found.select(F.col("item").alias("tag"), F.col("count").alias("estimate"))
 
 
 # DuckDB statements of the tag rules, one SELECT per rule; record tags are their UNION ALL.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bidscope.functions.text import coordinate_decimal_sql, coordinate_value_sql, pad_two, pad_two_sql
 from bidscope.operators.geo import ANSWER_NAMES_SQL, location_key, names_per_location
+from bidscope.operators.joins import join_groups
 from bidscope.session import side_table
 
 # Readable device labels, as they appear in user profiles.
@@ -163,7 +164,7 @@ def user_profile_wide(log: DataFrame, responses: DataFrame) -> DataFrame:
 
     user_locations = rows.select("userid", location_key().alias("location")).where(F.col("location").isNotNull()).distinct()
     areas = (
-        user_locations.join(names_per_location(responses), "location")
+        join_groups(user_locations, names_per_location(responses), ["location"])
         .select("userid", F.explode("names").alias("area"))
         .groupBy("userid")
         .agg(_joined_sorted(F.col("area")).alias("areas"))

@@ -15,13 +15,29 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscope.operators import counts, funnel, geo, identity, rates, records, sketches, tags, users
+from bidscope.operators import (
+    attribution,
+    campaigns,
+    click_model,
+    counts,
+    erasure,
+    funnel,
+    geo,
+    identity,
+    profiles,
+    rates,
+    records,
+    sketches,
+    tags,
+    users,
+)
 from bidscope.session import materialize, run_dir, shared_dir
-from bidscope.sinks import writers
+from bidscope.sinks import profile_store, writers
 from bidscope.sources import dictionaries, log_text
 from bidscope.sources.tables import read_log, read_table
 
 DEFAULT_SNAPSHOT = "2026-03-08"
+NEXT_SNAPSHOT = "2026-03-09"
 PREVIEW_SEED = 20260308
 
 
@@ -133,7 +149,7 @@ def media_type_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records per city, one column per (province, app) pair."""
+    """Records per city, spread over its (province, app) pairs as a list of pairs and counts."""
     return counts.city_pivot(read_log(spark, base_dir))
 
 
@@ -336,6 +352,27 @@ def person_tag_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return identity.person_tag_weights(read_log(spark, base_dir), _apps(spark, base_dir), _stops(spark, base_dir), labels)
 
 
+def _profile_store(spark: SparkSession, base_dir: str, store: str | None) -> str:
+    """The lasting store, by default one in the shared folder for each ``base_dir``; filled from ``profile_store`` when it is new."""
+    digest = sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = store or f"{shared_dir(spark)}/bidscope/profile_store/{digest}"
+    profile_store.seed_profile_store(read_table(spark, base_dir, "profile_store"), store)
+    return store
+
+
+def _store_profiles(weights: DataFrame, labels: DataFrame, snapshot: str, store: str, out: str) -> DataFrame:
+    """Renders the persons' profiles and puts them into the store as one snapshot."""
+    rendered = materialize(identity.person_profiles(weights, labels, snapshot), f"{out}/profiles")
+    profile_store.write_profile_snapshot(rendered, store, snapshot)
+    return rendered.select("person_id", "snapshot", "tags", "ids")
+
+
+def _build_profiles(spark: SparkSession, base_dir: str, snapshot: str, store: str | None, out: str, areas: DataFrame | None) -> DataFrame:
+    log, labels = read_log(spark, base_dir), _labels(spark, base_dir, out)
+    weights = identity.person_tag_weights(log, _apps(spark, base_dir), _stops(spark, base_dir), labels, areas)
+    return _store_profiles(weights, labels, snapshot, _profile_store(spark, base_dir, store), out)
+
+
 def build_person_profiles(
     spark: SparkSession, base_dir: str, snapshot: str = DEFAULT_SNAPSHOT, store: str | None = None
 ) -> DataFrame:
@@ -343,17 +380,99 @@ def build_person_profiles(
 
     ``store`` is the folder of the lasting profile store; by default one in the
     shared folder for each ``base_dir``. It is seeded from the earlier snapshots
-    of ``profile_store`` when it does not exist yet. After that, a run writes
-    nothing but its own snapshot.
+    of ``profile_store`` when it does not exist yet. After that, a run replaces
+    nothing but its own snapshot, and a killed run replaces nothing.
+    """
+    return _build_profiles(spark, base_dir, snapshot, store, run_dir(spark, "build_person_profiles"), None)
+
+
+def build_person_profiles_with_areas(
+    spark: SparkSession, base_dir: str, snapshot: str = NEXT_SNAPSHOT, store: str | None = None
+) -> DataFrame:
+    """``build_person_profiles`` with business-area tags from the area cache as it stands."""
+    areas = read_table(spark, base_dir, "area_cache")
+    return _build_profiles(spark, base_dir, snapshot, store, run_dir(spark, "build_person_profiles_with_areas"), areas)
+
+
+def build_profiles_with_areas(
+    spark: SparkSession, base_dir: str, snapshot: str = NEXT_SNAPSHOT, store: str | None = None
+) -> DataFrame:
+    """Refresh the area cache from geocoder answers and write it, then build profiles with its business-area tags."""
+    return _build_profiles(
+        spark, base_dir, snapshot, store, run_dir(spark, "build_profiles_with_areas"), refresh_area_cache(spark, base_dir)
+    )
+
+
+def accumulate_person_profiles(
+    spark: SparkSession, base_dir: str, snapshot: str = NEXT_SNAPSHOT, store: str | None = None
+) -> DataFrame:
+    """Carry the last stored profiles forward: add the log's tags, relink persons, store the result; returns the tag weights."""
+    out = run_dir(spark, "accumulate_person_profiles")
+    log, stored = read_log(spark, base_dir), profiles.latest_before(read_table(spark, base_dir, "profile_store"), snapshot)
+    labels = materialize(profiles.carried_labels(log, stored), f"{out}/labels")
+    carried = profiles.carried_tag_weights(log, _apps(spark, base_dir), _stops(spark, base_dir), stored, labels)
+    weights = materialize(carried, f"{out}/weights")
+    _store_profiles(weights, labels, snapshot, _profile_store(spark, base_dir, store), out)
+    return weights
+
+
+def profile_snapshot_changes(spark: SparkSession, base_dir: str, old: str | None = None, new: str | None = None) -> DataFrame:
+    """Tags that each person gained or lost between two snapshots, by default the two latest."""
+    stored = read_table(spark, base_dir, "profile_store")
+    latest = [r[0] for r in stored.select("snapshot").distinct().orderBy(F.desc("snapshot")).limit(2).collect()]
+    latest += [None] * (2 - len(latest))
+    return profiles.profile_snapshot_changes(stored, old or latest[1], new or latest[0])
+
+
+def lookalike_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persons who never clicked, scored by how closely their profile resembles the clickers' profiles."""
+    out = run_dir(spark, "lookalike_audience")
+    log, labels = read_log(spark, base_dir), _labels(spark, base_dir, out)
+    weights = identity.person_tag_weights(log, _apps(spark, base_dir), _stops(spark, base_dir), labels)
+    weights = materialize(weights.where(F.col("weight") > 0), f"{out}/weights")
+    return profiles.lookalike_audience(weights, profiles.clicking_persons(log, labels))
+
+
+def forget_devices(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
+    """Write the log and the profile store without all that holds a requested device ID; reports what each request removed.
+
+    ``requests`` has a column ``id`` with prefixed device IDs. The tables left are
+    written as ``ad_log.parquet`` and ``profile_store.parquet`` in a folder of this run.
     """
-    out = run_dir(spark, "build_person_profiles")
-    labels = _labels(spark, base_dir, out)
-    weights = identity.person_tag_weights(read_log(spark, base_dir), _apps(spark, base_dir), _stops(spark, base_dir), labels)
-    profiles = materialize(identity.person_profiles(weights, labels, snapshot), f"{out}/profiles")
-    store = store or f"{shared_dir(spark)}/bidscope/profile_store/{sha256(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
-    writers.seed_profile_store(spark, read_table(spark, base_dir, "profile_store"), store)
-    writers.write_profile_snapshot(profiles, store, snapshot)
-    return profiles.select("person_id", "snapshot", "tags", "ids")
+    out = run_dir(spark, "forget_devices")
+    log, stored, report = erasure.forget_devices(read_log(spark, base_dir), read_table(spark, base_dir, "profile_store"), requests)
+    writers.write_log_parquet(log, f"{out}/ad_log.parquet")
+    materialize(stored, f"{out}/profile_store.parquet")
+    return report
+
+
+# Campaigns
+
+
+def attribute_events_to_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every impression and click with the ad request that it followed, and the delay."""
+    return attribution.attribute_events_to_requests(read_log(spark, base_dir))
+
+
+def order_reach_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ad order, the number of persons who saw its ads once, twice and so on."""
+    labels = _labels(spark, base_dir, run_dir(spark, "order_reach_frequency"))
+    return campaigns.order_reach_frequency(read_log(spark, base_dir), labels)
+
+
+def order_spend_pacing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily wins and spend of every ad order with its running total, idle days included."""
+    return campaigns.order_spend_pacing(read_log(spark, base_dir))
+
+
+def win_chance_by_bid_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The chance of winning at each bid price per ad slot type, never falling as the price rises."""
+    return campaigns.win_chance_by_bid_price(read_log(spark, base_dir))
+
+
+def score_click_chance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ad request's chance of a click, learnt from delivered impressions."""
+    return click_model.score_click_chance(read_log(spark, base_dir))
 
 
 def identity_component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:

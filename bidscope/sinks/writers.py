@@ -1,21 +1,8 @@
-"""Writers for the job outputs: Parquet, partitioned JSON, text lines and profile snapshots."""
+"""Writers for the job outputs: Parquet, partitioned JSON and text lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from bidscope.session import table_exists
-
-PROFILE_STORE_SCHEMA = T.StructType(
-    [
-        T.StructField("person_id", T.StringType()),
-        T.StructField("tags", T.StringType()),
-        T.StructField("ids", T.ArrayType(T.StringType())),
-        T.StructField("snapshot", T.StringType()),
-    ]
-)
 
 
 def write_log_parquet(log: DataFrame, path: str) -> None:
@@ -37,24 +24,3 @@ def read_partitioned_counts(spark: SparkSession, path: str) -> DataFrame:
 def write_text_lines(lines: DataFrame, path: str) -> None:
     """A single ``value`` column as text files."""
     lines.write.mode("errorifexists").text(path)
-
-
-def write_profile_snapshot(profiles: DataFrame, store: str, snapshot: str) -> None:
-    """Write one snapshot into the profile store, partitioned by snapshot.
-
-    Only this snapshot's partition is replaced, by nothing if ``profiles`` is
-    empty; other snapshots stay untouched. The store is created if it does not exist.
-    """
-    profiles.select("person_id", "tags", "ids").write.mode("overwrite").parquet(f"{store}/snapshot={snapshot}")
-
-
-def seed_profile_store(spark: SparkSession, existing: DataFrame, store: str) -> None:
-    """Create the store from earlier snapshots when it does not exist yet."""
-    if not table_exists(spark, store):
-        existing.select("person_id", "tags", "ids", F.col("snapshot")).write.mode("errorifexists").partitionBy(
-            "snapshot"
-        ).parquet(store)
-
-
-def read_profile_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(PROFILE_STORE_SCHEMA).parquet(store)

@@ -5,7 +5,7 @@ file_name, line_no, arrived_at, value). A Structured Streaming query reads
 new files, converts them exactly as batch ingest does, and keeps the funnel
 as streaming aggregation state in its checkpoint. No watermark is set: a line
 that arrives days late still lands in its own hour, and the state is bounded
-by the number of distinct report keys (regions or hours), not by the data.
+by the number of distinct report keys (regions, apps or hours), not by the data.
 
 Each micro-batch publishes the complete report into a partition of the
 report table keyed by the batch id. A batch replayed after a failure
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bidscope.functions.metrics import METRIC_INPUT_COLUMNS, funnel_aggs
-from bidscope.operators.funnel import request_hour
+from bidscope.operators.funnel import request_hour, resolve_app_names
 from bidscope.sources.log_text import ingest_log_lines
 
 LOG_LINES_SCHEMA = T.StructType(
@@ -69,9 +69,16 @@ def start_funnel_stream(
     checkpoint_dir: str,
     report_path: str,
     available_now: bool = True,
+    apps: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start the streaming funnel per ``keys`` over raw ``lines``; returns the running query."""
-    typed = ingest_log_lines(lines).select("provincename", "cityname", "requestdate", *METRIC_INPUT_COLUMNS)
+    """Start the streaming funnel per ``keys`` over raw ``lines``; returns the running query.
+
+    With the app catalog ``apps``, keys may use ``resolved_appname``: the logged name,
+    else the catalog's. Each micro-batch joins the catalog before it is added up.
+    """
+    typed = ingest_log_lines(lines).select("provincename", "cityname", "requestdate", "appid", "appname", *METRIC_INPUT_COLUMNS)
+    if apps is not None:
+        typed = resolve_app_names(typed, apps)
     report = typed.groupBy(*keys).agg(*funnel_aggs())
     writer = (
         report.writeStream.outputMode("complete")
@@ -90,6 +97,10 @@ def hour_keys() -> list[Column]:
     return [request_hour(F.col("requestdate")).alias("hour")]
 
 
+def app_keys() -> list[Column]:
+    return [F.col("resolved_appname").alias("appname")]
+
+
 def latest_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The newest published report; only its partition is read."""
     table = spark.read.option("mergeSchema", "false").parquet(report_path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidscope.operators import counts, funnel, geo, identity, rates, records, sketches, tags, users
+from bidscope.operators import attribution, campaigns, counts, funnel, geo, identity, profiles, rates, records, sketches, tags, users
 from bidscope.plans import jobs
 from bidscope.sources import dictionaries, log_text
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
@@ -78,6 +78,11 @@ CASES = {
         jobs.approx_distinct_users_by_province,
         sketches.APPROX_DISTINCT_USERS_BY_PROVINCE_SQL,
     ),
+    "attribute_events_to_requests": (jobs.attribute_events_to_requests, attribution.ATTRIBUTE_EVENTS_SQL),
+    "order_reach_frequency": (jobs.order_reach_frequency, campaigns.ORDER_REACH_FREQUENCY_SQL),
+    "order_spend_pacing": (jobs.order_spend_pacing, campaigns.ORDER_SPEND_PACING_SQL),
+    "profile_snapshot_changes": (jobs.profile_snapshot_changes, profiles.PROFILE_SNAPSHOT_CHANGES_SQL),
+    "lookalike_audience": (jobs.lookalike_audience, profiles.LOOKALIKE_AUDIENCE_SQL),
     "log_field_parse_errors": (jobs.log_field_parse_errors, log_text.LOG_FIELD_PARSE_ERRORS_SQL),
 }
 

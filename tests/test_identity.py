@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bidscope.functions.ids import id_list
 from bidscope.operators import identity, tags
 from bidscope.plans import jobs
-from bidscope.sinks import writers
+from bidscope.sinks import profile_store
 from bidscope.sources import dictionaries
 from tests.conftest import make_log
 
@@ -119,10 +119,10 @@ def test_snapshot_write_replaces_only_its_partition(spark):
         [("IMa", "2026-02-16", "(x,1)", ["IMa"]), ("IMa", "2026-03-08", "(stale,1)", ["IMa"])],
         "person_id string, snapshot string, tags string, ids array<string>",
     )
-    writers.seed_profile_store(spark, old, store)
+    profile_store.seed_profile_store(old, store)
     new = spark.createDataFrame([("IMb", "2026-03-08", "(y,2)", ["IMb"])], "person_id string, snapshot string, tags string, ids array<string>")
-    writers.write_profile_snapshot(new, store, new.first()["snapshot"])
-    rows = sorted((r.person_id, r.snapshot, r.tags) for r in writers.read_profile_store(spark, store).collect())
+    profile_store.write_profile_snapshot(new, store, new.first()["snapshot"])
+    rows = sorted((r.person_id, r.snapshot, r.tags) for r in profile_store.read_profile_store(spark, store).collect())
     assert rows == [("IMa", "2026-02-16", "(x,1)"), ("IMb", "2026-03-08", "(y,2)")]
 
 

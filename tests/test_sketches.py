@@ -74,3 +74,10 @@ def test_heavy_hitters_under_eviction(spark):
     got = {r.tag: r.estimate for r in tags.approx_top_keyword_tags(log, stops, support=0.05, counters=40).collect()}
     assert set(got) == {"Khot1", "Khot2"}
     assert abs(got["Khot1"] - 300) <= total / 41 and abs(got["Khot2"] - 200) <= total / 41
+
+
+def test_rows_without_a_price_count_as_rows_only(spark):
+    nan = float("nan")
+    log = spark.createDataFrame([("a", 1.0), ("a", nan), ("b", nan)], "ispname string, bidfloor double")
+    rows = {tuple(r) for r in sketches.approx_bidfloor_quantiles_by_carrier(log).collect()}
+    assert rows == {("a", 2, 1.0, 1.0, 1.0), ("b", 1, None, None, None)}

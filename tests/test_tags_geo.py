@@ -174,3 +174,10 @@ def test_area_names_need_one_whole_json_value(spark):
     # Made-up answers: whole, followed by text, by a second value, by a closing bracket, and cut short.
     rows = spark.createDataFrame([(i, b) for i, b in enumerate([body, body + " x", body + "," + body, body + "}", body[:-1], None])], "i int, body string")
     assert [r.a for r in rows.select("i", geo.area_names(F.col("body")).alias("a")).orderBy("i").collect()] == [["A"], [], [], [], [], []]
+
+
+def test_answers_with_repeated_keys_keep_their_areas(spark):
+    areas = '"regeocode": {"addressComponent": {"businessAreas": [{"name": "A", "id": 1, "id": 2}, {"name": "B"}]}}'
+    bodies = {"plain": "{" + areas + ', "status": "1"}', "twice": '{"info": "x", "info": "y", ' + areas + ', "status": "1"}', "more": "{" + areas + ', "status": "1"} {}'}
+    rows = spark.createDataFrame([(k, b, None) for k, b in bodies.items()], "location string, body string, fetched_at timestamp")
+    assert {r.location: r.areas for r in geo.parse_geocode_areas(rows).collect()} == {"plain": ["A", "B"], "twice": ["A", "B"], "more": []}
