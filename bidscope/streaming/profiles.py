@@ -1,123 +1,155 @@
 """Streaming person profiles: identities and tag weights kept current per micro-batch.
 
-State lives in versioned Parquet tables under a state folder, one partition
-per committed micro-batch:
-
-- ``labels``: every device ID with its person (smallest ID of its component);
-- ``weights``: tag counts per record anchor (first ID), one delta per batch;
-- ``profiles``: the published ``(person_id, tag, weight)`` table;
-- ``commits``: the ids of batches whose state is complete.
-
-A batch only re-resolves the components its records touch: the new edges plus
-the star edges of the persons they reach. Merged persons disappear from the
-published table in the same batch, so no stale person rows remain. A batch
-that was committed is skipped when replayed; a batch that failed part-way is
-recomputed from the previous committed version and overwrites its own
-partitions, so nothing is lost or counted twice across restarts.
+The state is two tables of changes in buckets, under one folder:
+
+- ``labels``: ``(id, person_id, number)``, in buckets by id. The row of an id with the
+  largest batch number says whose device it is.
+- ``profiles``: ``(person_id, tag, weight, members)``, in buckets by person. Rows add up.
+  A member ID is a tag with ``members`` 1.
+
+A batch writes only what it changes. It looks up the labels of its own IDs, resolves them
+with their persons, and adds its tag rows to the persons found. Where persons merge, the
+tags of the one that loses its name are taken from it and added to the other. All other
+persons are left alone, and so are the files of all buckets that hold none of the above.
+When a bucket has collected ``MAX_RUNS`` sets of changes, the next batch that adds to it
+folds them into one.
+
+What is written counts once ``manifests/batch_id=<n>`` is there, a small table that names the
+runs to read for each bucket. A batch that was committed is skipped when replayed. One that
+failed part-way leaves files that no manifest names, and starts again from the state before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from bidscope.operators.identity import ANCHOR, anchored, connected_components, identity_edges
-from bidscope.operators.tags import record_tags
+from bidscope.operators.identity import connected_components, identity_edges, identity_payload
 from bidscope.session import materialize, run_dir, table_exists
 
-_BATCH = "batch_id"
-_LABELS = T.StructType([T.StructField("id", T.StringType()), T.StructField("person_id", T.StringType())])
-_WEIGHTS = T.StructType(
-    [T.StructField(ANCHOR, T.StringType()), T.StructField("tag", T.StringType()), T.StructField("weight", T.LongType())]
-)
-_PROFILES = T.StructType(
-    [T.StructField("person_id", T.StringType()), T.StructField("tag", T.StringType()), T.StructField("weight", T.LongType())]
-)
-
-
-def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn(_BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_BATCH)
-        .parquet(path)
-    )
-
-
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType())])
-
-
-def _read_all(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(_with_batch(schema)).parquet(path)
+BUCKETS = 32
+MAX_RUNS = 16
+
+_SCHEMAS = {
+    "labels": "id string, person_id string, number long, bucket int",
+    "profiles": "person_id string, tag string, weight long, members long, bucket int",
+}
+_MANIFEST = "name string, bucket int, run string"
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _fold(name: str, changes: DataFrame) -> DataFrame:
+    """One row per id, or per person and tag, from all changes to it."""
+    if name == "labels":
+        return changes.groupBy("id", "bucket").agg(F.max_by("person_id", "number").alias("person_id"), F.max("number").alias("number"))
+    summed = changes.groupBy("person_id", "tag", "bucket").agg(F.sum("weight").alias("weight"), F.sum("members").alias("members"))
+    return summed.where((F.col("weight") != 0) | (F.col("members") != 0))
+
+
+class _State:
+    """The state as one manifest describes it."""
+
+    def __init__(self, spark: SparkSession, folder: str, batch_id: int | None):
+        self.spark, self.folder, self.runs = spark, folder, {}
+        if batch_id is not None:
+            for name, bucket, run in spark.read.schema(_MANIFEST).parquet(f"{folder}/manifests/batch_id={batch_id}").collect():
+                self.runs.setdefault((name, bucket), []).append(run)
+
+    def read(self, name: str, buckets: set[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its buckets, with all changes made."""
+        chosen = [(b, runs) for (n, b), runs in self.runs.items() if n == name and (buckets is None or b in buckets)]
+        paths = [f"{self.folder}/{name}/run={run}/bucket={b}" for b, runs in chosen for run in runs]
+        if not paths:
+            return self.spark.createDataFrame([], _SCHEMAS[name])
+        changes = self.spark.read.schema(_SCHEMAS[name]).option("basePath", f"{self.folder}/{name}").parquet(*paths)
+        return _fold(name, changes.select(*(column.split()[0] for column in _SCHEMAS[name].split(", "))))
+
+    def write(self, name: str, rows: DataFrame) -> set[int]:
+        """Writes rows as a new run; returns the buckets that they are in."""
+        run = uuid.uuid4().hex
+        path = f"{self.folder}/{name}/run={run}"
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        written = self.spark.read.schema(_SCHEMAS[name]).parquet(path).select("bucket").distinct()
+        buckets = {b for (b,) in written.collect()}
+        for bucket in buckets:
+            self.runs.setdefault((name, bucket), []).append(run)
+        return buckets
+
+    def add(self, name: str, changes: DataFrame) -> None:
+        """Adds changes to a table, and folds the buckets among them that have collected many runs."""
+        full = {b for b in self.write(name, changes) if len(self.runs[name, b]) > MAX_RUNS}
+        if full:
+            folded = self.read(name, full)
+            for bucket in full:
+                self.runs[name, bucket] = []
+            self.write(name, folded)
+
+    def commit(self, batch_id: int) -> None:
+        """Makes this state the one after ``batch_id``."""
+        rows = [(name, bucket, run) for (name, bucket), runs in self.runs.items() for run in runs]
+        manifest = self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
+        manifest.write.mode("overwrite").parquet(f"{self.folder}/manifests/batch_id={batch_id}")
+
+
+def last_batch(spark: SparkSession, state_dir: str) -> int | None:
+    """The newest committed batch; None before the first."""
+    path = f"{state_dir}/manifests"
+    if not table_exists(spark, path):
+        return None
+    return spark.read.schema(f"{_MANIFEST}, batch_id long").parquet(path).agg(F.max("batch_id")).first()[0]
 
 
-def _read_version(spark: SparkSession, path: str, schema: T.StructType, batch_id: int | None) -> DataFrame:
-    if batch_id is None:
-        return spark.createDataFrame([], schema)
-    return _read_all(spark, path, schema).where(F.col(_BATCH) == F.lit(batch_id)).drop(_BATCH)
+def latest_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
+    """``(person_id, tag, weight)`` of all persons after the newest committed batch."""
+    return _State(spark, state_dir, last_batch(spark, state_dir)).read("profiles").select("person_id", "tag", "weight")
 
 
-def committed_batches(spark: SparkSession, state_dir: str) -> list[int]:
-    path = f"{state_dir}/commits"
-    if not table_exists(spark, path):
-        return []
-    return [r[0] for r in spark.read.schema(f"{_BATCH} long").parquet(path).distinct().collect()]
+def _buckets_of(rows: DataFrame, key: str) -> set[int]:
+    return {b for (b,) in rows.select(_bucket(key)).distinct().collect()}
 
 
-def latest_profiles(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The published profile table of the newest committed batch."""
-    done = committed_batches(spark, state_dir)
-    return _read_version(spark, f"{state_dir}/profiles", _PROFILES, max(done) if done else None)
-
-
-def merge_batch(
-    batch: DataFrame, batch_id: int, apps: DataFrame, stop_words: DataFrame, state_dir: str
-) -> None:
-    """Fold one micro-batch of log records into the profile state."""
-    spark = batch.sparkSession
-    done = committed_batches(spark, state_dir)
-    if batch_id in done:
+def merge_batch(batch: DataFrame, batch_id: int, apps: DataFrame, stop_words: DataFrame, state_dir: str) -> None:
+    """Adds one micro-batch of log records to the profile state."""
+    spark, scratch = batch.sparkSession, run_dir(batch.sparkSession, "profile_stream_batch")
+    last = last_batch(spark, state_dir)
+    if last is not None and last >= batch_id:
         return
-    earlier = [b for b in done if b < batch_id]
-    prev = max(earlier) if earlier else None
-
-    weights_path = f"{state_dir}/weights"
-    delta = (
-        record_tags(anchored(batch), apps, stop_words, carry=(ANCHOR,))
-        .groupBy(ANCHOR, "tag")
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
-    _write_version(delta, weights_path, batch_id)
-
-    labels_prev = _read_version(spark, f"{state_dir}/labels", _LABELS, prev)
-    scratch = run_dir(spark, "profile_stream_batch")
+    state = _State(spark, state_dir, last)
+
     edges = materialize(identity_edges(batch), f"{scratch}/edges")
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    touched = labels_prev.join(nodes, "id", "left_semi").select("person_id").distinct()
-    members = labels_prev.join(touched, "person_id", "left_semi")
-    graph = edges.union(members.select(F.col("id").alias("src"), F.col("person_id").alias("dst")))
-    resolved = materialize(connected_components(graph, f"{scratch}/components"), f"{scratch}/resolved")
-    labels = labels_prev.join(resolved.select("id"), "id", "left_anti").unionByName(resolved)
-    _write_version(labels, f"{state_dir}/labels", batch_id)
-
-    all_weights = _read_all(spark, weights_path, _WEIGHTS).where(F.col(_BATCH) <= F.lit(batch_id))
-    summed = (
-        all_weights.join(resolved, all_weights[ANCHOR] == resolved["id"])
-        .groupBy("person_id", "tag")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    zero = resolved.select("person_id", F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight"))
-    recomputed = summed.unionByName(zero).groupBy("person_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
-    stale = touched.unionByName(resolved.select("person_id")).distinct()
-    profiles_prev = _read_version(spark, f"{state_dir}/profiles", _PROFILES, prev)
-    profiles = profiles_prev.join(stale, "person_id", "left_anti").unionByName(recomputed)
-    _write_version(profiles, f"{state_dir}/profiles", batch_id)
-
-    spark.createDataFrame([(batch_id,)], f"{_BATCH} long").write.mode("append").parquet(f"{state_dir}/commits")
+    ids = edges.select(F.col("dst").alias("id")).distinct()
+    labels = state.read("labels", _buckets_of(ids, "id")).select("id", F.col("person_id").alias("before"))
+    known = materialize(ids.join(labels, "id", "left"), f"{scratch}/known")
+    persons = known.where(F.col("before").isNotNull()).select(F.col("id").alias("src"), F.col("before").alias("dst"))
+    resolved = materialize(connected_components(edges.union(persons), f"{scratch}/components"), f"{scratch}/resolved")
+
+    # Persons of the state that now go by another name, and everything they held.
+    renamed = persons.select(F.col("dst").alias("id")).distinct().join(resolved, "id").where(F.col("id") != F.col("person_id"))
+    renamed = materialize(renamed.select(F.col("id").alias("before"), F.col("person_id").alias("after")), f"{scratch}/renamed")
+    held = state.read("profiles", _buckets_of(renamed, "before"))
+    moved = materialize(held.join(renamed, held["person_id"] == renamed["before"]), f"{scratch}/moved")
+
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    added = identity_payload(batch, apps, stop_words).join(resolved, "id").select("person_id", "tag", "weight", zero.alias("members"))
+    joined = known.where(F.col("before").isNull()).join(resolved, "id")
+    changes = [
+        added,
+        joined.select("person_id", F.col("id").alias("tag"), zero.alias("weight"), one.alias("members")),
+        moved.select("before", "tag", -F.col("weight"), -F.col("members")),
+        moved.select("after", "tag", "weight", "members"),
+    ]
+    profiles = changes[0].union(changes[1]).union(changes[2]).union(changes[3]).withColumn("bucket", _bucket("person_id"))
+    relabelled = moved.where(F.col("members") > 0).select(F.col("tag").alias("id"), F.col("after").alias("person_id"))
+    named = joined.select("id", "person_id").union(relabelled)
+    state.add("labels", named.select("*", F.lit(batch_id).cast("long").alias("number"), _bucket("id").alias("bucket")))
+    state.add("profiles", _fold("profiles", profiles))
+    state.commit(batch_id)
 
 
 def start_profile_stream(

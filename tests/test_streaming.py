@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from bidscope.operators import funnel, geo, identity
@@ -107,6 +110,46 @@ def test_replayed_profile_batch_is_not_counted_twice(spark):
     assert dict(((t, w) for _, t, w in after))["CN0"] == 2
 
 
+def _data_files(folder):
+    """Bucket of profiles to its data files."""
+    found = {}
+    for path in glob.glob(f"{folder}/profiles/run=*/bucket=*/*.parquet"):
+        found.setdefault(os.path.basename(os.path.dirname(path)), set()).add(path)
+    return found
+
+
+def test_a_batch_leaves_the_files_of_other_buckets_alone(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "MAX_RUNS", 3)
+    state = tempfile.mkdtemp(prefix="bidscope-state-")
+    apps, stops = spark.createDataFrame([], "appid string, appname string"), spark.createDataFrame([], "word string")
+    everyone = make_log(spark, [{"imei": f"x{i}", "mac": f"y{i}"} for i in range(60)])
+    one = make_log(spark, [{"imei": "x7"}])
+    profiles.merge_batch(everyone, 0, apps, stops, state)
+    before = _data_files(state)
+    for batch_id in range(1, 6):
+        profiles.merge_batch(one, batch_id, apps, stops, state)
+    after = _data_files(state)
+    bucket = spark.createDataFrame([("IMx7",)], "id string").select(profiles._bucket("id")).first()[0]
+    assert len(before) > 10 and {b for b in after if after[b] != before[b]} == {f"bucket={bucket}"}
+    runs = profiles._State(spark, state, 5).runs
+    assert max(map(len, runs.values())) <= 3
+    rows = {(r.person_id, r.tag): r.weight for r in profiles.latest_profiles(spark, state).collect()}
+    assert rows["IMx7", "CN0"] == 6 and rows["IMx8", "CN0"] == 1 and rows["IMx7", "MCy7"] == 0
+
+
+def test_a_batch_that_failed_part_way_is_done_again(spark, monkeypatch):
+    state = tempfile.mkdtemp(prefix="bidscope-state-")
+    apps, stops = spark.createDataFrame([], "appid string, appname string"), spark.createDataFrame([], "word string")
+    batch = make_log(spark, [{"imei": "a", "mac": "b"}])
+    with monkeypatch.context() as m:
+        m.setattr(profiles._State, "commit", lambda self, batch_id: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            profiles.merge_batch(batch, 0, apps, stops, state)
+    assert profiles.latest_profiles(spark, state).count() == 0
+    profiles.merge_batch(batch, 0, apps, stops, state)
+    assert {(r.tag, r.weight) for r in profiles.latest_profiles(spark, state).collect()} >= {("CN0", 1), ("IMa", 0), ("MCb", 0)}
+
+
 def test_replayed_report_batch_overwrites_its_partition(spark):
     work = tempfile.mkdtemp(prefix="bidscope-report-")
     publish = reports.report_publisher(f"{work}/report")
