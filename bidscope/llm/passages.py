@@ -1,5 +1,7 @@
 """Fuzzy passages that repeat across documents, by collinear chaining of shared seeds.
 
+0. Texts that equal an earlier document's are set aside: all of such a text is a passage of
+   that document. Only one document of each text takes part in what follows.
 1. Every run of ``SEED`` words is hashed, and the smallest hash of each ``WINDOW``
    neighbours is a seed. Any ``SEED + WINDOW - 1`` equal words in a row hold one.
 2. Seeds are joined to the first document (smallest doc_id) that holds them, and not
@@ -9,7 +11,8 @@
    wherever seeds repeat.
 3. The matches between a document and a first document are chained: a Fenwick
    tree over places in the first document finds, for each run of matches, the best
-   chain before it, less a cost for the words skipped on either side.
+   chain before it, less a small cost for the words between them on either side.
+   Seeds are sparse, so most of these words are equal too; the next step tells.
 4. Each chain is aligned on the words themselves, from its first match outward.
    Differing words are skipped where the texts meet again soon after; the
    alignment ends where it stops paying, and the next one starts at the chain's
@@ -32,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.llm.words import bitmap, in_bitmap, mix, shingles, text_parts, word_hashes
+from bidscope.operators.joins import join_groups
 from bidscope.session import materialize, run_dir
 
 SEED = 6
@@ -39,13 +43,15 @@ WINDOW = 10
 LONGER = (20, 41, 50)
 MIN_WORDS = 50
 MIN_SAME = 80
-GAP_COST = 0.5
+GAP_COST = 0.1
 MAX_GAP = 30
 MEET = 3
 DROP = 20
 MARGIN = WINDOW + SEED
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# Columns beside those of the caller's documents.
+_CUT_ID, _SPANS = "_cut_from_doc_id", "_spans_to_cut"
 _CHAIN = "doc_id bigint, source_id bigint, x0 int, x1 int, y0 int, y1 int, x array<int>, y array<int>"
 _PASSAGE = "doc_id bigint, start int, n_words int, source_id bigint, source_start int, source_words int, same int"
 
@@ -68,13 +74,23 @@ def _least(grams: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return grams[at], text[at], at - ends[text[at]]
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_parts(batches):
-        code, text, place = seeds(*word_hashes(part.column("text")))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(code.view(np.int64)), part.column("doc_id").take(pa.array(text)), pa.array(place.astype(np.int32))],
-            names=["seed", "doc_id", "place"],
-        )
+def _hashed(part: pa.RecordBatch, code: np.ndarray, text: np.ndarray, place: np.ndarray, asked) -> pa.RecordBatch:
+    """Hashes with their documents and places; with ``asked`` only those that its bitmap holds."""
+    if asked is not None:
+        kept = in_bitmap(asked.value, code)
+        code, text, place = code[kept], text[kept], place[kept]
+    columns = [pa.array(code.view(np.int64)), part.column("doc_id").take(pa.array(text)), pa.array(place.astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "place"])
+
+
+def _seeds(asked=None):
+    """The seeds of each text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_parts(batches):
+            yield _hashed(part, *seeds(*word_hashes(part.column("text"))), asked)
+
+    return run
 
 
 def _long_runs(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +104,7 @@ def _long_runs(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarr
     return grams[np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], counts)], ends
 
 
-def _longer(repeated):
+def _longer(repeated, asked=None):
     """Chosen runs of ``LONGER`` words that begin and end with repeated seeds; the low bits of a hash tell its length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,10 +121,7 @@ def _longer(repeated):
                 ends = at + n - SEED + 1
                 held = (marks[at + WINDOW] > marks[at]) & (marks[ends] > marks[ends - WINDOW])
                 code = (code[held] & ~np.uint64(3)) | np.uint64(k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(code.view(np.int64)), part.column("doc_id").take(pa.array(text[held])), pa.array(place[held].astype(np.int32))],
-                    names=["seed", "doc_id", "place"],
-                )
+                yield _hashed(part, code, text[held], place[held], asked)
 
     return run
 
@@ -150,7 +163,7 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[list[int], list[int]]]:
     for i, (x0, x1, y0, *_) in enumerate(runs):
         while waiting and runs[waiting[-1]][1] < x0:
             j = waiting.pop()
-            tree.put(ranks[runs[j][3]], score[j] + GAP_COST * (runs[j][1] + runs[j][3]), j)
+            tree.put(ranks[runs[j][3]], score[j] + GAP_COST * (runs[j][1] + runs[j][3] + 2 * SEED), j)
         value, j = tree.before(ranks[y0])
         value -= GAP_COST * (x0 + y0)
         near = j >= 0 and value > 0 and x0 - runs[j][1] <= MAX_GAP and y0 - runs[j][3] <= MAX_GAP
@@ -246,13 +259,19 @@ def _documents(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
+def _places(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The equal places of two documents, each once; a longer run stands for its beginning, middle and end."""
+    x, y, kind = (group.column(c).to_numpy() for c in ("place", "source_place", "kind"))
+    shifts = [np.zeros(1, np.int64), *(np.array([0, (n - SEED) // 2, n - SEED]) for n in LONGER)]
+    parts = [np.column_stack([(v[kind == k, None] + shift).ravel() for v in (x, y)]) for k, shift in enumerate(shifts)]
+    return tuple(np.unique(np.concatenate(parts), axis=0).T)
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = []
     for group in _documents(batches, ["doc_id", "source_id"]):
         ids = group.column("doc_id")[0].as_py(), group.column("source_id")[0].as_py()
-        for x, y in chains(group.column("place").to_numpy(), group.column("source_place").to_numpy()):
-            if x[-1] - x[0] + SEED + 2 * MARGIN >= MIN_WORDS:
-                out.append((*ids, x[0], x[-1] + SEED, y[0], y[-1] + SEED, x, y))
+        out += [(*ids, x[0], x[-1] + SEED, y[0], y[-1] + SEED, x, y) for x, y in chains(*_places(group))]
         if len(out) > 10_000:
             yield _rows(out)
             out = []
@@ -267,6 +286,7 @@ def _rows(out: list[tuple]) -> pa.RecordBatch:
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_parts(batches):
         words, offsets = word_hashes(part.column("text"))
+        words = words.astype(np.uint32)
         out = [[], [], [], []]
         for row, (doc_id, spans) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("spans").to_pylist(), strict=True)):
             own = words[offsets[row] : offsets[row + 1]]
@@ -282,7 +302,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = [[] for _ in range(7)]
         for r in batch.to_pylist():
-            a, b = np.frombuffer(r["words"], np.uint64), np.frombuffer(r["source_words"], np.uint64)
+            a, b = np.frombuffer(r["words"], np.uint32), np.frombuffer(r["source_words"], np.uint32)
             low_a, low_b = max(0, r["x0"] - MARGIN - MIN_WORDS), max(0, r["y0"] - MARGIN - MIN_WORDS)
             for a0, a1, b0, b1, same in align(a, b, [(x - low_a, y - low_b) for x, y in zip(r["x"], r["y"], strict=True)]):
                 for column, value in zip(out, (r["doc_id"], low_a + a0, a1 - a0, r["source_id"], low_b + b0, b1 - b0, same), strict=True):
@@ -292,14 +312,38 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names=names)
 
 
-def _matches(found: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(repeated seeds, places that later documents share with the first one that holds a seed)``."""
+def _matches(texts: DataFrame, runs, path: str) -> tuple[np.ndarray | None, DataFrame]:
+    """``(bitmap of repeated runs, places that later documents share with the first one that holds a run)``.
+
+    Most runs occur once. They are read again rather than kept, and only those that may
+    repeat are sent to their first documents.
+    """
+    kind = "seed bigint, doc_id bigint, place int"
+    found = texts.mapInArrow(runs(), kind)
     first = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
     first = materialize(first.select("seed", "source_id"), f"{path}/first")
-    shared = materialize(found.join(first, "seed"), f"{path}/shared")
+    repeated = bitmap(first.select(F.col("seed").alias("key")))
+    again = texts.mapInArrow(runs(texts.sparkSession.sparkContext.broadcast(repeated)), kind) if repeated is not None else found.limit(0)
+    shared = materialize(join_groups(again, first, ["seed"]), f"{path}/shared")
     source = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
-    source = materialize(source, f"{path}/source")
-    return first, shared.where("doc_id > source_id").join(source, "seed").select("seed", "doc_id", "source_id", "place", "source_place")
+    matches = join_groups(shared.where("doc_id > source_id"), source, ["seed"])
+    return repeated, matches.select("seed", "doc_id", "source_id", "place", "source_place")
+
+
+def _distinct_texts(texts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(one document of each text, passages of the others)``: a copy is one passage of the first document with its text."""
+    named = texts.select("doc_id", "text", F.md5("text").alias("text_key"))
+    n_words = F.regexp_count("text", F.lit(_WORD.pattern)).alias("n_words")
+    keys = materialize(named.select("doc_id", "text_key", n_words), f"{path}/keys")
+    first = keys.groupBy("text_key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
+    copies = join_groups(keys, first.drop("last_id"), ["text_key"]).where("doc_id > source_id").distinct()
+    copies = materialize(copies, f"{path}/copies")
+    zero = F.lit(0)
+    passages = copies.where(F.col("n_words") >= MIN_WORDS).select(
+        "doc_id", zero.alias("start"), "n_words", "source_id", zero.alias("source_start"), F.col("n_words").alias("source_words"), F.col("n_words").alias("same")
+    )
+    distinct = named.join(copies.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_anti").select("doc_id", "text")
+    return materialize(distinct, f"{path}/texts"), passages
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -310,16 +354,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     work = run_dir(docs.sparkSession, "passages")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = texts.where("doc_id is not null and text is not null")
-    kind = "seed bigint, doc_id bigint, place int"
-    first, matches = _matches(texts.mapInArrow(_seeds, kind), f"{work}/seeds")
-    matches, repeated = matches.drop("seed"), bitmap(first.select(F.col("seed").alias("key")))
+    texts, copies = _distinct_texts(texts.where("doc_id is not null and text is not null"), work)
+    repeated, matches = _matches(texts, _seeds, f"{work}/seeds")
+    matches = matches.withColumn("kind", F.lit(0))
     if repeated is not None:
-        _, longer = _matches(texts.mapInArrow(_longer(docs.sparkSession.sparkContext.broadcast(repeated)), kind), f"{work}/longer")
-        steps = F.array(*[F.array(F.lit(0), F.lit((n - SEED) // 2), F.lit(n - SEED)) for n in LONGER])
-        longer = longer.withColumn("step", F.explode(F.get(steps, F.col("seed").bitwiseAND(F.lit(3)).cast("int"))))
-        matches = matches.union(longer.select("doc_id", "source_id", F.col("place") + F.col("step"), F.col("source_place") + F.col("step"))).distinct()
-    dealt = matches.repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id", "place", "source_place")
+        bits = docs.sparkSession.sparkContext.broadcast(repeated)
+        _, longer = _matches(texts, lambda asked=None: _longer(bits, asked), f"{work}/longer")
+        matches = matches.union(longer.withColumn("kind", F.col("seed").bitwiseAND(F.lit(3)).cast("int") + 1))
+    dealt = matches.drop("seed").repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id")
     chained = materialize(dealt.mapInArrow(_chain, _CHAIN), f"{work}/chained")
     spans = chained.select(F.col("doc_id").alias("id"), F.col("x0").alias("a"), F.col("x1").alias("b")).union(chained.select("source_id", "y0", "y1"))
     asked = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
@@ -329,13 +371,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     other = words.toDF("source_id", "y0", "y1", "source_words")
     pairs = chained.join(own, ["doc_id", "x0", "x1"]).join(other, ["source_id", "y0", "y1"])
     aligned = pairs.select("doc_id", "source_id", "x0", "y0", "x", "y", "words", "source_words").mapInArrow(_align, _PASSAGE)
-    return aligned.distinct()
+    return aligned.distinct().union(copies)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, left = [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column(_SPANS).to_pylist(), strict=True):
             if text and spans:
                 words, kept, at = [m.span() for m in _WORD.finditer(text)], [], 0
                 for start, n in sorted((s["start"], s["n_words"]) for s in spans):
@@ -346,7 +388,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append(text)
             left.append(text != "" or not spans)
         place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type)).drop_columns(["spans"]).filter(pa.array(left, pa.bool_()))
+        yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type)).drop_columns([_SPANS]).filter(pa.array(left, pa.bool_()))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -354,6 +396,6 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     A document of nothing but repeated passages goes; other texts stay as they are.
     """
-    spans = passages.groupBy(F.col("doc_id").alias("cut_id")).agg(F.collect_set(F.struct("start", "n_words")).alias("spans"))
-    joined = docs.join(spans, docs["doc_id"] == spans["cut_id"], "left").drop("cut_id")
+    spans = passages.groupBy(F.col("doc_id").alias(_CUT_ID)).agg(F.collect_set(F.struct("start", "n_words")).alias(_SPANS))
+    joined = docs.join(spans, docs["doc_id"] == spans[_CUT_ID], "left").drop(spans[_CUT_ID])
     return joined.mapInArrow(_cut, docs.schema)

@@ -172,4 +172,4 @@ def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     found = shared_spans(docs, whole).select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_hash")).distinct()
     found = materialize(found, f"{run_dir(docs.sparkSession, 'winnowing')}/documents")
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(text) == F.col("hit_hash")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["hit_id"]) & (F.xxhash64(text) == found["hit_hash"]), "left_anti")

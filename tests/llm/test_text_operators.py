@@ -236,3 +236,36 @@ def test_short_items_reject_no_documents(spark):
     items = spark.createDataFrame([(1, "one two"), (2, " ".join(words)), (3, "text")], "item_id long, text string")
     assert sorted(r.doc_id for r in winnowing.without_contaminated(docs, items).collect()) == [1, 3]
     assert winnowing.without_contaminated(docs, items.where("item_id <> 2")).count() == 3
+
+
+@pytest.mark.parametrize("length, every", [(100, 13), (100, 16), (300, 13), (60, 12)])
+def test_passages_with_inserted_words_are_found(spark, length, every):
+    # Made-up words; every later document has a word inserted after each few words of the passage.
+    rng = random.Random(length + every)
+    rows = []
+    for n in range(25):
+        core = [f"w{n}x{i}" for i in range(length)]
+        edited = [w for i, word in enumerate(core) for w in ([f"new{n}x{i}", word] if i and i % every == 0 else [word])]
+        around = [[f"{rng.getrandbits(40):x}" for _ in range(60)] for _ in range(4)]
+        rows += [(2 * n, " ".join(around[0] + core + around[1])), (2 * n + 1, " ".join(around[2] + edited + around[3]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found} == {(2 * n + 1, 2 * n) for n in range(25)}
+
+
+def test_copies_are_one_passage_of_the_first_document(spark):
+    long, short = " ".join(f"w{i}" for i in range(70)), "only five words in this"
+    rows = [(5, long), (3, long), (9, long), (3, long), (1, short), (2, short), (4, "")]
+    got = {tuple(r) for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(5, 0, 70, 3, 0, 70, 70), (9, 0, 70, 3, 0, 70, 70)}
+
+
+def test_stages_accept_any_extra_columns(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    names = ["hit_id", "hit_hash", "cut_id", "spans", "item", "source_id", "place", "seed", "words", "n_words", "score", "root", "text_hash"]
+    rows = [(i, t, *[str(i)] * len(names)) for i, t in enumerate([text, "own " + text, None, "", "something else"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    items = spark.createDataFrame([("q", "w1 w2 w3 w4 w5 w6 w7 w8 w9 w10")], "item_id string, text string")
+    assert sorted(r.doc_id for r in winnowing.without_contaminated(docs, items).collect()) == [2, 3, 4]
+    left = passages.without_passages(docs, passages.repeated_passages(docs))
+    assert left.columns == docs.columns and {r.doc_id: r.text for r in left.collect()} == {0: text, 1: "own", 2: None, 3: "", 4: "something else"}
+    assert sorted(r.doc_id for r in jaccard.without_near_copies(docs, shingle_words=5, percent=80).collect()) == [0, 2, 3, 4]
