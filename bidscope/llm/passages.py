@@ -8,7 +8,8 @@
    to each other: a passage in a million documents gives a million matches.
    Parts of a long passage may each have a first document of their own. So longer
    runs of words, up to whole passages, are joined to their first documents as well,
-   wherever seeds repeat.
+   in documents where neighbouring seeds lead to different places and no passage
+   found so far explains them.
 3. The matches between a document and a first document are chained: a Fenwick
    tree over places in the first document finds, for each run of matches, the best
    chain before it, less a small cost for the words between them on either side.
@@ -31,10 +32,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidscope.llm.words import bitmap, in_bitmap, mix, shingles, text_parts, word_hashes
+from bidscope.llm.words import MAP_BITS, bitmap, in_bitmap, mix, shingles, text_parts, word_hashes
 from bidscope.operators.joins import join_groups
 from bidscope.session import materialize, run_dir
 
@@ -104,14 +105,25 @@ def _long_runs(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarr
     return grams[np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], counts)], ends
 
 
-def _longer(repeated, asked=None):
-    """Chosen runs of ``LONGER`` words that begin and end with repeated seeds; the low bits of a hash tell its length."""
+def _of_documents(batches: Iterator[pa.RecordBatch], asked: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose documents a bitmap may hold."""
+    for batch in batches:
+        keys = batch.column("doc_id").to_numpy().view(np.uint64) << np.uint64(64 - MAP_BITS)
+        yield batch.filter(pa.array(in_bitmap(asked, keys)))
+
+
+def _longer(bits, asked=None):
+    """Chosen runs of ``LONGER`` words that begin and end with repeated seeds; the low bits of a hash tell its length.
+
+    ``bits`` holds bitmaps of the repeated seeds and of the documents to read.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches):
+        repeated, mixed = bits.value
+        for part in text_parts(_of_documents(batches, mixed)):
             words, offsets = word_hashes(part.column("text"))
             code, text, place = seeds(words, offsets)
-            again = in_bitmap(repeated.value, code)
+            again = in_bitmap(repeated, code)
             marks = np.zeros(len(words) + 1, np.int64)
             marks[offsets[text[again]] + place[again] + 1] = 1
             marks = np.cumsum(marks)
@@ -313,7 +325,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _matches(texts: DataFrame, runs, path: str) -> tuple[np.ndarray | None, DataFrame]:
-    """``(bitmap of repeated runs, places that later documents share with the first one that holds a run)``.
+    """``(bitmap of repeated runs, places that documents share with the first one that holds a run)``, itself included.
 
     Most runs occur once. They are read again rather than kept, and only those that may
     repeat are sent to their first documents.
@@ -326,24 +338,62 @@ def _matches(texts: DataFrame, runs, path: str) -> tuple[np.ndarray | None, Data
     again = texts.mapInArrow(runs(texts.sparkSession.sparkContext.broadcast(repeated)), kind) if repeated is not None else found.limit(0)
     shared = materialize(join_groups(again, first, ["seed"]), f"{path}/shared")
     source = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
-    matches = join_groups(shared.where("doc_id > source_id"), source, ["seed"])
-    return repeated, matches.select("seed", "doc_id", "source_id", "place", "source_place")
+    matches = join_groups(shared, source, ["seed"]).select("seed", "doc_id", "source_id", "place", "source_place")
+    return repeated, materialize(matches, f"{path}/matches")
 
 
 def _distinct_texts(texts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """``(one document of each text, passages of the others)``: a copy is one passage of the first document with its text."""
+    key = ["doc_id", "text_key"]
     named = texts.select("doc_id", "text", F.md5("text").alias("text_key"))
-    n_words = F.regexp_count("text", F.lit(_WORD.pattern)).alias("n_words")
-    keys = materialize(named.select("doc_id", "text_key", n_words), f"{path}/keys")
-    first = keys.groupBy("text_key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
-    copies = join_groups(keys, first.drop("last_id"), ["text_key"]).where("doc_id > source_id").distinct()
+    first = named.groupBy("text_key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
+    copies = join_groups(named.select(*key), first.drop("last_id"), ["text_key"]).where("doc_id > source_id").distinct()
     copies = materialize(copies, f"{path}/copies")
-    zero = F.lit(0)
-    passages = copies.where(F.col("n_words") >= MIN_WORDS).select(
-        "doc_id", zero.alias("start"), "n_words", "source_id", zero.alias("source_start"), F.col("n_words").alias("source_words"), F.col("n_words").alias("same")
-    )
-    distinct = named.join(copies.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_anti").select("doc_id", "text")
-    return materialize(distinct, f"{path}/texts"), passages
+    n_words = F.regexp_count("text", F.lit(_WORD.pattern))
+    whole = named.join(copies, key).select("doc_id", "source_id", n_words.alias("n_words")).distinct().where(F.col("n_words") >= MIN_WORDS)
+    columns = [F.lit(0).alias("start"), "n_words", "source_id", F.lit(0).alias("source_start"), F.col("n_words").alias("source_words")]
+    distinct = named.join(copies.select(*key), key, "left_anti").select("doc_id", "text")
+    return distinct, whole.select("doc_id", *columns, F.col("n_words").alias("same"))
+
+
+def _mixed(matches: DataFrame, found: DataFrame, path: str) -> DataFrame:
+    """``key`` of the documents where seeds of different first documents, or of different parts of one, lie close together.
+
+    Only there may a passage be put together from parts that earlier documents hold
+    apart. Places where the passages ``found`` so far hold both seeds need no other
+    source. ``matches`` must include each first document's matches with itself.
+    """
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("n_words")).alias("end"))).alias("spans"))
+    held = F.exists(F.coalesce("spans", F.array()), lambda s: (F.col("place") >= s["start"]) & (F.col("place") < s["end"]))
+    marked = matches.join(spans, "doc_id", "left").select("doc_id", "place", "source_id", "source_place", held.alias("held"))
+    order = Window.partitionBy("doc_id").orderBy("place", "source_id", "source_place")
+    before = F.lag(F.struct("place", "source_id", "source_place", "held")).over(order)
+    near = F.col("place") - F.col("before.place") <= MIN_WORDS
+    shift = F.col("place") - F.col("source_place") - F.col("before.place") + F.col("before.source_place")
+    other = (F.col("source_id") != F.col("before.source_id")) | (F.abs(shift) > MAX_GAP)
+    mixed = marked.withColumn("before", before).where(near & other & ~(F.col("held") & F.col("before.held")))
+    return materialize(mixed.select(_document_key().alias("key")).distinct(), path)
+
+
+def _document_key():
+    """A document's place in a bitmap, from the low bits of its id."""
+    return F.shiftleft("doc_id", 64 - MAP_BITS)
+
+
+def _aligned(texts: DataFrame, matches: DataFrame, path: str) -> DataFrame:
+    """The passages that follow from matches between documents and their first documents."""
+    dealt = matches.where("doc_id > source_id").drop("seed").repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id")
+    chained = materialize(dealt.mapInArrow(_chain, _CHAIN), f"{path}/chained")
+    spans = chained.select(F.col("doc_id").alias("id"), F.col("x0").alias("a"), F.col("x1").alias("b")).union(chained.select("source_id", "y0", "y1"))
+    asked = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+    asked = materialize(asked, f"{path}/asked")
+    one = texts.join(asked, texts["doc_id"] == asked["id"]).select("doc_id", "text", "spans")
+    words = materialize(one.mapInArrow(_slices, "id bigint, a int, b int, words binary").dropDuplicates(["id", "a", "b"]), f"{path}/words")
+    own = words.toDF("doc_id", "x0", "x1", "words")
+    other = words.toDF("source_id", "y0", "y1", "source_words")
+    pairs = chained.join(own, ["doc_id", "x0", "x1"]).join(other, ["source_id", "y0", "y1"])
+    aligned = pairs.select("doc_id", "source_id", "x0", "y0", "x", "y", "words", "source_words").mapInArrow(_align, _PASSAGE)
+    return materialize(aligned.distinct(), f"{path}/passages")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -356,22 +406,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts, copies = _distinct_texts(texts.where("doc_id is not null and text is not null"), work)
     repeated, matches = _matches(texts, _seeds, f"{work}/seeds")
-    matches = matches.withColumn("kind", F.lit(0))
-    if repeated is not None:
-        bits = docs.sparkSession.sparkContext.broadcast(repeated)
+    found = _aligned(texts, matches.withColumn("kind", F.lit(0)), f"{work}/seeds")
+    mixed = bitmap(_mixed(matches, found, f"{work}/mixed"))
+    if mixed is not None:
+        bits = docs.sparkSession.sparkContext.broadcast((repeated, mixed))
         _, longer = _matches(texts, lambda asked=None: _longer(bits, asked), f"{work}/longer")
-        matches = matches.union(longer.withColumn("kind", F.col("seed").bitwiseAND(F.lit(3)).cast("int") + 1))
-    dealt = matches.drop("seed").repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id")
-    chained = materialize(dealt.mapInArrow(_chain, _CHAIN), f"{work}/chained")
-    spans = chained.select(F.col("doc_id").alias("id"), F.col("x0").alias("a"), F.col("x1").alias("b")).union(chained.select("source_id", "y0", "y1"))
-    asked = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
-    one = texts.join(asked, texts["doc_id"] == asked["id"]).select("doc_id", "text", "spans")
-    words = materialize(one.mapInArrow(_slices, "id bigint, a int, b int, words binary").dropDuplicates(["id", "a", "b"]), f"{work}/words")
-    own = words.toDF("doc_id", "x0", "x1", "words")
-    other = words.toDF("source_id", "y0", "y1", "source_words")
-    pairs = chained.join(own, ["doc_id", "x0", "x1"]).join(other, ["source_id", "y0", "y1"])
-    aligned = pairs.select("doc_id", "source_id", "x0", "y0", "x", "y", "words", "source_words").mapInArrow(_align, _PASSAGE)
-    return aligned.distinct().union(copies)
+        kind = F.col("seed").bitwiseAND(F.lit(3)).cast("int") + 1
+        found = found.union(_aligned(texts, longer.withColumn("kind", kind), f"{work}/longer")).distinct()
+    return found.union(copies)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
