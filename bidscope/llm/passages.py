@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.llm.words import MAP_BITS, bitmap, in_bitmap, mix, shingles, text_parts, word_hashes
@@ -84,11 +84,20 @@ def _hashed(part: pa.RecordBatch, code: np.ndarray, text: np.ndarray, place: np.
     return pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "place"])
 
 
-def _seeds(asked=None):
-    """The seeds of each text."""
+def _of_documents(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None, held: bool) -> Iterator[pa.RecordBatch]:
+    """The rows whose documents a bitmap holds, or does not hold."""
+    for batch in batches:
+        if bits is not None:
+            keys = batch.column("doc_id").to_numpy().view(np.uint64) << np.uint64(64 - MAP_BITS)
+            batch = batch.filter(pa.array(in_bitmap(bits, keys) == held))
+        yield batch
+
+
+def _seeds(copies, asked=None):
+    """The seeds of each text, but for the documents in the bitmap ``copies``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_parts(batches):
+        for part in text_parts(_of_documents(batches, copies.value, held=False)):
             yield _hashed(part, *seeds(*word_hashes(part.column("text"))), asked)
 
     return run
@@ -105,22 +114,15 @@ def _long_runs(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarr
     return grams[np.arange(ends[-1]) + np.repeat(offsets[:-1] - ends[:-1], counts)], ends
 
 
-def _of_documents(batches: Iterator[pa.RecordBatch], asked: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows whose documents a bitmap may hold."""
-    for batch in batches:
-        keys = batch.column("doc_id").to_numpy().view(np.uint64) << np.uint64(64 - MAP_BITS)
-        yield batch.filter(pa.array(in_bitmap(asked, keys)))
-
-
 def _longer(bits, asked=None):
     """Chosen runs of ``LONGER`` words that begin and end with repeated seeds; the low bits of a hash tell its length.
 
-    ``bits`` holds bitmaps of the repeated seeds and of the documents to read.
+    ``bits`` holds bitmaps of the copies, the repeated seeds and the documents to read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated, mixed = bits.value
-        for part in text_parts(_of_documents(batches, mixed)):
+        copies, repeated, mixed = bits.value
+        for part in text_parts(_of_documents(_of_documents(batches, copies, held=False), mixed, held=True)):
             words, offsets = word_hashes(part.column("text"))
             code, text, place = seeds(words, offsets)
             again = in_bitmap(repeated, code)
@@ -295,6 +297,15 @@ def _rows(out: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names=list(names))
 
 
+def _only(bits):
+    """The texts of the documents in a bitmap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _of_documents(batches, bits.value, held=True)
+
+    return run
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_parts(batches):
         words, offsets = word_hashes(part.column("text"))
@@ -342,18 +353,26 @@ def _matches(texts: DataFrame, runs, path: str) -> tuple[np.ndarray | None, Data
     return repeated, materialize(matches, f"{path}/matches")
 
 
-def _distinct_texts(texts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """``(one document of each text, passages of the others)``: a copy is one passage of the first document with its text."""
-    key = ["doc_id", "text_key"]
+def _broadcast(texts: DataFrame, keys: DataFrame):
+    return texts.sparkSession.sparkContext.broadcast(bitmap(keys))
+
+
+def _copies(texts: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(keys of documents to set aside, their passages)``: a copy is one passage of the first document with its text.
+
+    A key that a copy shares with another document is left out, so only copies are set aside.
+    """
     named = texts.select("doc_id", "text", F.md5("text").alias("text_key"))
-    first = named.groupBy("text_key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
-    copies = join_groups(named.select(*key), first.drop("last_id"), ["text_key"]).where("doc_id > source_id").distinct()
-    copies = materialize(copies, f"{path}/copies")
-    n_words = F.regexp_count("text", F.lit(_WORD.pattern))
-    whole = named.join(copies, key).select("doc_id", "source_id", n_words.alias("n_words")).distinct().where(F.col("n_words") >= MIN_WORDS)
+    keys = materialize(named.select("doc_id", "text_key"), f"{path}/keys")
+    first = keys.groupBy("text_key").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+    sources = join_groups(keys, first, ["text_key"]).select("doc_id", "source_id", "last_id", (F.col("doc_id") > F.col("source_id")).alias("copy"))
+    alone = sources.groupBy(_document_key().alias("key")).agg(F.bool_and("copy").alias("copy")).where("copy").select("key")
+    n_words = F.regexp_count("text", F.lit(_WORD.pattern)).alias("n_words")
+    several = materialize(sources.where("source_id < last_id").select("doc_id", "source_id", "copy").distinct(), f"{path}/several")
+    lengths = texts.join(several.where("doc_id = source_id").select("doc_id"), "doc_id", "left_semi").select(F.col("doc_id").alias("source_id"), n_words)
+    whole = join_groups(several.where("copy"), lengths.where(F.col("n_words") >= MIN_WORDS).distinct(), ["source_id"])
     columns = [F.lit(0).alias("start"), "n_words", "source_id", F.lit(0).alias("source_start"), F.col("n_words").alias("source_words")]
-    distinct = named.join(copies.select(*key), key, "left_anti").select("doc_id", "text")
-    return distinct, whole.select("doc_id", *columns, F.col("n_words").alias("same"))
+    return materialize(alone, f"{path}/copies"), whole.select("doc_id", *columns, F.col("n_words").alias("same"))
 
 
 def _mixed(matches: DataFrame, found: DataFrame, path: str) -> DataFrame:
@@ -375,9 +394,9 @@ def _mixed(matches: DataFrame, found: DataFrame, path: str) -> DataFrame:
     return materialize(mixed.select(_document_key().alias("key")).distinct(), path)
 
 
-def _document_key():
+def _document_key(name: str = "doc_id") -> Column:
     """A document's place in a bitmap, from the low bits of its id."""
-    return F.shiftleft("doc_id", 64 - MAP_BITS)
+    return F.shiftleft(name, 64 - MAP_BITS)
 
 
 def _aligned(texts: DataFrame, matches: DataFrame, path: str) -> DataFrame:
@@ -387,6 +406,7 @@ def _aligned(texts: DataFrame, matches: DataFrame, path: str) -> DataFrame:
     spans = chained.select(F.col("doc_id").alias("id"), F.col("x0").alias("a"), F.col("x1").alias("b")).union(chained.select("source_id", "y0", "y1"))
     asked = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     asked = materialize(asked, f"{path}/asked")
+    texts = texts.mapInArrow(_only(_broadcast(texts, asked.select(_document_key("id").alias("key")))), texts.schema)
     one = texts.join(asked, texts["doc_id"] == asked["id"]).select("doc_id", "text", "spans")
     words = materialize(one.mapInArrow(_slices, "id bigint, a int, b int, words binary").dropDuplicates(["id", "a", "b"]), f"{path}/words")
     own = words.toDF("doc_id", "x0", "x1", "words")
@@ -404,16 +424,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     work = run_dir(docs.sparkSession, "passages")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts, copies = _distinct_texts(texts.where("doc_id is not null and text is not null"), work)
-    repeated, matches = _matches(texts, _seeds, f"{work}/seeds")
+    texts = texts.where("doc_id is not null and text is not null")
+    keys, whole = _copies(texts, work)
+    copies = _broadcast(texts, keys)
+    repeated, matches = _matches(texts, lambda asked=None: _seeds(copies, asked), f"{work}/seeds")
     found = _aligned(texts, matches.withColumn("kind", F.lit(0)), f"{work}/seeds")
     mixed = bitmap(_mixed(matches, found, f"{work}/mixed"))
     if mixed is not None:
-        bits = docs.sparkSession.sparkContext.broadcast((repeated, mixed))
+        bits = docs.sparkSession.sparkContext.broadcast((copies.value, repeated, mixed))
         _, longer = _matches(texts, lambda asked=None: _longer(bits, asked), f"{work}/longer")
         kind = F.col("seed").bitwiseAND(F.lit(3)).cast("int") + 1
         found = found.union(_aligned(texts, longer.withColumn("kind", kind), f"{work}/longer")).distinct()
-    return found.union(copies)
+    return found.union(whole)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
