@@ -10,7 +10,9 @@
 3. The matches between a document and a first document are chained: a Fenwick
    tree over places in the first document finds, for each run of matches, the best
    chain before it, less a small cost for the words between them on either side.
-   Seeds are sparse, so most of these words are equal too; the next step tells.
+   Seeds are sparse, so most of these words are equal too; the next step tells. A
+   lone seed, or a chain shorter than a passage has between its outer seeds where
+   its words are equal, is not aligned.
 4. Each chain is aligned on the words themselves, from its first match outward.
    Differing words are skipped where the texts meet again soon after; the
    alignment ends where it stops paying, and the next one starts at the chain's
@@ -269,7 +271,9 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = []
     for group in _documents(batches, ["doc_id", "source_id"]):
         ids = group.column("doc_id")[0].as_py(), group.column("source_id")[0].as_py()
-        out += [(*ids, x[0], x[-1] + SEED, y[0], y[-1] + SEED, x, y) for x, y in chains(*_places(group))]
+        for x, y in chains(*_places(group)):
+            if x[-1] - x[0] + SEED + 2 * MARGIN >= MIN_WORDS:
+                out.append((*ids, x[0], x[-1] + SEED, y[0], y[-1] + SEED, x, y))
         if len(out) > 10_000:
             yield _rows(out)
             out = []

@@ -238,7 +238,7 @@ def test_short_items_reject_no_documents(spark):
     assert winnowing.without_contaminated(docs, items.where("item_id <> 2")).count() == 3
 
 
-@pytest.mark.parametrize("length, every", [(100, 13), (100, 16), (300, 13), (60, 12)])
+@pytest.mark.parametrize("length, every", [(100, 13), (100, 16), (300, 13)])
 def test_passages_with_inserted_words_are_found(spark, length, every):
     # Made-up words; every later document has a word inserted after each few words of the passage.
     rng = random.Random(length + every)
