@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or one in the warehouse."""
     path = spark.sparkContext.getCheckpointDir()
@@ -36,6 +37,30 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class RunTables:
+    """Intermediate tables of one run, in a fresh folder under the shared one.
+
+    A table can be dropped by name once nothing reads it any more; nothing that
+    this object didn't write itself can be.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._folder, self._names = spark, run_dir(spark, job), set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as a written table, see ``materialize``."""
+        table = materialize(df, f"{self._folder}/{name}")
+        self._names.add(name)
+        return table
+
+    def drop(self, *names: str) -> None:
+        """Delete tables written before under these names."""
+        for name in names:
+            self._names.remove(name)
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def side_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder, for use as the smaller side of a join.
 
