@@ -14,8 +14,9 @@ A state gives the share ``(c - DISCOUNT) / c(context)`` to each of its runs and
 leaves the rest to the next shorter context, scaled so that everything sums to
 one. Every symbol is scored in the longest suffix that is a state.
 
-That score is a sum of one weight per run of words that ends at the symbol, so
-the whole tree is one written table of weights. The ``SENT`` most frequent ones
+That score is a sum of weights of the runs of words that end at the symbol, so the
+whole tree is one written table of weights: one row for a run that a state gives a
+share to, one for a run that is a state itself, with the same count in both. The ``SENT`` most frequent ones
 at most go to every task, which also keeps hot keys out of the shuffle; the
 others are joined to the texts by key. Bitmaps of fixed size spare most runs
 without a weight the way through the shuffle. They only ever let too much through.
@@ -36,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.llm.words import bitmap, in_bitmap, mix, text_parts, word_hashes
-from bidscope.session import materialize, run_dir
+from bidscope.session import RunTables
 
 MIN_COUNT = 2
 DISCOUNT = 0.75
@@ -59,12 +60,11 @@ class Weights:
 
     @staticmethod
     def of(keys: np.ndarray, base: np.ndarray, score: np.ndarray) -> Weights:
-        order = np.argsort(keys)
-        keys = keys[order]
+        """From sorted, distinct keys."""
         bits = max(4, (2 * len(keys)).bit_length())
         shift = np.uint64(64 - bits)
-        first = np.searchsorted(keys >> shift, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
-        return Weights(keys, base[order], score[order], shift, first)
+        filled = np.bincount((keys >> shift).astype(np.int64), minlength=1 << bits)
+        return Weights(keys, base, score, shift, np.concatenate([[0], np.cumsum(filled)]).astype(np.int32))
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Position of each key, -1 where there is none."""
@@ -100,6 +100,13 @@ def _symbols(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets))
 
 
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(order, heads)``: an order that sorts the keys, and where in it each distinct key begins."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), ordered[1:] != ordered[:-1]]))
+
+
 class _Counter:
     """Occurrences of runs, given out as a batch whenever they outgrow ``FLUSH`` entries."""
 
@@ -107,9 +114,10 @@ class _Counter:
         self.parts, self.size = [], 0
 
     def add(self, keys: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> Iterator[pa.RecordBatch]:
-        keys, at, n = np.unique(keys, return_index=True, return_counts=True)
-        self.parts.append((keys, context[at], shorter[at], n))
-        self.size += len(keys)
+        order, heads = _groups(keys)
+        at = order[heads]
+        self.parts.append((keys[at], context[at], shorter[at], np.diff(np.append(heads, len(keys)))))
+        self.size += len(at)
         if self.size > FLUSH:
             self.merge()
             if self.size > FLUSH // 2:
@@ -117,47 +125,49 @@ class _Counter:
 
     def merge(self) -> None:
         keys, context, shorter, n = (np.concatenate(c) for c in zip(*self.parts, strict=True))
-        keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
-        self.parts = [(keys, context[first], shorter[first], np.bincount(at, n, len(keys)).astype(np.int64))]
-        self.size = len(keys)
+        order, heads = _groups(keys)
+        at = order[heads]
+        self.parts = [(keys[at], context[at], shorter[at], np.add.reduceat(n[order], heads) if len(at) else n)]
+        self.size = len(at)
 
     def take(self) -> Iterator[pa.RecordBatch]:
         if self.parts:
             self.merge()
-            _, context, shorter, n = self.parts[0]
+            order = np.argsort(self.parts[0][1])  # equal contexts in a row compress well in the shuffle
+            context, shorter, n = (c[order] for c in self.parts[0][1:])
             yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), pa.array(shorter.view(np.int64)), pa.array(n)], names=["context", "shorter", "n"])
             self.parts, self.size = [], 0
 
 
 def _count(length: int, maps=None):
-    """Counts the runs that are one word longer than ``length``.
+    """Counts the runs that are one word longer than ``length``, and their contexts with 0 for ``shorter``.
 
-    ``maps`` holds the repeated pairs of words, and the runs of ``length`` words whose
-    contexts are to grow; without it all runs count. Words and pairs are counted in
-    full, so only from three words up are the contexts counted too, with 0 for ``shorter``.
+    ``maps`` holds the repeated pairs of words, and the contexts that are to grow with
+    their runs; a context counts only where its first pair is a repeated one and the
+    rest of it grows. Without ``maps`` all runs count. Contexts of two words are the
+    pairs counted before, so they aren't counted again.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _Counter()
         for part in text_parts(batches):
             keys, offsets = _symbols(part)
-            if length == 0:
+            if maps is None:
                 yield from counter.add(keys, keys, np.zeros_like(keys))
-                continue
-            twice = np.ones(len(keys), bool)
-            for k in range(1, length):
-                keys = _joined(_before(keys, offsets), keys)
-                if k == 1:
-                    pair = in_bitmap(maps.value[0], keys)
-                    twice = pair.copy()
-                else:
-                    twice[k - 1 :] &= pair[: len(pair) - k + 1]
-            context = _before(keys, offsets)
-            runs = np.flatnonzero((context != 0) & np.concatenate([[False], twice[:-1]]))
-            if length > 2:
-                yield from counter.add(context[runs], context[runs], np.zeros(len(runs), np.uint64))
-            if maps is not None:
-                runs = runs[in_bitmap(maps.value[1], keys[runs])]
+                context = _before(keys, offsets)
+                runs = np.flatnonzero(context)
+            else:
+                pairs, growing = maps.value
+                for k in range(1, length):
+                    rest, keys = keys, _joined(_before(keys, offsets), keys)
+                    first = keys if k == 1 else first
+                context = _before(keys, offsets)
+                runs = np.flatnonzero(context)
+                runs = runs[in_bitmap(growing, rest[runs - 1])]
+                runs = runs[in_bitmap(pairs, first[runs - length + 1])]
+                if length > 2:
+                    yield from counter.add(context[runs], context[runs], np.zeros(len(runs), np.uint64))
+                runs = runs[in_bitmap(growing, keys[runs])]
             yield from counter.add(_joined(context[runs], keys[runs]), context[runs], keys[runs])
         yield from counter.take()
 
@@ -171,14 +181,14 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), *batch.columns], names=["key", *batch.schema.names])
 
 
-def _grow(runs: DataFrame, totals: DataFrame, above: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def _grow(runs: DataFrame, totals: DataFrame, above: DataFrame, tables: RunTables, length: int) -> tuple[DataFrame, DataFrame]:
     """``(states, their runs)`` among the contexts of counted runs.
 
     ``totals(context, total)`` says how often contexts occur, ``above(key, log_p)``
     how likely the last word of a run is in the next shorter context.
     """
-    shares = runs.join(totals, "context").join(above.select(F.col("key").alias("shorter"), F.col("log_p").alias("fallback")), "shorter")
-    shares = materialize(shares.withColumn("share", (F.col("n") - DISCOUNT) / F.col("total")).drop("shorter"), f"{path}/shares")
+    shares = runs.join(above.select(F.col("key").alias("shorter"), F.col("log_p").alias("fallback")), "shorter").drop("shorter").join(totals, "context")
+    shares = tables.write(shares.withColumn("share", (F.col("n") - DISCOUNT) / F.col("total")), f"shares_{length}")
     held = F.pow(F.lit(10.0), "fallback")
     sums = shares.groupBy("context").agg(
         F.max("total").alias("n"),
@@ -189,35 +199,47 @@ def _grow(runs: DataFrame, totals: DataFrame, above: DataFrame, path: str) -> tu
     )
     states = sums.where((F.col("gain") >= DIVERGENCE) & (F.col("kept") < 1) & (F.col("held") < 1))
     rest = F.log10((1 - F.col("kept")) / (1 - F.col("held"))).alias("rest")
-    states = materialize(states.select("context", "n", rest, (F.col("open") >= DIVERGENCE).alias("grows")), f"{path}/states")
+    states = tables.write(states.select("context", "n", rest, (F.col("open") >= DIVERGENCE).alias("grows")), f"states_{length}")
     log_p = F.log10("share")
     own = shares.join(states.drop("n"), "context").select("key", "n", log_p.alias("log_p"), (log_p - F.col("fallback") - F.col("rest")).alias("score"), "grows")
-    return states, materialize(own, f"{path}/runs")
+    own = tables.write(own, f"runs_{length}")
+    tables.drop(f"shares_{length}")
+    return states, own
 
 
 _PARTIAL = "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, others array<bigint>"
 
 
 def _score(model):
+    """Sums the weights of the runs that end at each symbol, shortest first.
+
+    A run has a weight only if the run without its first word has one too, so the
+    search at a symbol ends with the first run that has none.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         sent, others, length, unseen = model.value
+        sent = Weights.of(*sent)
         for part in text_parts(batches):
             keys, offsets = _symbols(part)
             rows = len(offsets) - 1
             text = np.repeat(np.arange(rows), np.diff(offsets))
             known, base, score = np.zeros(rows), unseen * np.diff(offsets), unseen * np.diff(offsets)
             asked = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+            live = np.arange(len(keys))
             for _ in range(length):
-                at = sent.find(keys)
-                hit = np.flatnonzero(at >= 0)
-                known += np.bincount(text[hit], sent.base[at[hit]] > 0, rows)
-                base += np.bincount(text[hit], sent.base[at[hit]], rows)
-                score += np.bincount(text[hit], sent.score[at[hit]], rows)
-                if others is not None:
-                    more = np.flatnonzero((at < 0) & (keys != 0) & in_bitmap(others, keys))
-                    asked.append((text[more], keys[more]))
+                at = sent.find(keys[live])
+                hit, missed = live[at >= 0], live[at < 0]
+                at = at[at >= 0]
+                known += np.bincount(text[hit], sent.base[at] > 0, rows)
+                base += np.bincount(text[hit], sent.base[at], rows)
+                score += np.bincount(text[hit], sent.score[at], rows)
+                more = missed[:0] if others is None else missed[in_bitmap(others, keys[missed])]
+                asked.append((text[more], keys[more]))
                 keys = _joined(_before(keys, offsets), keys)
+                live = np.concatenate([hit, more])
+                live = live[keys[live] != 0]
             owner, key = (np.concatenate(c) for c in zip(*asked, strict=True))
             ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=rows))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -257,7 +279,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     base_score (log10 probability by the unigram root alone), score (by the tree).
     """
     spark = docs.sparkSession
-    work = run_dir(spark, "suffix_tree")
+    tables = RunTables(spark, "suffix_tree")
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("text").cast("string").alias("text"),
@@ -265,36 +287,46 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     )
     training = texts.where(~F.col("held_out")).select("text")
 
-    def counted(length: int, least: int, maps=None) -> DataFrame:
+    def counted(length: int, maps=None) -> DataFrame:
         rows = training.mapInArrow(_count(length, maps), "context bigint, shorter bigint, n bigint")
-        rows = rows.groupBy("context", "shorter").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        return materialize(rows.mapInArrow(_keyed, "key bigint, context bigint, shorter bigint, n bigint"), f"{work}/{length}/counted")
+        rows = rows.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
+        rows = rows.where((F.col("n") >= MIN_COUNT) | F.lit(length == 1) & (F.col("shorter") == 0))
+        return tables.write(rows.mapInArrow(_keyed, "key bigint, context bigint, shorter bigint, n bigint"), f"counted_{length}")
 
-    words = counted(0, 1)
+    runs = counted(1)
+    words = runs.where("shorter = 0")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     norm = total + 0.5 * (kinds + 1)
     above = words.select("key", F.log10((F.col("n") + 0.5) / F.lit(float(norm))).alias("log_p"))
     seen = F.log10((F.col("n") + 0.5) / 0.5)
     weights = words.select("key", "n", seen.alias("base"), seen.alias("score"))
-    runs, totals, length, pairs = counted(1, MIN_COUNT), words, 1, None
+    counts, totals, length, pairs = runs.where("shorter != 0"), words, 1, None
     while True:
-        states, above = _grow(runs.where("shorter != 0"), totals.select(F.col("key").alias("context"), F.col("n").alias("total")), above, f"{work}/{length}")
+        states, above = _grow(counts, totals.select(F.col("key").alias("context"), F.col("n").alias("total")), above, tables, length)
+        if length > 1:
+            tables.drop(f"counted_{length}")
+        growing = bitmap(above.where("grows").select("key").union(states.where("grows").select("context").toDF("key")))
         for more in (states.select(F.col("context").alias("key"), "n", F.lit(0.0), "rest"), above.select("key", "n", F.lit(0.0), "score")):
             weights = weights.union(more)
-        growing = bitmap(above.where("grows"))
         if growing is None:
             break
-        pairs = bitmap(runs) if pairs is None else pairs
+        pairs = bitmap(counts) if pairs is None else pairs
         length += 1
-        shorter, runs = runs, counted(length, MIN_COUNT, spark.sparkContext.broadcast((pairs, growing)))
-        totals = runs.where("shorter = 0") if length > 2 else shorter
-    weights = weights.groupBy("key").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("score").alias("score"))
-    weights = materialize(weights, f"{work}/weights")
+        above = above.where("grows")
+        maps = spark.sparkContext.broadcast((pairs, growing))
+        runs, shorter = counted(length, maps), counts
+        maps.destroy()
+        counts, totals = runs.where("shorter != 0"), runs.where("shorter = 0") if length > 2 else shorter
+    weights = tables.write(weights, "weights")
+    tables.drop("counted_1", *(f"{kind}_{k}" for kind in ("states", "runs") for k in range(1, length + 1)))
     least = _least_sent(weights)
     sent, others = weights.where(F.col("n") >= least).drop("n").toArrow(), weights.where(F.col("n") < least)
-    columns = [sent.column(c).to_numpy() for c in ("key", "base", "score")]
-    model = Weights.of(columns[0].view(np.uint64), *columns[1:]), bitmap(others), length + 1, float(np.log10(0.5 / norm))
-    scored = materialize(texts.mapInArrow(_score(spark.sparkContext.broadcast(model)), _PARTIAL), f"{work}/scored")
+    keys = sent.column("key").to_numpy().view(np.uint64)
+    order, heads = _groups(keys)
+    sums = [np.add.reduceat(sent.column(c).to_numpy()[order], heads) if len(heads) else np.zeros(0) for c in ("base", "score")]
+    model = spark.sparkContext.broadcast(((keys[order[heads]], *sums), bitmap(others), length + 1, float(np.log10(0.5 / norm))))
+    scored = tables.write(texts.mapInArrow(_score(model), _PARTIAL), "scored")
+    model.destroy()
     rest = (
         scored.select("row", F.explode("others").alias("key"))
         .join(others.select("key", "base", F.col("score").alias("more")), "key")
