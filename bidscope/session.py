@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or one in the warehouse."""
@@ -48,8 +50,14 @@ class RunTables:
         self._spark, self._folder, self._names = spark, run_dir(spark, job), set()
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` as a written table, see ``materialize``."""
-        table = materialize(df, f"{self._folder}/{name}")
+        """``df`` as a written table, see ``materialize``; Spark removes the shuffle files behind it at once."""
+        conf = self._spark.conf
+        before = conf.get(SHUFFLE_CLEANUP, "false")
+        conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            table = materialize(df, f"{self._folder}/{name}")
+        finally:
+            conf.set(SHUFFLE_CLEANUP, before)
         self._names.add(name)
         return table
 
