@@ -187,7 +187,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def file_starts(spark: SparkSession, path: str) -> DataFrame:
     """``(file, before)``: ids in all files before each, from the files' last bytes."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*.ids").load(path)
-    tail = F.reverse(F.substring("content", -_TAIL.size + 16, 8))
-    total = F.conv(F.hex(tail), 16, 10).cast("bigint")
+    digits = F.hex(F.substring("content", -_TAIL.size + 16, 8))
+    total = F.conv(F.concat(*(F.substring(digits, at, 2) for at in range(15, 0, -2))), 16, 10).cast("bigint")
     before = F.expr("sum(n) over (order by file rows between unbounded preceding and 1 preceding)")
     return files.select(F.col("path").alias("file"), total.alias("n")).select("file", F.coalesce(before, F.lit(0)).alias("before"))

@@ -53,6 +53,17 @@ def test_token_files_hold_every_document_in_order(spark, docs):
         at += r.n_tokens
 
 
+def test_starts_go_on_over_files_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_DOCS", 1)
+    sizes = [195, 57_874, 200, 5, 1_000]  # 0xC3 and 0xE212 among them, which begin characters in UTF-8
+    docs = spark.createDataFrame([(i, "a " * (n - 1)) for i, n in enumerate(sizes)], "doc_id long, text string")
+    path = run_dir(spark, "token_files_test")
+    token_files.write_token_files(docs, os.path.join(FOLDER, "word_bpe_49k.json"), path, closing=2)
+    rows = token_files.read_token_files(spark, path).join(token_files.file_starts(spark, path), "file").orderBy("doc_id").collect()
+    assert len({r.file for r in rows}) > 1
+    assert [r.before + r.start for r in rows] == [sum(sizes[:i]) for i in range(len(sizes))]
+
+
 def test_packed_pieces_cover_every_id_once(docs):
     rows = packing.pack_documents(docs, os.path.join(FOLDER, "byte_bpe_50k.json")).collect()
     for i, text in enumerate(TEXTS):
