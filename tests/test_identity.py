@@ -50,6 +50,15 @@ def test_long_chain_resolves_fully(spark):
     assert labels.count() == 1000
 
 
+def test_finished_components_stay_out_of_later_rounds(spark, tmp_path):
+    chain = [(f"n{i + 1:03d}", f"n{i:03d}") for i in range(99)]
+    pairs = [(f"p{i:03d}b", f"p{i:03d}a") for i in range(500)]
+    labels = dict(map(tuple, identity.connected_components(_edges(spark, chain + pairs), str(tmp_path)).collect()))
+    assert labels == {n: "n000" for edge in chain for n in edge} | {n: a for b, a in pairs for n in (a, b)}
+    later = spark.read.parquet(f"{tmp_path}/round-2")
+    assert 0 < later.count() == later.where(F.col("src").startswith("n")).count()
+
+
 def test_hash_colliding_ids_stay_apart(spark):
     log = make_log(spark, [{"imei": "Aa"}, {"imei": "BB"}])
     labels = dict(map(tuple, identity.identity_components(log).collect()))
