@@ -11,8 +11,9 @@ step is a ``groupBy().min()`` plus an equi-join, never a neighbour list. The joi
 of all records holds (an all-zero imei). Each round is written as a table in the
 shared folder, so lineage stays short and a lost executor only repeats one round.
 
-Profile data never enters the loop: tags and metrics are first summed per
-record anchor (its first ID), then joined to the labels once.
+Profile data never enters the loop. Metrics are first summed per record anchor (its
+first ID), then joined to the labels once. For tags, each record gets its person before
+it is spread into tag rows: one short row goes through that join, not one for every tag.
 """
 
 from __future__ import annotations
@@ -60,10 +61,11 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every neighbour larger than u to the smallest node of u's closed neighbourhood."""
+    """Link every neighbour larger than u to the smallest node of u's closed neighbourhood; links may repeat."""
     d = _both_directions(edges)
-    m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return join_groups(d.where(F.col("v") > F.col("u")), m, ["u"]).select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
+    m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"), F.bool_or(F.col("v") > F.col("u")).alias("_larger"))
+    m = m.where("_larger").drop("_larger")
+    return join_groups(d.where(F.col("v") > F.col("u")), m, ["u"]).select(F.col("v").alias("src"), F.col("m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -112,17 +114,11 @@ def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataF
     spark = edges.sparkSession
     work = work_dir or run_dir(spark, "connected_components")
     edges = materialize(edges.select("src", "dst"), f"{work}/input")
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    links = materialize(
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        .distinct(),
-        f"{work}/round-0",
-    )
-    smallest = _smallest_nodes(links, work)
-    return nodes.join(smallest, nodes["id"] == smallest["src"], "left").select(
-        nodes["id"], F.coalesce(smallest["dst"], nodes["id"]).alias("person_id")
-    )
+    smallest = _smallest_nodes(edges.where(F.col("src") != F.col("dst")), work)
+    # Every node is linked to its smallest one, is a smallest one itself, or has no edge but self-loops.
+    named = smallest.toDF("id", "person_id")
+    alone = smallest.select("dst", "dst").union(edges.where(F.col("src") == F.col("dst"))).toDF("id", "person_id")
+    return named.union(alone).groupBy("id").agg(F.min("person_id").alias("person_id"))
 
 
 def identity_components(log: DataFrame) -> DataFrame:
@@ -155,14 +151,26 @@ def person_tag_weights(
     log: DataFrame, apps: DataFrame, stop_words: DataFrame, labels: DataFrame, area_cache: DataFrame | None = None
 ) -> DataFrame:
     """Per person and tag, the number of tag rows of the person's records; member IDs at weight 0."""
-    return sum_by_person(identity_payload(log, apps, stop_words, area_cache), labels)
+    return sum_by_person(person_tag_rows(log, apps, stop_words, labels, area_cache), labels)
+
+
+def person_tag_rows(
+    log: DataFrame, apps: DataFrame, stop_words: DataFrame, labels: DataFrame, area_cache: DataFrame | None = None
+) -> DataFrame:
+    """``(person_id, tag, weight=1)``: every tag of every record that carries an ID, with the record's person.
+
+    Tag rules use the session ID only to spread rows, so a short hash goes through the join in its place.
+    """
+    spread = F.pmod(F.xxhash64("sessionid"), F.lit(4096)).cast("string")
+    records = join_groups(anchored(log).withColumn("sessionid", spread), labels.select(F.col("id").alias(ANCHOR), "person_id"), [ANCHOR])
+    rows = record_tags(records, apps, stop_words, carry=("person_id",), area_cache=area_cache)
+    return rows.where(F.col("tag").isNotNull())
 
 
-def sum_by_person(payload: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(id, tag, weight)`` summed per person and tag; member IDs are tags at weight 0."""
-    weighted = payload.join(labels, "id").select("person_id", "tag", "weight")
+def sum_by_person(weighted: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(person_id, tag, weight)`` summed per person and tag; member IDs are tags at weight 0."""
     members = labels.select("person_id", F.col("id").alias("tag"), F.lit(0).cast("bigint").alias("weight"))
-    return weighted.union(members).groupBy("person_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
+    return weighted.select("person_id", "tag", "weight").union(members).groupBy("person_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
 def person_profiles(weights: DataFrame, labels: DataFrame, snapshot: str) -> DataFrame:

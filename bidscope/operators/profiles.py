@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.operators.identity import ANCHOR, PERSON_TAG_WEIGHTS_SQL, ids_sql, IDENTITY_COMPONENTS_SQL, anchored, connected_components, identity_edges, identity_payload, sum_by_person
+from bidscope.operators.identity import ANCHOR, PERSON_TAG_WEIGHTS_SQL, ids_sql, IDENTITY_COMPONENTS_SQL, anchored, connected_components, identity_edges, person_tag_rows, sum_by_person
 from bidscope.operators.joins import join_groups
 from bidscope.session import materialize, run_dir
 
@@ -46,8 +46,8 @@ def carried_labels(log: DataFrame, stored: DataFrame) -> DataFrame:
 
 def carried_tag_weights(log: DataFrame, apps: DataFrame, stop_words: DataFrame, stored: DataFrame, labels: DataFrame) -> DataFrame:
     """Per person and tag, the stored weights of all persons merged into it plus the log's tag rows; members at weight 0."""
-    earlier = stored_tags(stored, "person_id").withColumnRenamed("person_id", "id")
-    return sum_by_person(identity_payload(log, apps, stop_words).unionByName(earlier), labels)
+    renamed = join_groups(stored.select(F.col("person_id").alias("id"), "tags"), labels, ["id"])
+    return sum_by_person(person_tag_rows(log, apps, stop_words, labels).unionByName(stored_tags(renamed, "person_id")), labels)
 
 
 def profile_snapshot_changes(profiles: DataFrame, old: str | None, new: str) -> DataFrame:
