@@ -360,17 +360,16 @@ def _profile_store(spark: SparkSession, base_dir: str, store: str | None) -> str
     return store
 
 
-def _store_profiles(weights: DataFrame, labels: DataFrame, snapshot: str, store: str, out: str) -> DataFrame:
+def _store_profiles(weights: DataFrame, labels: DataFrame, snapshot: str, store: str) -> DataFrame:
     """Renders the persons' profiles and puts them into the store as one snapshot."""
-    rendered = materialize(identity.person_profiles(weights, labels, snapshot), f"{out}/profiles")
-    profile_store.write_profile_snapshot(rendered, store, snapshot)
-    return rendered.select("person_id", "snapshot", "tags", "ids")
+    stored = profile_store.write_profile_snapshot(identity.person_profiles(weights, labels, snapshot), store, snapshot)
+    return stored.select("person_id", "snapshot", "tags", "ids")
 
 
 def _build_profiles(spark: SparkSession, base_dir: str, snapshot: str, store: str | None, out: str, areas: DataFrame | None) -> DataFrame:
     log, labels = read_log(spark, base_dir), _labels(spark, base_dir, out)
     weights = identity.person_tag_weights(log, _apps(spark, base_dir), _stops(spark, base_dir), labels, areas)
-    return _store_profiles(weights, labels, snapshot, _profile_store(spark, base_dir, store), out)
+    return _store_profiles(weights, labels, snapshot, _profile_store(spark, base_dir, store))
 
 
 def build_person_profiles(
@@ -412,7 +411,7 @@ def accumulate_person_profiles(
     labels = materialize(profiles.carried_labels(log, stored), f"{out}/labels")
     carried = profiles.carried_tag_weights(log, _apps(spark, base_dir), _stops(spark, base_dir), stored, labels)
     weights = materialize(carried, f"{out}/weights")
-    _store_profiles(weights, labels, snapshot, _profile_store(spark, base_dir, store), out)
+    _store_profiles(weights, labels, snapshot, _profile_store(spark, base_dir, store))
     return weights
 
 

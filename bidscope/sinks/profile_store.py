@@ -44,13 +44,15 @@ def store_exists(spark: SparkSession, store: str) -> bool:
     return table_exists(spark, f"{store}/commits")
 
 
-def write_profile_snapshot(profiles: DataFrame, store: str, snapshot: str) -> None:
+def write_profile_snapshot(profiles: DataFrame, store: str, snapshot: str) -> DataFrame:
     """Replaces one snapshot of the store by ``profiles``, which may be empty; all others stay as they are.
 
-    The store is created if it does not exist.
+    The store is created if it does not exist. Returns the profiles as written.
     """
     run = _write_aside(profiles.withColumn("snapshot", F.lit(snapshot)), store)
-    _commit(profiles.sparkSession.createDataFrame([(snapshot,)], "snapshot string"), store, run)
+    spark = profiles.sparkSession
+    _commit(spark.createDataFrame([(snapshot,)], "snapshot string"), store, run)
+    return spark.read.schema(_SCHEMA).option("basePath", f"{store}/runs").parquet(f"{store}/runs/run={run}").select(*_COLUMNS)
 
 
 def seed_profile_store(existing: DataFrame, store: str) -> None:
