@@ -115,10 +115,10 @@ def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataF
     work = work_dir or run_dir(spark, "connected_components")
     edges = materialize(edges.select("src", "dst"), f"{work}/input")
     smallest = _smallest_nodes(edges.where(F.col("src") != F.col("dst")), work)
-    # Every node is linked to its smallest one, is a smallest one itself, or has no edge but self-loops.
-    named = smallest.toDF("id", "person_id")
-    alone = smallest.select("dst", "dst").union(edges.where(F.col("src") == F.col("dst"))).toDF("id", "person_id")
-    return named.union(alone).groupBy("id").agg(F.min("person_id").alias("person_id"))
+    # Every node has a smaller one, is the smallest one itself, or has only edges that link nothing: self-loops and those with a NULL end.
+    linkless = edges.where(F.coalesce(F.col("src") == F.col("dst"), F.lit(True)))
+    own = smallest.select("dst").union(linkless.select(F.explode(F.array_distinct(F.array("src", "dst"))))).toDF("id")
+    return smallest.toDF("id", "person_id").union(own.select("id", F.col("id").alias("person_id"))).groupBy("id").agg(F.min("person_id").alias("person_id"))
 
 
 def identity_components(log: DataFrame) -> DataFrame:

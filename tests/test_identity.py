@@ -42,6 +42,12 @@ def test_small_graph_and_singletons(spark):
     assert dict(map(tuple, labels.collect())) == {"a": "a", "b": "a", "c": "a", "d": "d"}
 
 
+def test_repeated_reversed_and_half_links(spark):
+    labels = identity.connected_components(_edges(spark, [("b", "a"), ("a", "b"), ("b", "a"), ("c", "c"), (None, "e"), ("f", None)]))
+    assert sorted(map(tuple, labels.where("id IS NOT NULL").collect())) == [("a", "a"), ("b", "a"), ("c", "c"), ("e", "e"), ("f", "f")]
+    assert [tuple(r) for r in labels.where("id IS NULL").collect()] == [(None, None)]
+
+
 def test_long_chain_resolves_fully(spark):
     ids = [f"n{i:04d}" for i in range(1000)]
     pairs = [(ids[i + 1], ids[i]) for i in range(999)]
@@ -105,6 +111,16 @@ def test_record_counted_once_when_first_id_repeats(spark):
     assert weights["CN0"] == 1 and weights["IMx"] == 0
 
 
+def test_records_get_their_person_before_tags_are_spread(spark):
+    apps = spark.createDataFrame([], "appid string, appname string")
+    stops = spark.createDataFrame([], "word string")
+    labels = spark.createDataFrame([("IMx", "IMa"), ("IMa", "IMa")], "id string, person_id string")
+    weights = identity.person_tag_weights(make_log(spark, [{"imei": "x"}, {"imei": "a"}]), apps, stops, labels)
+    plan = weights._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join Inner")
+    assert {r.tag: r.weight for r in weights.where("person_id = 'IMa'").collect()}["CN0"] == 2
+
+
 def test_component_sizes_cover_all_records(spark, odd):
     sizes = jobs.identity_component_sizes(spark, odd)
     log = spark.read.parquet(f"{odd}/ad_log.parquet")
@@ -130,7 +146,8 @@ def test_snapshot_write_replaces_only_its_partition(spark):
     )
     profile_store.seed_profile_store(old, store)
     new = spark.createDataFrame([("IMb", "2026-03-08", "(y,2)", ["IMb"])], "person_id string, snapshot string, tags string, ids array<string>")
-    profile_store.write_profile_snapshot(new, store, new.first()["snapshot"])
+    written = profile_store.write_profile_snapshot(new, store, new.first()["snapshot"])
+    assert [(r.person_id, r.snapshot, r.tags, r.ids) for r in written.collect()] == [("IMb", "2026-03-08", "(y,2)", ["IMb"])]
     rows = sorted((r.person_id, r.snapshot, r.tags) for r in profile_store.read_profile_store(spark, store).collect())
     assert rows == [("IMa", "2026-02-16", "(x,1)"), ("IMb", "2026-03-08", "(y,2)")]
 
