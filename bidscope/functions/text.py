@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 # Java's whitespace class: space, tab, newline, vertical tab, form feed, carriage return.
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
+WHITESPACE = " \t\n\x0b\f\r"
 
 _INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Code points up to U+0020 are what a trimming number parser strips.
@@ -26,7 +27,7 @@ _SPACE_TRIM_PATTERN = r"^\s+|\s+\z"
 
 def is_blank(c: Column) -> Column:
     """True when the text is NULL, empty or only whitespace (tabs and line breaks included)."""
-    return c.isNull() | c.rlike(r"^\s*\z")
+    return c.isNull() | (F.btrim(c, F.lit(WHITESPACE)) == "")
 
 
 def not_blank(c: Column) -> Column:

@@ -11,6 +11,10 @@ step is a ``groupBy().min()`` plus an equi-join, never a neighbour list. The joi
 of all records holds (an all-zero imei). Each round is written as a table in the
 shared folder, so lineage stays short and a lost executor only repeats one round.
 
+Device IDs are long text, so the rounds run on their 64-bit hashes, which also number the
+persons. Jobs that name a person once at most carry those numbers and leave the names to
+the end. Should two IDs share a hash, the rounds run on the IDs.
+
 Profile data never enters the loop. Metrics are first summed per record anchor (its
 first ID), then joined to the labels once. For tags, each record gets its person before
 it is spread into tag rows: one short row goes through that join, not one for every tag.
@@ -18,7 +22,7 @@ it is spread into tag rows: one short row goes through that join, not one for ev
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.ids import NO_ID_PLACEHOLDER, id_list, primary_id
@@ -43,15 +47,15 @@ def record_primary_id(log: DataFrame) -> DataFrame:
     return log.select("sessionid", F.coalesce(primary_id(), F.lit(NO_ID_PLACEHOLDER)).alias("primary_id"))
 
 
+def record_links(log: DataFrame) -> DataFrame:
+    """Edges from each record's first ID to each of its IDs (itself included), once for every record."""
+    ids = log.select(id_list().alias("_ids")).where(F.size("_ids") > 0)
+    return ids.select(F.col("_ids").getItem(0).alias("src"), F.explode("_ids").alias("dst"))
+
+
 def identity_edges(log: DataFrame) -> DataFrame:
     """Distinct edges from each record's first ID to each of its IDs (itself included)."""
-    ids = id_list()
-    return (
-        log.select(ids.alias("_ids"))
-        .where(F.size("_ids") > 0)
-        .select(F.col("_ids").getItem(0).alias("src"), F.explode("_ids").alias("dst"))
-        .distinct()
-    )
+    return record_links(log).distinct()
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -121,9 +125,42 @@ def connected_components(edges: DataFrame, work_dir: str | None = None) -> DataF
     return smallest.toDF("id", "person_id").union(own.select("id", F.col("id").alias("person_id"))).groupBy("id").agg(F.min("person_id").alias("person_id"))
 
 
+def _hashed(column: str) -> Column:
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+
+
+def person_groups(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """``(id, person_id)`` as of ``connected_components``, but persons go by a short number that says nothing else.
+
+    Edges are between text IDs and may repeat. Links are followed by the IDs' hashes, which number the persons too.
+    """
+    work = work_dir or run_dir(edges.sparkSession, "person_groups")
+    edges = materialize(edges.select("src", "dst"), f"{work}/edges")
+    ids = edges.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("id")).distinct()
+    nodes = materialize(ids.withColumn("key", _hashed("id")), f"{work}/nodes")
+    if not nodes.groupBy("key").count().where("count > 1").isEmpty():
+        return connected_components(edges.distinct(), f"{work}/components")
+    links = edges.where(F.col("src") != F.col("dst")).select(_hashed("src").alias("src"), _hashed("dst").alias("dst")).distinct()
+    found = connected_components(links, f"{work}/components").toDF("key", "_first")
+    return nodes.join(found, "key", "left").select("id", F.coalesce("_first", "key").alias("person_id"))
+
+
+def person_names(groups: DataFrame) -> DataFrame:
+    """``(number, person_id)``: the smallest ID of every person of ``person_groups``."""
+    return groups.groupBy(F.col("person_id").alias("number")).agg(F.min("id").alias("person_id"))
+
+
+def person_labels(edges: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """``connected_components`` of edges between text IDs, which may repeat."""
+    work = work_dir or run_dir(edges.sparkSession, "person_labels")
+    groups = materialize(person_groups(edges, work), f"{work}/groups").withColumnRenamed("person_id", "number")
+    named = join_groups(groups, person_names(groups.withColumnRenamed("number", "person_id")), ["number"]).select("id", "person_id")
+    return named.union(groups.where(F.col("number").isNull()).select("id", "id"))
+
+
 def identity_components(log: DataFrame) -> DataFrame:
     """Each distinct device ID with its person: the smallest ID of its connected component."""
-    return connected_components(identity_edges(log))
+    return person_labels(record_links(log))
 
 
 def anchored(log: DataFrame) -> DataFrame:
@@ -174,7 +211,10 @@ def sum_by_person(weighted: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def person_profiles(weights: DataFrame, labels: DataFrame, snapshot: str) -> DataFrame:
-    """One profile per person: sorted member IDs and '(tag,weight)' entries sorted by tag."""
+    """One profile per person: sorted member IDs and '(tag,weight)' entries sorted by tag.
+
+    The first member ID names the person, so ``weights`` and ``labels`` may hold numbers for persons.
+    """
     entry = F.struct("tag", "weight")
     tags = weights.groupBy("person_id").agg(
         F.array_join(
@@ -186,7 +226,7 @@ def person_profiles(weights: DataFrame, labels: DataFrame, snapshot: str) -> Dat
         ).alias("tags")
     )
     ids = labels.groupBy("person_id").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    return tags.join(ids, "person_id").select("person_id", F.lit(snapshot).alias("snapshot"), "tags", "ids")
+    return tags.join(ids, "person_id").select(F.get("ids", F.lit(0)).alias("person_id"), F.lit(snapshot).alias("snapshot"), "tags", "ids")
 
 
 def identity_component_sizes(log: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.operators.identity import ANCHOR, PERSON_TAG_WEIGHTS_SQL, ids_sql, IDENTITY_COMPONENTS_SQL, anchored, connected_components, identity_edges, person_tag_rows, sum_by_person
+from bidscope.operators.identity import ANCHOR, PERSON_TAG_WEIGHTS_SQL, ids_sql, IDENTITY_COMPONENTS_SQL, anchored, person_labels, person_tag_rows, record_links, sum_by_person
 from bidscope.operators.joins import join_groups
 from bidscope.session import materialize, run_dir
 
@@ -41,7 +41,7 @@ def _stored_edges(stored: DataFrame) -> DataFrame:
 
 def carried_labels(log: DataFrame, stored: DataFrame) -> DataFrame:
     """``(id, person_id)`` over the log and stored profiles: ids are linked by a common record or a common stored person."""
-    return connected_components(identity_edges(log).union(_stored_edges(stored)))
+    return person_labels(record_links(log).union(_stored_edges(stored)))
 
 
 def carried_tag_weights(log: DataFrame, apps: DataFrame, stop_words: DataFrame, stored: DataFrame, labels: DataFrame) -> DataFrame:

@@ -341,6 +341,11 @@ def _labels(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     return materialize(identity.identity_components(read_log(spark, base_dir)), f"{out}/labels")
 
 
+def _groups(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Every device ID with the number of its person, written once to the run folder."""
+    return materialize(identity.person_groups(identity.record_links(read_log(spark, base_dir))), f"{out}/groups")
+
+
 def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each device ID with its person, the smallest ID of its component."""
     return _labels(spark, base_dir, run_dir(spark, "identity_components"))
@@ -482,7 +487,9 @@ def identity_component_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audience_size_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tag, the persons carrying it and its total weight."""
-    return identity.audience_size_by_tag(person_tag_weights(spark, base_dir))
+    groups = _groups(spark, base_dir, run_dir(spark, "audience_size_by_tag"))
+    weights = identity.person_tag_weights(read_log(spark, base_dir), _apps(spark, base_dir), _stops(spark, base_dir), groups)
+    return identity.audience_size_by_tag(weights)
 
 
 def funnel_by_person(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -71,6 +71,27 @@ def test_hash_colliding_ids_stay_apart(spark):
     assert labels == {"IMAa": "IMAa", "IMBB": "IMBB"}
 
 
+def test_persons_are_searched_and_numbered_by_hashes(spark, tmp_path):
+    edges = _edges(spark, [("b", "a"), ("b", "a"), ("c", "b"), ("d", "d"), ("f", "e")])
+    groups = identity.person_groups(edges, str(tmp_path))
+    assert dict(groups.dtypes)["person_id"] == "bigint"
+    assert {kind for _, kind in spark.read.parquet(f"{tmp_path}/components/input").dtypes} == {"bigint"}
+    members = groups.groupBy("person_id").agg(F.array_sort(F.collect_list("id")).alias("ids")).collect()
+    assert sorted(r.ids for r in members) == [["a", "b", "c"], ["d"], ["e", "f"]]
+    assert sorted(r.person_id for r in identity.person_names(groups).collect()) == ["a", "d", "e"]
+
+
+def test_labels_of_repeated_and_half_links(spark):
+    labels = identity.person_labels(_edges(spark, [("b", "a"), ("b", "a"), ("c", "c"), (None, "e")])).collect()
+    assert set(map(tuple, labels)) == {("a", "a"), ("b", "a"), ("c", "c"), ("e", "e"), (None, None)} and len(labels) == 5
+
+
+def test_ids_that_share_a_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(identity, "_hashed", lambda column: F.length(column).cast("long"))
+    labels = identity.person_labels(_edges(spark, [("b", "a"), ("d", "c"), ("e", "e")]))
+    assert dict(map(tuple, labels.collect())) == {"a": "a", "b": "a", "c": "c", "d": "c", "e": "e"}
+
+
 def test_record_ids_order_and_blanks(spark):
     log = make_log(spark, [{"imei": "\t", "mac": "m", "idfamd5": "h", "androidid": " a"}, {}])
     got = [r.ids for r in identity.record_device_ids(log).collect()]
