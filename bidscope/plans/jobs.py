@@ -372,7 +372,7 @@ def _store_profiles(weights: DataFrame, labels: DataFrame, snapshot: str, store:
 
 
 def _build_profiles(spark: SparkSession, base_dir: str, snapshot: str, store: str | None, out: str, areas: DataFrame | None) -> DataFrame:
-    log, labels = read_log(spark, base_dir), _labels(spark, base_dir, out)
+    log, labels = read_log(spark, base_dir), _groups(spark, base_dir, out)
     weights = identity.person_tag_weights(log, _apps(spark, base_dir), _stops(spark, base_dir), labels, areas)
     return _store_profiles(weights, labels, snapshot, _profile_store(spark, base_dir, store))
 

@@ -180,6 +180,13 @@ def test_profile_rendering_is_sorted(spark):
     assert row.tags == "(APPx,1),(IMa,0),(ZPb,2)" and row.ids == ["IMa", "MCz"]
 
 
+def test_profiles_of_numbered_persons_are_named_by_their_first_id(spark):
+    weights = spark.createDataFrame([(7, "APPx", 1), (7, "IMa", 0)], "person_id bigint, tag string, weight bigint")
+    labels = spark.createDataFrame([("MCz", 7), ("IMa", 7)], "id string, person_id bigint")
+    row = identity.person_profiles(weights, labels, "2026-03-08").first()
+    assert (row.person_id, row.tags, row.ids) == ("IMa", "(APPx,1),(IMa,0)", ["IMa", "MCz"])
+
+
 def test_payload_counts_each_record_once_on_its_first_id(spark):
     apps = spark.createDataFrame([], "appid string, appname string")
     stops = spark.createDataFrame([], "word string")
