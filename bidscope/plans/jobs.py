@@ -431,10 +431,11 @@ def profile_snapshot_changes(spark: SparkSession, base_dir: str, old: str | None
 def lookalike_audience(spark: SparkSession, base_dir: str) -> DataFrame:
     """Persons who never clicked, scored by how closely their profile resembles the clickers' profiles."""
     out = run_dir(spark, "lookalike_audience")
-    log, labels = read_log(spark, base_dir), _labels(spark, base_dir, out)
-    weights = identity.person_tag_weights(log, _apps(spark, base_dir), _stops(spark, base_dir), labels)
+    log, groups = read_log(spark, base_dir), _groups(spark, base_dir, out)
+    weights = identity.person_tag_weights(log, _apps(spark, base_dir), _stops(spark, base_dir), groups)
     weights = materialize(weights.where(F.col("weight") > 0), f"{out}/weights")
-    return profiles.lookalike_audience(weights, profiles.clicking_persons(log, labels))
+    scored = profiles.lookalike_audience(weights, profiles.clicking_persons(log, groups)).withColumnRenamed("person_id", "number")
+    return scored.join(identity.person_names(groups), "number").select("person_id", "similarity")
 
 
 def forget_devices(spark: SparkSession, base_dir: str, requests: DataFrame) -> DataFrame:
