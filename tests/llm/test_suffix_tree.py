@@ -7,7 +7,8 @@ from math import log, log10
 import pytest
 from pyspark.sql import functions as F
 
-from bidscope.llm.suffix_tree import DISCOUNT, DIVERGENCE, MIN_COUNT, score_texts
+from bidscope.llm.blocks import BLOCKS, BUCKET_BITS
+from bidscope.llm.suffix_tree import DISCOUNT, DIVERGENCE, MIN_COUNT, _count, score_texts
 
 END = "<end>"
 
@@ -72,3 +73,25 @@ def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch, sent):
         symbols = _symbols(text)
         expected = sum(log10(chance(tuple(symbols[:k]), word)) for k, word in enumerate(symbols))
         assert scores[i] == pytest.approx(expected, abs=1e-6), (i, text)
+
+
+@pytest.mark.parametrize("sent", [1 << 21, 3])
+def test_base_scores_count_each_known_word_once(spark, monkeypatch, sent):
+    monkeypatch.setattr("bidscope.llm.suffix_tree.SENT", sent)
+    rows = [(i, " ".join(["x y x z", "y w"][i % 2 :] * 9) + f" only{i}") for i in range(40)] + [(None, None), (40, "new x"), (40, "new x")]
+    scores = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 38).collect()
+    counts = Counter(s for i, text in rows if i is None or i < 38 for s in _symbols(text))
+    norm = counts.total() + 0.5 * (len(counts) + 1)
+    expected = sorted(
+        (-1 if i is None else i, len(_symbols(t)), sum(s in counts for s in _symbols(t)), sum(log10((counts[s] + 0.5) / norm) for s in _symbols(t))) for i, t in rows
+    )
+    found = sorted((-1 if r.doc_id is None else r.doc_id, r.n_tokens, r.n_known, r.base_score) for r in scores)
+    assert found == [(*e[:3], pytest.approx(e[3])) for e in expected]
+
+
+def test_runs_cross_the_shuffle_in_blocks(spark):
+    """Two hundred thousand distinct pairs of words make at most one row for each bucket and task."""
+    texts = [(" ".join(f"w{i * 7919 % 99991}v{i}" for i in range(k, k + 5000)),) for k in range(0, 200_000, 5000)]
+    dealt = spark.createDataFrame(texts, "text string").coalesce(2).mapInArrow(_count(1), BLOCKS)
+    assert dealt.count() <= 2 << BUCKET_BITS
+    assert sum(len(b) // 8 for (b,) in dealt.select("key").collect()) == 200_000
