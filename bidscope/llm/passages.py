@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from bidscope.llm.words import bitmap, in_bitmap, mix, shingles, text_parts, word_hashes
 from bidscope.operators.joins import join_groups
-from bidscope.session import materialize, run_dir
+from bidscope.session import RunTables
 
 SEED = 6
 WINDOW = 10
@@ -314,7 +314,7 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds, strict=True)], names=names)
 
 
-def _matches(texts: DataFrame, runs, path: str) -> tuple[np.ndarray | None, DataFrame]:
+def _matches(texts: DataFrame, runs, tables: RunTables, name: str) -> tuple[np.ndarray | None, DataFrame]:
     """``(bitmap of repeated runs, places that later documents share with the first one that holds a run)``.
 
     Most runs occur once. They are read again rather than kept, and only those that may
@@ -323,10 +323,11 @@ def _matches(texts: DataFrame, runs, path: str) -> tuple[np.ndarray | None, Data
     kind = "seed bigint, doc_id bigint, place int"
     found = texts.mapInArrow(runs(), kind)
     first = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
-    first = materialize(first.select("seed", "source_id"), f"{path}/first")
+    first = tables.write(first.select("seed", "source_id"), f"{name}_first")
     repeated = bitmap(first.select(F.col("seed").alias("key")))
     again = texts.mapInArrow(runs(texts.sparkSession.sparkContext.broadcast(repeated)), kind) if repeated is not None else found.limit(0)
-    shared = materialize(join_groups(again, first, ["seed"]), f"{path}/shared")
+    shared = tables.write(join_groups(again, first, ["seed"]), f"{name}_shared")
+    tables.drop(f"{name}_first")
     source = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("place").alias("source_place"))
     matches = join_groups(shared.where("doc_id > source_id"), source, ["seed"])
     return repeated, matches.select("seed", "doc_id", "source_id", "place", "source_place")
@@ -338,21 +339,22 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Columns: doc_id, start and n_words (in words), source_id, source_start and
     source_words (where the earlier document has it), same (equal words).
     """
-    work = run_dir(docs.sparkSession, "passages")
+    tables = RunTables(docs.sparkSession, "passages")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.where("doc_id is not null and text is not null")
-    repeated, matches = _matches(texts, _seeds, f"{work}/seeds")
+    repeated, matches = _matches(texts, _seeds, tables, "seeds")
     matches = matches.withColumn("kind", F.lit(0))
     if repeated is not None:
         bits = docs.sparkSession.sparkContext.broadcast(repeated)
-        _, longer = _matches(texts, lambda asked=None: _longer(bits, asked), f"{work}/longer")
+        _, longer = _matches(texts, lambda asked=None: _longer(bits, asked), tables, "longer")
         matches = matches.union(longer.withColumn("kind", F.col("seed").bitwiseAND(F.lit(3)).cast("int") + 1))
     dealt = matches.drop("seed").repartition("doc_id", "source_id").sortWithinPartitions("doc_id", "source_id")
-    chained = materialize(dealt.mapInArrow(_chain, _CHAIN), f"{work}/chained")
+    chained = tables.write(dealt.mapInArrow(_chain, _CHAIN), "chained")
+    tables.drop("seeds_shared", *(["longer_shared"] if repeated is not None else []))
     spans = chained.select(F.col("doc_id").alias("id"), F.col("x0").alias("a"), F.col("x1").alias("b")).union(chained.select("source_id", "y0", "y1"))
     asked = spans.distinct().groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     one = texts.join(asked, texts["doc_id"] == asked["id"]).select("doc_id", "text", "spans")
-    words = materialize(one.mapInArrow(_slices, "id bigint, a int, b int, words binary").dropDuplicates(["id", "a", "b"]), f"{work}/words")
+    words = tables.write(one.mapInArrow(_slices, "id bigint, a int, b int, words binary").dropDuplicates(["id", "a", "b"]), "words")
     own = words.toDF("doc_id", "x0", "x1", "words")
     other = words.toDF("source_id", "y0", "y1", "source_words")
     pairs = chained.join(own, ["doc_id", "x0", "x1"]).join(other, ["source_id", "y0", "y1"])

@@ -269,3 +269,22 @@ def test_stages_accept_any_extra_columns(spark):
     left = passages.without_passages(docs, passages.repeated_passages(docs))
     assert left.columns == docs.columns and {r.doc_id: r.text for r in left.collect()} == {0: text, 1: "own", 2: None, 3: "", 4: "something else"}
     assert sorted(r.doc_id for r in jaccard.without_near_copies(docs, shingle_words=5, percent=80).collect()) == [0, 2, 3, 4]
+
+
+def test_passage_search_keeps_no_table_that_it_has_read(spark, monkeypatch):
+    left = set()
+
+    class Watched(passages.RunTables):
+        def write(self, df, name):
+            left.add(name)
+            return super().write(df, name)
+
+        def drop(self, *names):
+            left.difference_update(names)
+            super().drop(*names)
+
+    monkeypatch.setattr(passages, "RunTables", Watched)
+    text = " ".join(f"word{i}" for i in range(80))
+    found = passages.repeated_passages(spark.createDataFrame([(1, text), (2, f"other {text}")], "doc_id long, text string"))
+    assert [(r.doc_id, r.source_id, r.n_words) for r in found.collect()] == [(2, 1, 80)]
+    assert left == {"chained", "words"}
