Count user keywords once: user_keywords shuffled 53 MB, now 38

Symptom: user_keywords wrote 53 MB and read 67 MB of shuffle for 600,000 log records.
Evidence: The token counts were shuffled twice (14 MB each), because a filter on one of their two uses kept Spark from sharing them, and a third time to be joined to the kept users.
Fix: Tokens are counted once. Each task then passes on at most nine tokens of a user, enough to tell who has more than eight, and users are filtered and rendered in one aggregate without a join.
Effect: at 1 GB of input CPU 240 -> 188 s, shuffle 0.59 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 635 -> 521 s, shuffle 3.59 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 223 -> 236 s, shuffle 0.58 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -7,7 +7,7 @@ hot key that partial aggregation absorbs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import coordinate_decimal_sql, coordinate_value_sql, pad_two, pad_two_sql
@@ -96,24 +96,19 @@ def user_keywords(log: DataFrame) -> DataFrame:
     """'K a:2,b:1' token counts over each user's distinct keywords strings.
 
     Users are kept when they have 3 to 8 distinct tokens (the empty token
-    counts toward the bound, then is dropped). The per-user token lists are
-    collected only after that filter, so no unbounded list is ever built.
+    counts toward the bound, then is dropped). Nine distinct tokens rule a user
+    out, so each task passes on no more than a user's first nine, and no
+    unbounded list is ever built.
     """
     strings = user_rows(log).where(F.col("keywords").isNotNull()).select("userid", "keywords").distinct()
     tokens = strings.select("userid", F.explode(F.split("keywords", r"\|", -1)).alias("token"))
     per_token = tokens.groupBy("userid", "token").agg(F.count(F.lit(1)).alias("n"))
-    kept_users = (
-        per_token.groupBy("userid")
-        .agg(F.count(F.lit(1)).alias("_distinct"))
-        .where(F.col("_distinct").between(KEYWORDS_MIN_TOKENS, KEYWORDS_MAX_TOKENS))
-        .select("userid")
-    )
-    items = per_token.join(kept_users, "userid", "left_semi").where(F.col("token") != "")
-    return items.groupBy("userid").agg(
-        F.concat(
-            F.lit("K "),
-            F.array_join(F.array_sort(F.collect_list(F.concat("token", F.lit(":"), F.col("n").cast("string")))), ","),
-        ).alias("keywords")
+    place = F.row_number().over(Window.partitionBy("userid").orderBy("token"))
+    first = per_token.withColumn("_place", place).where(F.col("_place") <= KEYWORDS_MAX_TOKENS + 1)
+    item = F.when(F.col("token") != "", F.concat("token", F.lit(":"), F.col("n").cast("string")))
+    per_user = first.groupBy("userid").agg(F.count(F.lit(1)).alias("_distinct"), F.collect_list(item).alias("_items"))
+    return per_user.where(F.col("_distinct").between(KEYWORDS_MIN_TOKENS, KEYWORDS_MAX_TOKENS)).select(
+        "userid", F.concat(F.lit("K "), F.array_join(F.array_sort("_items"), ",")).alias("keywords")
     )
 
 

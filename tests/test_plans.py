@@ -81,3 +81,11 @@ def test_rate_filter_reaches_scan(tables):
     log, _, _ = tables
     plan = plan_text(rates.rate_report(log, "ispname"))
     assert "PushedFilters: [IsNotNull(ispname)]" in plan
+
+
+def test_user_keywords_limits_tokens_before_they_meet_by_user(tables):
+    log, _, _ = tables
+    plan = plan_text(users.user_keywords(log))
+    assert len(log_scans(plan)) == 1
+    assert node_count(plan, "Exchange") == 3
+    assert node_count(plan, "WindowGroupLimit") == 2

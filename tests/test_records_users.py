@@ -70,6 +70,17 @@ def test_user_keywords_bounds(spark):
     assert got["u3"] == "K t0:1,t1:1,t2:1"
 
 
+def test_user_keywords_of_busy_and_odd_users(spark):
+    busy = [{"userid": "busy", "keywords": f"a|t{i}"} for i in range(200)]
+    # Many strings of eight tokens, the empty one among them, so the user stays.
+    steady = [{"userid": "steady", "keywords": "|".join(["", *(f"s{(i >> k) % 2 * 4 + k}" for k in range(3)), "z"])} for i in range(8)] * 2
+    odd = [{"userid": " ", "keywords": " |A|a|a"}, {"userid": " ", "keywords": None}, {"userid": None, "keywords": "a|b|c"}]
+    empty = [{"userid": "empty", "keywords": "||"}, {"userid": "two", "keywords": "x||x"}, {"userid": "none", "keywords": None}]
+    log = make_log(spark, busy + steady + odd + empty).repartition(7)
+    got = {r.userid: r.keywords for r in users.user_keywords(log).collect()}
+    assert got == {"steady": "K s0:4,s1:4,s2:4,s4:4,s5:4,s6:4,z:8", " ": "K  :1,A:1,a:2"}
+
+
 def test_user_tag_counts_pair_counts(spark):
     rows = [{"userid": "u", "provincename": "P", "cityname": c, "adspacetype": 1} for c in ("A", "A", "B")]
     rows.append({"userid": None, "provincename": "P"})
