@@ -111,3 +111,16 @@ def test_shards_move_only_into_the_new_one(spark):
         assert slots == list(range(len(slots))) and 60 < len(slots) < 200
     sizes = {r.doc_id: (r.size, r.text_crc32) for r in placed}
     assert sizes[3] == (len(rows[3][1].encode()) + 8, crc32(rows[3][1].encode())) and sizes[None] == (8, 0)
+
+
+def test_shards_hash_ids_and_read_texts_once(spark, tmp_path):
+    rows = [(i % 40, f"text {i % 60}") for i in range(120)] + [(None, None)] * 2
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    placed = sharding.assign_shards(spark.read.parquet(f"{tmp_path}/docs"), 5)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and f"{tmp_path}/docs" not in plan
+    assert sorted((r.doc_id or -1, r.text_crc32) for r in placed.collect()) == sorted((i or -1, crc32((t or "").encode())) for i, t in rows)
+
+
+def test_no_documents_fill_no_shards(spark):
+    assert sharding.assign_shards(spark.createDataFrame([], "doc_id long, text string"), 3).collect() == []
